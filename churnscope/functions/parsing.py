@@ -3,9 +3,9 @@
 from pyspark.sql import Column, functions as F
 
 # Integer cells: an optional sign and digits only ('128.0' and 'n/a' are not integers).
-INTEGER_PATTERN = r"^[+-]?[0-9]+$"
+INTEGER_PATTERN = r"^[+-]?[0-9]+\z"
 # Decimal cells: an optional sign, digits with an optional fraction, or 'NaN'.
-DECIMAL_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)$"
+DECIMAL_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)\z"
 
 
 def cell_text(raw: Column) -> Column:
