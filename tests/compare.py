@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime
 import math
 import os
 from collections import Counter
@@ -31,8 +32,9 @@ def _norm(v):
         return round(v, 9)
     if isinstance(v, (list, tuple)):
         return tuple(_norm(x) for x in v)
-    if hasattr(v, "tzinfo") and hasattr(v, "timestamp"):
-        return round(v.timestamp(), 6) if v.tzinfo else v.isoformat()
+    if isinstance(v, datetime.datetime):
+        # Spark hands back naive UTC datetimes (session time zone UTC), DuckDB aware ones.
+        return round((v if v.tzinfo else v.replace(tzinfo=datetime.timezone.utc)).timestamp(), 6)
     if isinstance(v, (bytes, bytearray, memoryview)):
         return bytes(v)
     return v
