@@ -86,6 +86,14 @@ def decoded_fields(value: Column) -> list[Column]:
     return out
 
 
+def decoded_customer_id(value: Column) -> Column:
+    """customer_id when the payload holds it as a JSON integer, else null."""
+    text = payload_text(value)
+    probe = kind_probe(text)
+    return F.when(is_object(value, text, probe) & (field_kind(probe, "customer_id") == F.lit("BIGINT")),
+                  parsed(text)["customer_id"])
+
+
 def rejection_reason(value: Column) -> Column:
     """'unparsable', 'invalid', or null for a message that can be scored.
 

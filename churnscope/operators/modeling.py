@@ -66,8 +66,10 @@ def score(model: PipelineModel, df: DataFrame, keep: list[str]) -> DataFrame:
     """``keep`` columns plus prediction and probability [stay, leave] as an array.
 
     A model without probabilities (the linear SVM) gives a null probability.
+    Incoming feature columns are dropped first: the pipeline builds its own
+    from the raw attributes, so nothing is scaled twice.
     """
-    scored = model.transform(df)
+    scored = model.transform(df.drop(*[c for c in ("raw_features", "features") if c in df.columns]))
     probability = (vector_to_array("probability") if "probability" in scored.columns
                    else F.lit(None).cast("array<double>"))
     return scored.select(*keep, F.col("prediction"), probability.alias("probability"))

@@ -60,15 +60,20 @@ def train_and_evaluate(spark: SparkSession, rows: DataFrame, name: str = "random
     return TrainedModel(name, path, train_rows, measured["rows"], measured["accuracy"])
 
 
-def trained_churn_model(spark: SparkSession, data_dir: str) -> TrainedModel:
-    """The random forest trained on the labelled accounts, trained once per session."""
-    key = _key(spark, data_dir, "random_forest")
+def trained_classifier(spark: SparkSession, data_dir: str, name: str) -> TrainedModel:
+    """``name`` trained on the labelled accounts and saved; trained once per session."""
+    key = _key(spark, data_dir, name)
     if key not in _CACHE:
         rows = labelled_parts(cleaned_accounts(spark, data_dir), customer_part("customer_id"))
-        _CACHE[key] = train_and_evaluate(spark, rows, "random_forest")
+        _CACHE[key] = train_and_evaluate(spark, rows, name)
     return _CACHE[key]
 
 
+def trained_churn_model(spark: SparkSession, data_dir: str) -> TrainedModel:
+    """The random forest trained on the labelled accounts: the model every scoring job loads."""
+    return trained_classifier(spark, data_dir, "random_forest")
+
+
 def _metrics_frame(spark: SparkSession, trained: TrainedModel) -> DataFrame:
     return spark.createDataFrame(
         [(trained.name, trained.train_rows, trained.test_rows, trained.accuracy)],
@@ -81,26 +86,8 @@ def train_churn_model(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def compared_classifiers(spark: SparkSession, data_dir: str) -> list[TrainedModel]:
-    key = _key(spark, data_dir, "compare")
-    if key not in _CACHE:
-        rows = labelled_parts(cleaned_accounts(spark, data_dir), customer_part("customer_id")).persist()
-        try:
-            train = rows.where(F.col("part") == "train")
-            test = rows.where(F.col("part") == "test").persist()
-            features_model = modeling.fit_features(train)
-            results = []
-            train_rows = train.count()
-            for name in modeling.MODEL_NAMES:
-                model = modeling.fit_model(train, name, features_model)
-                measured = modeling.accuracy(modeling.score(model, test, [S.LABEL_INDEX])).first()
-                path = new_folder(spark, f"model-{name}")
-                modeling.save_model(model, path)
-                results.append(TrainedModel(name, path, train_rows, measured["rows"], measured["accuracy"]))
-            test.unpersist()
-        finally:
-            rows.unpersist()
-        _CACHE[key] = results
-    return _CACHE[key]
+    """The three classifiers, each fitted on the same training part and measured on the test part."""
+    return [trained_classifier(spark, data_dir, name) for name in modeling.MODEL_NAMES]
 
 
 def compare_classifiers(spark: SparkSession, data_dir: str) -> DataFrame:
