@@ -13,7 +13,7 @@ distinguishable from null.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, functions as F
+from pyspark.sql import Column, DataFrame, functions as F
 
 from churnscope import schema as S
 
@@ -59,43 +59,58 @@ def _finite(x: Column) -> Column:
     return x.isNotNull() & ~F.isnan(x) & (F.abs(x) != F.lit(float("inf")))
 
 
-def decoded_fields(value: Column) -> list[Column]:
-    """The 19 attributes, features, label_index and customer_id, typed.
+KIND_FIELDS = S.ATTRIBUTES + [S.LABEL_INDEX, "customer_id"]
+PARTS = ["__text", "__parsed", "__probe", "__kinds", "__object"]
+
+
+def with_payload_parts(df: DataFrame, value: str = "value") -> DataFrame:
+    """Add the parsed payload (``__parsed``), the JSON kind of every known field
+    (``__kinds``) and whether it is one JSON object (``__object``).
+
+    Each parse runs once per row in its own projection; the later projections
+    reuse the parsed columns rather than re-parsing, which keeps every
+    generated function small enough for whole-stage code generation.
+    """
+    text = payload_text(F.col(value))
+    staged = df.withColumn("__text", text)
+    staged = staged.withColumn("__parsed", parsed(F.col("__text"))).withColumn("__probe", kind_probe(F.col("__text")))
+    kinds = F.struct(*[field_kind(F.col("__probe"), n).alias(n) for n in KIND_FIELDS])
+    return staged.withColumn("__kinds", kinds).withColumn(
+        "__object", is_object(F.col(value), F.col("__text"), F.col("__probe")))
+
+
+def _kind(name: str) -> Column:
+    return F.col("__kinds")[name]
+
+
+def _value(name: str) -> Column:
+    return F.col("__parsed")[name]
+
+
+def decoded_columns() -> list[Column]:
+    """The 19 attributes, features, label_index and customer_id, typed, from the payload parts.
 
     A field keeps its value only when it has the declared JSON type; a payload
     that is not a JSON object gives nulls everywhere.
     """
-    text = payload_text(value)
-    p = parsed(text)
-    probe = kind_probe(text)
-    ok = is_object(value, text, probe)
+    ok = F.col("__object")
     out = []
     for name, _ in S.ATTRIBUTE_TYPES:
-        kind = field_kind(probe, name)
-        v = p[name]
         if name in S.TEXT_ATTRIBUTES:
-            v = F.when(kind == F.lit("STRING"), v)
+            v = F.when(_kind(name) == F.lit("STRING"), _value(name))
         elif name in S.LONG_ATTRIBUTES:
-            v = F.when(kind == F.lit("BIGINT"), v)
+            v = F.when(_kind(name) == F.lit("BIGINT"), _value(name))
         else:
-            v = F.when(kind != F.lit("STRING"), v)
+            v = F.when(_kind(name) != F.lit("STRING"), _value(name))
         out.append(F.when(ok, v).alias(name))
-    out.append(F.when(ok, p["features"]).alias("features"))
-    out.append(F.when(ok & (field_kind(probe, S.LABEL_INDEX) != F.lit("STRING")), p[S.LABEL_INDEX]).alias(S.LABEL_INDEX))
-    out.append(F.when(ok & (field_kind(probe, "customer_id") == F.lit("BIGINT")), p["customer_id"]).alias("customer_id"))
+    out.append(F.when(ok, _value("features")).alias("features"))
+    out.append(F.when(ok & (_kind(S.LABEL_INDEX) != F.lit("STRING")), _value(S.LABEL_INDEX)).alias(S.LABEL_INDEX))
+    out.append(F.when(ok & (_kind("customer_id") == F.lit("BIGINT")), _value("customer_id")).alias("customer_id"))
     return out
 
 
-def decoded_customer_id(value: Column) -> Column:
-    """customer_id when the payload holds it as a JSON integer, else null."""
-    text = payload_text(value)
-    probe = kind_probe(text)
-    return F.when(is_object(value, text, probe) & (field_kind(probe, "customer_id") == F.lit("BIGINT")),
-                  parsed(text)["customer_id"])
-
-
-def rejection_reason(value: Column) -> Column:
-    """'unparsable', 'invalid', or null for a message that can be scored.
+def reason_column() -> Column:
+    """'unparsable', 'invalid', or null for a message that can be scored, from the payload parts.
 
     Invalid: an attribute missing or null; a text attribute that is not a JSON
     string; an integer attribute that is not a JSON integer ("128" and 128.0
@@ -103,31 +118,43 @@ def rejection_reason(value: Column) -> Column:
     JSON number; a label_index other than null, 0 or 1; a customer_id other
     than null or an integer. Unknown fields and features are ignored.
     """
-    text = payload_text(value)
-    p = parsed(text)
-    probe = kind_probe(text)
     checks = []
     for name, _ in S.ATTRIBUTE_TYPES:
-        kind = field_kind(probe, name)
+        kind = _kind(name)
         if name in S.TEXT_ATTRIBUTES:
-            checks.append((kind == F.lit("STRING")) & p[name].isNotNull())
+            checks.append((kind == F.lit("STRING")) & _value(name).isNotNull())
         elif name in S.LONG_ATTRIBUTES:
-            checks.append((kind == F.lit("BIGINT")) & p[name].isNotNull())
+            checks.append((kind == F.lit("BIGINT")) & _value(name).isNotNull())
         else:
-            checks.append(_numeric(kind) & _finite(p[name]))
-    label_kind = field_kind(probe, S.LABEL_INDEX)
+            checks.append(_numeric(kind) & _finite(_value(name)))
+    label_kind = _kind(S.LABEL_INDEX)
     checks.append(label_kind.isNull() | (label_kind == F.lit("VOID"))
-                  | (_numeric(label_kind) & p[S.LABEL_INDEX].isin(0.0, 1.0)))
-    id_kind = field_kind(probe, "customer_id")
+                  | (_numeric(label_kind) & _value(S.LABEL_INDEX).isin(0.0, 1.0)))
+    id_kind = _kind("customer_id")
     checks.append(id_kind.isNull() | (id_kind == F.lit("VOID"))
-                  | ((id_kind == F.lit("BIGINT")) & p["customer_id"].isNotNull()))
+                  | ((id_kind == F.lit("BIGINT")) & _value("customer_id").isNotNull()))
     valid = checks[0]
     for c in checks[1:]:
         valid = valid & c
-    return (F.when(~is_object(value, text, probe), F.lit(UNPARSABLE))
+    return (F.when(~F.col("__object"), F.lit(UNPARSABLE))
             .when(~F.coalesce(valid, F.lit(False)), F.lit(INVALID)))
 
 
+def with_reason(df: DataFrame, value: str = "value") -> DataFrame:
+    """Add ``reason`` (null for a message that can be scored)."""
+    return with_payload_parts(df, value).withColumn("reason", reason_column()).drop(*PARTS)
+
+
+def with_reason_and_fields(df: DataFrame, keep: list[str], value: str = "value") -> DataFrame:
+    """``keep`` columns, ``reason`` and the typed payload fields, from one parse per row."""
+    return with_payload_parts(df, value).select(*keep, reason_column().alias("reason"), *decoded_columns())
+
+
+def with_fields(df: DataFrame, keep: list[str], value: str = "value") -> DataFrame:
+    """``keep`` columns and the typed payload fields."""
+    return with_payload_parts(df, value).select(*keep, *decoded_columns())
+
+
 def scorable_features(features: Column) -> Column:
     """True for an array of exactly 16 finite numbers."""
     return (features.isNotNull() & (F.size(features) == F.lit(len(S.FEATURES)))

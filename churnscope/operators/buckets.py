@@ -16,7 +16,7 @@ approximate), so it runs in three steps:
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, functions as F
+from pyspark.sql import Column, DataFrame, Window, functions as F
 
 from churnscope.functions.rates import percent
 
@@ -26,9 +26,9 @@ def _fold_expression(n: int) -> str:
     return f"""
     aggregate(
       hist,
-      named_struct('done', filter(array(named_struct('lo', hist[0].v, 'hi', hist[0].v,
+      named_struct('done', filter(array(named_struct('lo', get(hist, 0).v, 'hi', get(hist, 0).v,
                                                      'rows', 0L, 'leavers', 0L)), b -> false),
-                   'lo', hist[0].v, 'hi', hist[0].v, 'rows', 0L, 'leavers', 0L, 'open', false),
+                   'lo', get(hist, 0).v, 'hi', get(hist, 0).v, 'rows', 0L, 'leavers', 0L, 'open', false),
       (acc, x) -> IF(
           acc.open AND acc.rows >= target AND size(acc.done) < {n - 1},
           named_struct('done', array_append(acc.done, named_struct('lo', acc.lo, 'hi', acc.hi,
@@ -50,22 +50,79 @@ def equal_count_buckets(df: DataFrame, key: Column, is_leaver: Column, n: int =
     target = max(1, N / n rounded half up) over the N rows with a non-null key;
     the n-th bucket takes every remaining value. Rows with a null key form one
     extra row with a null range. ``key`` may be numeric or text; text orders by
-    code point, as a store holding strings would.
+    code point, as a store holding strings would. One scan, one shuffle: the
+    null group travels in the same single aggregate row as the histogram.
     """
     keyed = df.select(key.alias("v"), is_leaver.cast("long").alias("leaver"))
     hist = keyed.groupBy("v").agg(F.count(F.lit(1)).alias("rows"), F.sum("leaver").alias("leavers"))
-    present = hist.where(F.col("v").isNotNull())
-    folded = (present.agg(F.array_sort(F.collect_list(F.struct("v", "rows", "leavers"))).alias("hist"),
-                          F.sum("rows").alias("n_rows"))
+    present = F.col("v").isNotNull()
+    summary = hist.agg(
+        F.array_sort(F.collect_list(F.when(present, F.struct("v", "rows", "leavers")))).alias("hist"),
+        F.coalesce(F.sum(F.when(present, F.col("rows"))), F.lit(0)).alias("n_rows"),
+        F.sum(F.when(~present, F.col("rows"))).alias("null_rows"),
+        F.sum(F.when(~present, F.col("leavers"))).alias("null_leavers"))
+    # target = max(1, N / n rounded half up) = max(1, floor((2N + n) / 2n))
+    summary = summary.withColumn("target", F.greatest(F.lit(1).cast("long"), F.floor(
+        (F.lit(2) * F.col("n_rows") + F.lit(n)) / F.lit(2 * n)).cast("long")))
+    folded = F.expr(_fold_expression(n))
+    null_bucket = F.array(F.struct(F.lit(None).cast("string").alias("range"),
+                                   F.col("null_rows").alias("rows"), F.col("null_leavers").alias("leavers")))
+    labelled = F.transform(folded, lambda b: F.struct(
+        F.concat(b["lo"].cast("string"), F.lit("-"), b["hi"].cast("string")).alias("range"),
+        b["rows"].alias("rows"), b["leavers"].alias("leavers")))
+    all_buckets = F.when(F.col("null_rows").isNull(), labelled).otherwise(F.concat(labelled, null_bucket))
+    out = summary.select(F.explode(all_buckets).alias("b")).select("b.*")
+    return out.select("range", F.col("rows").cast("long"), F.col("leavers").cast("long"),
+                      percent("leavers", "rows").alias("churn_rate"))
+
+
+def _document_store_fold(n: int) -> str:
+    # Like _fold_expression, but the null key takes part (sorted first) and each
+    # closed bucket records its first key; accumulators skip nulls for lo/hi.
+    return f"""
+    aggregate(
+      hist,
+      named_struct('done', filter(array(named_struct('first', get(hist, 0).v, 'lo', get(hist, 0).v, 'hi', get(hist, 0).v,
+                                                     'rows', 0L, 'leavers', 0L)), b -> false),
+                   'first', get(hist, 0).v, 'lo', get(hist, 0).v, 'hi', get(hist, 0).v, 'rows', 0L, 'leavers', 0L, 'open', false),
+      (acc, x) -> IF(
+          acc.open AND acc.rows >= target AND size(acc.done) < {n - 1},
+          named_struct('done', array_append(acc.done, named_struct('first', acc.first, 'lo', acc.lo, 'hi', acc.hi,
+                                                                   'rows', acc.rows, 'leavers', acc.leavers)),
+                       'first', x.v, 'lo', x.v, 'hi', x.v, 'rows', x.rows, 'leavers', x.leavers, 'open', true),
+          named_struct('done', acc.done, 'first', IF(acc.open, acc.first, x.v),
+                       'lo', IF(acc.open, coalesce(acc.lo, x.v), x.v), 'hi', coalesce(x.v, acc.hi),
+                       'rows', acc.rows + x.rows, 'leavers', acc.leavers + x.leavers, 'open', true)),
+      acc -> IF(acc.open,
+                array_append(acc.done, named_struct('first', acc.first, 'lo', acc.lo, 'hi', acc.hi,
+                                                    'rows', acc.rows, 'leavers', acc.leavers)),
+                acc.done))
+    """
+
+
+def document_store_buckets(df: DataFrame, key: Column, is_leaver: Column, n: int = 10) -> DataFrame:
+    """Automatic buckets with the boundaries a document store's auto-bucketing stage draws.
+
+    Every row takes part: rows without a key sort first, as null orders before
+    numbers and text there. A bucket takes round(N / n) rows (at least one),
+    then every further row equal to its last value; the n-th bucket takes the
+    rest. ``bucket_min`` is the bucket's first key and ``bucket_max`` the next
+    bucket's first key (the last bucket's own largest key), as the stage
+    reports boundaries. ``range`` is '<min>-<max>' of the non-null keys in the
+    bucket, null when it has none, as the dashboard labels bars.
+    """
+    keyed = df.select(key.alias("v"), is_leaver.cast("long").alias("leaver"))
+    hist = keyed.groupBy("v").agg(F.count(F.lit(1)).alias("rows"), F.sum("leaver").alias("leavers"))
+    ordered = F.array_sort(F.collect_list(F.struct(F.col("v").isNotNull().alias("present"), "v", "rows", "leavers")))
+    folded = (hist.agg(ordered.alias("hist"), F.sum("rows").alias("n_rows"))
               .where(F.col("n_rows") > 0)
-              # target = max(1, N / n rounded half up) = max(1, floor((2N + n) / 2n))
               .withColumn("target", F.greatest(F.lit(1).cast("long"),
                                                F.floor((F.lit(2) * F.col("n_rows") + F.lit(n)) / F.lit(2 * n)).cast("long")))
-              .select(F.explode(F.expr(_fold_expression(n))).alias("b")))
-    buckets = folded.select(F.concat(F.col("b.lo").cast("string"), F.lit("-"), F.col("b.hi").cast("string")).alias("range"),
-                            F.col("b.rows").alias("rows"), F.col("b.leavers").alias("leavers"))
-    nulls = hist.where(F.col("v").isNull()).select(F.lit(None).cast("string").alias("range"),
-                                                   F.col("rows"), F.col("leavers"))
-    out = buckets.unionByName(nulls)
-    return out.select("range", F.col("rows").cast("long"), F.col("leavers").cast("long"),
-                      percent("leavers", "rows").alias("churn_rate"))
+              .select(F.posexplode(F.expr(_document_store_fold(n))).alias("i", "b")))
+    w = Window.orderBy("i")
+    return (folded.select("i", "b.*")
+            .withColumn("bucket_max", F.coalesce(F.lead("first").over(w), F.col("hi")))
+            .select(F.col("first").alias("bucket_min"), "bucket_max",
+                    F.concat(F.col("lo").cast("string"), F.lit("-"), F.col("hi").cast("string")).alias("range"),
+                    F.col("rows").cast("long").alias("rows"), F.col("leavers").cast("long").alias("leavers"),
+                    percent("leavers", "rows").alias("churn_rate")))

@@ -12,18 +12,25 @@ IDENTITY = S.MESSAGE_IDENTITY
 
 def with_reason(topic: DataFrame) -> DataFrame:
     """Add ``reason`` (null for a message that can be scored)."""
-    return topic.withColumn("reason", M.rejection_reason(F.col("value")))
+    return M.with_reason(topic)
 
 
 def decode(topic: DataFrame, keep: list[str] = ("topic", "kafka_partition", "kafka_offset", "kafka_timestamp")) -> DataFrame:
     """Typed message fields beside the ``keep`` columns; the payload itself is dropped."""
-    return topic.select(*keep, *M.decoded_fields(F.col("value")))
+    return M.with_fields(topic, list(keep))
 
 
 def once_per_identity(df: DataFrame) -> DataFrame:
-    """One row per (topic, partition, offset). Repeat deliveries are identical, so any
-    copy will do; hashing on the identity spreads rows evenly (offsets are unique)."""
-    return df.dropDuplicates(IDENTITY)
+    """One row per (topic, partition, offset).
+
+    Deliveries with the same identity are copies, equal in every column, and
+    so are their decoded rows; a whole-row distinct therefore keeps each
+    message once. It plans as a hash aggregate with map-side partial
+    de-duplication (variable-width columns are grouping keys, not buffers),
+    where keeping one row per identity would need a sort-based aggregate.
+    ``df`` must include the identity columns.
+    """
+    return df.distinct()
 
 
 def decoded_messages(topic: DataFrame) -> DataFrame:
@@ -35,15 +42,13 @@ def decoded_messages(topic: DataFrame) -> DataFrame:
 def rejected_messages(topic: DataFrame, keep_payload: bool = False) -> DataFrame:
     """Messages that cannot be scored, once each, with their reason."""
     cols = IDENTITY + (["kafka_timestamp", "value"] if keep_payload else [])
-    classified = topic.select(*cols, M.rejection_reason(F.col("value")).alias("reason"))
+    classified = M.with_reason(topic).select(*cols, "reason")
     return once_per_identity(classified.where(F.col("reason").isNotNull()))
 
 
 def valid_decoded(topic: DataFrame) -> DataFrame:
     """Scorable messages, once each, decoded (the payload is not carried further)."""
-    classified = topic.select("topic", "kafka_partition", "kafka_offset", "kafka_timestamp",
-                              M.rejection_reason(F.col("value")).alias("reason"),
-                              *M.decoded_fields(F.col("value")))
+    classified = M.with_reason_and_fields(topic, ["topic", "kafka_partition", "kafka_offset", "kafka_timestamp"])
     return once_per_identity(classified.where(F.col("reason").isNull()).drop("reason"))
 
 
@@ -53,10 +58,10 @@ def quality_report(topic: DataFrame) -> DataFrame:
     One shuffle on the identity with map-side partial counts, then a single
     global aggregate; every outcome appears, with 0 when it has no message.
     """
-    outcome = F.coalesce(M.rejection_reason(F.col("value")), F.lit("valid"))
-    per_message = (topic.select(*IDENTITY, outcome.alias("outcome"))
-                   .groupBy(*IDENTITY).agg(F.first("outcome").alias("outcome"),
-                                           F.count(F.lit(1)).alias("copies")))
+    outcome = F.coalesce(F.col("reason"), F.lit("valid"))
+    # Copies share their outcome, so (identity, outcome) groups are the messages.
+    per_message = (M.with_reason(topic).select(*IDENTITY, outcome.alias("outcome"))
+                   .groupBy(*IDENTITY, "outcome").agg(F.count(F.lit(1)).alias("copies")))
     totals = per_message.agg(
         F.count_if(F.col("outcome") == "valid").alias("valid"),
         F.count_if(F.col("outcome") == M.UNPARSABLE).alias("unparsable"),

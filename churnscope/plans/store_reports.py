@@ -265,6 +265,19 @@ def churn_rate_by_account_length_text(spark: SparkSession, data_dir: str) -> Dat
                                        F.col("prediction") == F.lit(1.0), 10)
 
 
+def store_native_account_length_buckets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Account-length buckets drawn as the document store's auto-bucketing draws them.
+
+    Unlike churn_rate_by_account_length, rows without an account length take
+    part (first), bucket size rounds N / 10, and each bucket reports the
+    store's boundaries (its first value, the next bucket's first value) beside
+    the dashboard's '<min>-<max>' label. The window over the at most ten
+    bucket rows runs in one task by design.
+    """
+    store = read_store(spark, data_dir)
+    return buckets.document_store_buckets(store, F.col("account_length"), F.col("prediction") == F.lit(1.0), 10)
+
+
 def _bucket_sql(key: str) -> str:
     # Greedy walk over the sorted distinct keys as a recursive query.
     return f"""

@@ -46,8 +46,8 @@ def land_messages(spark: SparkSession, source: str, raw: str, checkpoint: str,
 
 def volume_hourly(spark: SparkSession, source: str, root: str, checkpoint: str,
                   max_files_per_trigger: int | None = None) -> DataFrame:
-    valid = MF.rejection_reason(F.col("value")).isNull()
-    agg = (distinct_messages(spark, source, max_files_per_trigger)
+    valid = F.col("reason").isNull()
+    agg = (MF.with_reason(distinct_messages(spark, source, max_files_per_trigger))
            .groupBy(hour_window("kafka_timestamp").alias("window_start"))
            .agg(F.count(F.lit(1)).alias("messages"), F.count_if(valid).alias("valid")))
     return run_complete(spark, agg, root, checkpoint)
@@ -55,8 +55,7 @@ def volume_hourly(spark: SparkSession, source: str, root: str, checkpoint: str,
 
 def quarantine_counts_hourly(spark: SparkSession, source: str, root: str, checkpoint: str,
                              max_files_per_trigger: int | None = None) -> DataFrame:
-    rejected = (distinct_messages(spark, source, max_files_per_trigger)
-                .withColumn("reason", MF.rejection_reason(F.col("value")))
+    rejected = (MF.with_reason(distinct_messages(spark, source, max_files_per_trigger))
                 .where(F.col("reason").isNotNull()))
     agg = (rejected.groupBy(hour_window("kafka_timestamp").alias("window_start"), "reason")
            .agg(F.count(F.lit(1)).alias("rejected")))
@@ -72,8 +71,7 @@ def messages_per_customer(spark: SparkSession, source: str, root: str, checkpoin
     messages does not overload one task.
     """
     stream = distinct_messages(spark, source, max_files_per_trigger)
-    decoded = stream.select("kafka_timestamp", MF.rejection_reason(F.col("value")).alias("reason"),
-                            MF.decoded_customer_id(F.col("value")).alias("customer_id"))
+    decoded = MF.with_reason_and_fields(stream, ["kafka_timestamp"])
     agg = (decoded.where(F.col("reason").isNull() & F.col("customer_id").isNotNull())
            .groupBy("customer_id")
            .agg(F.count(F.lit(1)).alias("messages"), F.min("kafka_timestamp").alias("first_seen"),

@@ -31,9 +31,7 @@ SCORED_COLUMNS = ["kafka_partition", "kafka_offset", "customer_id"] + S.ATTRIBUT
 def classified(batch: DataFrame) -> DataFrame:
     """Identity, reason and typed fields of every message in one projection, so the
     payload parses are shared between validation and decoding."""
-    return batch.select("topic", "kafka_partition", "kafka_offset", "kafka_timestamp", "value",
-                        MF.rejection_reason(F.col("value")).alias("reason"),
-                        *MF.decoded_fields(F.col("value")))
+    return MF.with_reason_and_fields(batch, ["topic", "kafka_partition", "kafka_offset", "kafka_timestamp", "value"])
 
 
 def score_batch(model: PipelineModel, batch: DataFrame, batch_id: int, store: str, quarantine: str,

@@ -139,9 +139,8 @@ def test_handmade_payloads(spark):
         9: json.dumps({**good, "customer_id": "7"}),
         10: json.dumps([good]),
     }
-    from churnscope.functions.messages import rejection_reason
-    from pyspark.sql import functions as F
+    from churnscope.functions.messages import with_reason
     df = spark.createDataFrame([(k, v.encode()) for k, v in cases.items()], "k int, value binary")
-    got = {r["k"]: r["r"] for r in df.select("k", rejection_reason(F.col("value")).alias("r")).collect()}
+    got = {r["k"]: r["reason"] for r in with_reason(df).collect()}
     assert got == {k: brute_reason(v.encode()) for k, v in cases.items()}
     assert got[0] is None and got[8] is None and got[4] == "unparsable" and got[3] == "invalid"
