@@ -1,28 +1,29 @@
 """Column expressions that decode and validate message payloads.
 
-A payload is UTF-8 JSON. Values are read with ``from_json`` against the
-declared message schema, which yields per-field nulls for wrongly typed
-fields. ``from_json`` alone cannot tell the JSON string "128" from the
-number 128 for a text field, so each known field's JSON kind is read from a
-Variant parse of the same payload (``schema_of_variant``). Variant parsing
-rejects the non-finite tokens NaN and Infinity that the topic may carry, so
-before that parse each such bare token is replaced by a marker object; the
-marker's kind (an object) can never be a valid field value, so NaN stays
-distinguishable from null.
+A payload is UTF-8 JSON. It is read twice with ``from_json``, both streaming
+parses that skip unknown fields however large they are:
+
+* against the declared message schema, for typed values (a wrongly typed
+  field gives a null in that field only);
+* against the same field names typed as Variant, for each field's exact JSON
+  kind ('STRING', 'BIGINT', 'DOUBLE', 'DECIMAL(p,s)', 'BOOLEAN', 'VOID' for
+  JSON null, objects, arrays; null when absent). This tells the JSON string
+  "128" from the number 128 and 128 from 128.0, which the typed parse cannot.
+  Its corrupt-record column marks payloads that are not one JSON object.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, functions as F
+from pyspark.sql import Column, DataFrame, functions as F, types as T
 
 from churnscope import schema as S
 
-# A bare non-finite number token (NaN, Infinity, INF, with an optional sign) after ':', '[' or ','.
-NON_FINITE_TOKEN = r"([:\[,]\s*)[+-]?(?:NaN|Infinity|INF)(?=\s*[,}\]])"
-NON_FINITE_MARKER = '$1{"non_finite":0}'
-
 UNPARSABLE = "unparsable"
 INVALID = "invalid"
+CORRUPT = "_corrupt_record"
+KIND_FIELDS = S.ATTRIBUTES + [S.LABEL_INDEX, "customer_id"]
+KIND_SCHEMA = T.StructType([T.StructField(n, T.VariantType()) for n in KIND_FIELDS]
+                           + [T.StructField(CORRUPT, T.StringType())])
 
 
 def payload_text(value: Column) -> Column:
@@ -35,20 +36,8 @@ def parsed(text: Column) -> Column:
 
 
 def kind_probe(text: Column) -> Column:
-    """Variant of the payload for reading JSON kinds; null when it is not JSON."""
-    return F.try_parse_json(F.regexp_replace(text, NON_FINITE_TOKEN, NON_FINITE_MARKER))
-
-
-def field_kind(probe: Column, name: str) -> Column:
-    """JSON kind of a top-level field: 'STRING', 'BIGINT', 'DOUBLE', 'DECIMAL(p,s)',
-    'BOOLEAN', 'VOID' (JSON null), 'OBJECT<..>', 'ARRAY<..>', or null when absent."""
-    return F.schema_of_variant(F.variant_get(probe, f"$.{name}", "variant"))
-
-
-def is_object(value: Column, text: Column, probe: Column) -> Column:
-    """The payload is present, non-empty, valid UTF-8 and one JSON object."""
-    return (value.isNotNull() & (F.length(value) > 0) & F.is_valid_utf8(text)
-            & probe.isNotNull() & text.rlike(r"^\s*\{"))
+    """Each known field as a Variant, plus the corrupt-record marker."""
+    return F.from_json(text, KIND_SCHEMA, {"columnNameOfCorruptRecord": CORRUPT})
 
 
 def _numeric(kind: Column) -> Column:
@@ -64,19 +53,28 @@ PARTS = ["__text", "__parsed", "__probe", "__kinds", "__object"]
 
 
 def with_payload_parts(df: DataFrame, value: str = "value") -> DataFrame:
-    """Add the parsed payload (``__parsed``), the JSON kind of every known field
-    (``__kinds``) and whether it is one JSON object (``__object``).
+    """Add the typed payload (``__parsed``), the JSON kind of every known field
+    (``__kinds``) and whether the payload is one JSON object (``__object``).
 
     Each parse runs once per row in its own projection; the later projections
     reuse the parsed columns rather than re-parsing, which keeps every
     generated function small enough for whole-stage code generation.
+
+    ``__object`` also tests the partition id (always >= 0), which makes its
+    projection non-deterministic. The optimizer does not push filters through
+    such a projection, so a filter on the outcome (valid or rejected) stays
+    above the parse and reads the parsed columns; otherwise it would be pushed
+    to the scan with the whole parse inlined, and every payload would be
+    parsed twice. Column pruning keeps it, since every outcome reads it.
     """
-    text = payload_text(F.col(value))
-    staged = df.withColumn("__text", text)
+    staged = df.withColumn("__text", payload_text(F.col(value)))
     staged = staged.withColumn("__parsed", parsed(F.col("__text"))).withColumn("__probe", kind_probe(F.col("__text")))
-    kinds = F.struct(*[field_kind(F.col("__probe"), n).alias(n) for n in KIND_FIELDS])
-    return staged.withColumn("__kinds", kinds).withColumn(
-        "__object", is_object(F.col(value), F.col("__text"), F.col("__probe")))
+    kinds = F.struct(*[F.schema_of_variant(F.col("__probe")[n]).alias(n) for n in KIND_FIELDS])
+    is_object = (F.col(value).isNotNull() & (F.length(F.col(value)) > 0) & F.is_valid_utf8(F.col("__text"))
+                 & F.col("__probe").isNotNull() & F.col("__probe")[CORRUPT].isNull())
+    barrier = F.spark_partition_id() >= F.lit(0)
+    return staged.select("*", kinds.alias("__kinds"),
+                         (F.coalesce(is_object, F.lit(False)) & barrier).alias("__object"))
 
 
 def _kind(name: str) -> Column:

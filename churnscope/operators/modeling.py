@@ -87,3 +87,14 @@ def save_model(model: PipelineModel, path: str) -> None:
 
 def load_model(path: str) -> PipelineModel:
     return PipelineModel.load(path)
+
+
+def attach_predictions(rows: DataFrame, scores: DataFrame, key: list[str]) -> DataFrame:
+    """Attach scores kept apart from their rows, by a unique key.
+
+    ``scores`` holds ``key`` plus prediction and probability, one row per key
+    value; every input row comes out exactly once (a left join on a unique key
+    cannot multiply rows), with null scores where none exists. Joining on
+    feature values instead of a key would multiply rows that share features.
+    """
+    return rows.drop("features").join(scores.select(*key, "prediction", "probability"), key, "left")
