@@ -18,7 +18,7 @@ from churnscope.functions.labels import customer_part, label_index
 from churnscope.operators import cleaning, modeling, reports
 from churnscope.functions.rates import percent
 from churnscope.plans.accounts import cleaned_accounts, read_accounts
-from churnscope.session import new_folder
+from churnscope.session import new_folder, work_dir
 from churnscope.sources.store import read_store
 
 
@@ -47,6 +47,7 @@ def labelled_parts(cleaned: DataFrame, part_column) -> DataFrame:
 
 def train_and_evaluate(spark: SparkSession, rows: DataFrame, name: str = "random_forest") -> TrainedModel:
     """Fit ``name`` on the 'train' rows, measure accuracy on the 'test' rows, save it."""
+    work_dir(spark)   # registers a checkpoint folder for iterative fits when none is configured
     train = rows.where(F.col("part") == "train").persist()
     test = rows.where(F.col("part") == "test")
     try:

@@ -94,14 +94,12 @@ def test_feature_scoring_agrees_with_pipeline(spark, sf001):
     model = modeling.load_model(M.trained_churn_model(spark, sf001).path)
     decoded = (P.encoded_accounts(spark, sf001)
                .select(F.from_json("value", S.MESSAGE_SCHEMA).alias("m")).select("m.*"))
+    cols = ["customer_id", S.LABEL_INDEX] + S.ATTRIBUTES
     by_features = model.stages[-1].transform(
-        decoded.withColumn("features", array_to_vector("features"))).select(
-        "customer_id", *S.ATTRIBUTES, F.col("prediction").alias("p1"))
-    by_pipeline = modeling.score(model, decoded, ["customer_id"] + S.ATTRIBUTES).select(
-        "customer_id", *S.ATTRIBUTES, F.col("prediction").alias("p2"))
-    joined = by_features.join(by_pipeline, ["customer_id"] + S.ATTRIBUTES)
-    assert joined.count() == decoded.count()
-    assert joined.where(F.col("p1") != F.col("p2")).count() == 0
+        decoded.withColumn("features", array_to_vector("features"))).select(*cols, "prediction")
+    by_pipeline = modeling.score(model, decoded, cols).select(*cols, "prediction")
+    assert by_features.exceptAll(by_pipeline).count() == 0
+    assert by_pipeline.exceptAll(by_features).count() == 0
 
 
 def test_rescore_laws(spark, sf001):
