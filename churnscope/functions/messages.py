@@ -1,15 +1,13 @@
 """Column expressions that decode and validate message payloads.
 
-A payload is UTF-8 JSON. It is read twice with ``from_json``, both streaming
-parses that skip unknown fields however large they are:
-
-* against the declared message schema, for typed values (a wrongly typed
-  field gives a null in that field only);
-* against the same field names typed as Variant, for each field's exact JSON
-  kind ('STRING', 'BIGINT', 'DOUBLE', 'DECIMAL(p,s)', 'BOOLEAN', 'VOID' for
-  JSON null, objects, arrays; null when absent). This tells the JSON string
-  "128" from the number 128 and 128 from 128.0, which the typed parse cannot.
-  Its corrupt-record column marks payloads that are not one JSON object.
+A payload is UTF-8 JSON. It is read once with ``from_json`` against the known
+field names typed as Variant: a streaming parse that skips unknown fields
+however large they are, and keeps each known field's exact JSON kind
+('STRING', 'BIGINT', 'DOUBLE', 'DECIMAL(p,s)', 'BOOLEAN', 'VOID' for JSON
+null, objects, arrays; null when absent). The kind tells the JSON string
+"128" from the number 128 and 128 from 128.0; a value is read from its
+Variant only when its kind is the declared one. The corrupt-record column
+marks payloads that are not one JSON object.
 """
 
 from __future__ import annotations
@@ -21,7 +19,12 @@ from churnscope import schema as S
 UNPARSABLE = "unparsable"
 INVALID = "invalid"
 CORRUPT = "_corrupt_record"
-KIND_FIELDS = S.ATTRIBUTES + [S.LABEL_INDEX, "customer_id"]
+KIND_FIELDS = S.ATTRIBUTES + ["features", S.LABEL_INDEX, "customer_id"]
+# An array whose elements are all numbers (or null), as schema_of_variant names it.
+NUMBER_ARRAY = r"^ARRAY<(BIGINT|DOUBLE|VOID|DECIMAL\([0-9]+,[0-9]+\))>$"
+_TYPES = {**{n: "string" for n in S.TEXT_ATTRIBUTES}, **{n: "bigint" for n in S.LONG_ATTRIBUTES},
+          **{n: "double" for n in S.DOUBLE_ATTRIBUTES}, "features": "array<double>",
+          S.LABEL_INDEX: "double", "customer_id": "bigint"}
 KIND_SCHEMA = T.StructType([T.StructField(n, T.VariantType()) for n in KIND_FIELDS]
                            + [T.StructField(CORRUPT, T.StringType())])
 
@@ -30,11 +33,6 @@ def payload_text(value: Column) -> Column:
     return value.cast("string")
 
 
-def parsed(text: Column) -> Column:
-    """Typed values of the known fields; unknown fields are dropped."""
-    return F.from_json(text, S.MESSAGE_SCHEMA)
-
-
 def kind_probe(text: Column) -> Column:
     """Each known field as a Variant, plus the corrupt-record marker."""
     return F.from_json(text, KIND_SCHEMA, {"columnNameOfCorruptRecord": CORRUPT})
@@ -48,12 +46,17 @@ def _finite(x: Column) -> Column:
     return x.isNotNull() & ~F.isnan(x) & (F.abs(x) != F.lit(float("inf")))
 
 
-KIND_FIELDS = S.ATTRIBUTES + [S.LABEL_INDEX, "customer_id"]
-PARTS = ["__text", "__parsed", "__probe", "__kinds", "__object"]
+KIND_FIELDS = S.ATTRIBUTES + ["features", S.LABEL_INDEX, "customer_id"]
+# An array whose elements are all numbers (or null), as schema_of_variant names it.
+NUMBER_ARRAY = r"^ARRAY<(BIGINT|DOUBLE|VOID|DECIMAL\([0-9]+,[0-9]+\))>$"
+_TYPES = {**{n: "string" for n in S.TEXT_ATTRIBUTES}, **{n: "bigint" for n in S.LONG_ATTRIBUTES},
+          **{n: "double" for n in S.DOUBLE_ATTRIBUTES}, "features": "array<double>",
+          S.LABEL_INDEX: "double", "customer_id": "bigint"}
+PARTS = ["__text", "__probe", "__kinds", "__object"]
 
 
 def with_payload_parts(df: DataFrame, value: str = "value") -> DataFrame:
-    """Add the typed payload (``__parsed``), the JSON kind of every known field
+    """Add the parsed payload (``__probe``: known fields as Variants), the JSON kind of every field
     (``__kinds``) and whether the payload is one JSON object (``__object``).
 
     Each parse runs once per row in its own projection; the later projections
@@ -68,7 +71,7 @@ def with_payload_parts(df: DataFrame, value: str = "value") -> DataFrame:
     parsed twice. Column pruning keeps it, since every outcome reads it.
     """
     staged = df.withColumn("__text", payload_text(F.col(value)))
-    staged = staged.withColumn("__parsed", parsed(F.col("__text"))).withColumn("__probe", kind_probe(F.col("__text")))
+    staged = staged.withColumn("__probe", kind_probe(F.col("__text")))
     kinds = F.struct(*[F.schema_of_variant(F.col("__probe")[n]).alias(n) for n in KIND_FIELDS])
     is_object = (F.col(value).isNotNull() & (F.length(F.col(value)) > 0) & F.is_valid_utf8(F.col("__text"))
                  & F.col("__probe").isNotNull() & F.col("__probe")[CORRUPT].isNull())
@@ -82,7 +85,8 @@ def _kind(name: str) -> Column:
 
 
 def _value(name: str) -> Column:
-    return F.col("__parsed")[name]
+    """The field's value in its declared type; callers read it only when its kind fits."""
+    return F.try_variant_get(F.col("__probe")[name], "$", _TYPES[name])
 
 
 def decoded_columns() -> list[Column]:
@@ -99,10 +103,10 @@ def decoded_columns() -> list[Column]:
         elif name in S.LONG_ATTRIBUTES:
             v = F.when(_kind(name) == F.lit("BIGINT"), _value(name))
         else:
-            v = F.when(_kind(name) != F.lit("STRING"), _value(name))
+            v = F.when(_numeric(_kind(name)), _value(name))
         out.append(F.when(ok, v).alias(name))
-    out.append(F.when(ok, _value("features")).alias("features"))
-    out.append(F.when(ok & (_kind(S.LABEL_INDEX) != F.lit("STRING")), _value(S.LABEL_INDEX)).alias(S.LABEL_INDEX))
+    out.append(F.when(ok & _kind("features").rlike(NUMBER_ARRAY), _value("features")).alias("features"))
+    out.append(F.when(ok & _numeric(_kind(S.LABEL_INDEX)), _value(S.LABEL_INDEX)).alias(S.LABEL_INDEX))
     out.append(F.when(ok & (_kind("customer_id") == F.lit("BIGINT")), _value("customer_id")).alias("customer_id"))
     return out
 

@@ -145,3 +145,13 @@ def rescore_prediction_store(spark: SparkSession, data_dir: str) -> DataFrame:
     return scored.select("doc_id", "model_version", "old_prediction",
                          F.col("prediction").alias("new_prediction"),
                          F.col("probability").alias("new_probability"))
+
+
+def rescore_disagreement_by_model_version(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per stored model version: re-scored rows, how many the current model now
+    predicts differently, and that share as a rounded percentage."""
+    rescored = rescore_prediction_store(spark, data_dir)
+    grouped = rescored.groupBy("model_version").agg(
+        F.count(F.lit(1)).alias("rows"),
+        F.count_if(F.col("old_prediction") != F.col("new_prediction")).alias("changed"))
+    return grouped.select("model_version", "rows", "changed", percent("changed", "rows").alias("changed_rate"))

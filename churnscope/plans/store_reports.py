@@ -198,6 +198,32 @@ def churn_rate_by_state(spark: SparkSession, data_dir: str) -> DataFrame:
 CHURN_RATE_BY_STATE_SQL = _rate_by_sql("state")
 
 
+def churn_rate_by_area_code(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Predicted leaving rate per telephone area code."""
+    return reports.churn_rate_by(read_store(spark, data_dir), "area_code", with_counts=True)
+
+
+CHURN_RATE_BY_AREA_CODE_SQL = f"""
+SELECT area_code, CAST(count(*) AS BIGINT) AS rows,
+       CAST(count(*) FILTER (WHERE prediction = 1.0) AS BIGINT) AS leavers,
+       {_pct("count(*) FILTER (WHERE prediction = 1.0)", "count(*)")} AS churn_rate
+FROM scored_history GROUP BY area_code
+"""
+
+
+def churn_rate_by_voice_mail_plan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Predicted leaving rate per voice-mail plan value (exact text)."""
+    return reports.churn_rate_by(read_store(spark, data_dir), "voice_mail_plan", with_counts=True)
+
+
+CHURN_RATE_BY_VOICE_MAIL_PLAN_SQL = f"""
+SELECT voice_mail_plan, CAST(count(*) AS BIGINT) AS rows,
+       CAST(count(*) FILTER (WHERE prediction = 1.0) AS BIGINT) AS leavers,
+       {_pct("count(*) FILTER (WHERE prediction = 1.0)", "count(*)")} AS churn_rate
+FROM scored_history GROUP BY voice_mail_plan
+"""
+
+
 def state_overview(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per state: leaving and staying predictions and the leaving rate, in one pass."""
     return reports.state_overview(read_store(spark, data_dir))

@@ -132,3 +132,12 @@ def test_vectors_to_arrays_handles_sparse(spark):
     df = spark.createDataFrame([(Vectors.dense([1.0, 2.0]), SparseVector(16, {0: 1.0}))], ["a", "b"])
     row = vectors_to_arrays(df).first()
     assert row["a"] == [1.0, 2.0] and len(row["b"]) == 16 and row["b"][0] == 1.0 and sum(row["b"]) == 1.0
+
+
+def test_rescore_disagreement_counts(spark, sf001):
+    out = M.rescore_disagreement_by_model_version(spark, sf001).collect()
+    rescored = M.rescore_prediction_store(spark, sf001)
+    assert sum(r["rows"] for r in out) == rescored.count()
+    changed = rescored.where(F.col("old_prediction") != F.col("new_prediction")).count()
+    assert sum(r["changed"] for r in out) == changed
+    assert all(0.0 <= r["changed_rate"] <= 100.0 for r in out)

@@ -24,6 +24,8 @@ CASES = [
     (R.churn_rate_by_international_plan, R.CHURN_RATE_BY_INTERNATIONAL_PLAN_SQL),
     (R.churn_rate_by_state, R.CHURN_RATE_BY_STATE_SQL),
     (R.state_overview, R.STATE_OVERVIEW_SQL),
+    (R.churn_rate_by_area_code, R.CHURN_RATE_BY_AREA_CODE_SQL),
+    (R.churn_rate_by_voice_mail_plan, R.CHURN_RATE_BY_VOICE_MAIL_PLAN_SQL),
     (R.leaving_customers_with_scores, R.LEAVING_CUSTOMERS_WITH_SCORES_SQL),
     (R.stored_accuracy_by_model_version, R.STORED_ACCURACY_BY_MODEL_VERSION_SQL),
     (R.prediction_confusion_by_model_version, R.PREDICTION_CONFUSION_BY_MODEL_VERSION_SQL),
