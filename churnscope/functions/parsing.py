@@ -16,14 +16,10 @@ def cell_text(raw: Column) -> Column:
 
 def strict_long(text: Column) -> Column:
     """Integer value of the text, or null; out-of-range values are null too."""
-    return F.when(text.rlike(INTEGER_PATTERN), _try_cast(text, "bigint"))
+    return F.when(text.rlike(INTEGER_PATTERN), text.try_cast("bigint"))
 
 
 def strict_double(text: Column) -> Column:
     """Decimal value of the text, NaN for 'NaN', else null."""
     return (F.when(text == F.lit("NaN"), F.lit(float("nan")))
-            .when(text.rlike(DECIMAL_PATTERN), _try_cast(text, "double")))
-
-
-def _try_cast(text: Column, type_name: str) -> Column:
-    return text.try_cast(type_name)
+            .when(text.rlike(DECIMAL_PATTERN), text.try_cast("double")))

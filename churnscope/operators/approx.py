@@ -18,8 +18,9 @@ EXACT_BELOW = 1000     # distinct counts below this are reported exactly
 _EXACT_CHECK = 2 * EXACT_BELOW  # estimates below this are recounted exactly
 
 
-def distinct_count(df: DataFrame, value: str, by: list[str] | None = None) -> DataFrame:
-    """Estimated distinct non-null ``value`` per group (or overall), as a double.
+def distinct_count(df: DataFrame, value: str, by: list[str] | None = None,
+                   name: str = "distinct_customers") -> DataFrame:
+    """Estimated distinct non-null ``value`` per group (or overall), as a double column ``name``.
 
     Within 5% relative for large groups; exact for groups below 1,000.
     """
@@ -29,8 +30,8 @@ def distinct_count(df: DataFrame, value: str, by: list[str] | None = None) -> Da
     if not by:
         estimate = rows.agg(sketch.alias("estimate")).first()["estimate"]
         if estimate < _EXACT_CHECK:
-            return rows.agg(F.count_distinct(value).cast("double").alias("distinct_customers"))
-        return df.sparkSession.createDataFrame([(float(estimate),)], "distinct_customers double")
+            return rows.agg(F.count_distinct(value).cast("double").alias(name))
+        return df.sparkSession.createDataFrame([(float(estimate),)], f"{name} double")
     est = rows.groupBy(*by).agg(sketch.alias("estimate"))
     small = est.where(F.col("estimate") < _EXACT_CHECK).select(*by)
     # The small groups are few rows; adaptive execution broadcasts them.
@@ -38,8 +39,7 @@ def distinct_count(df: DataFrame, value: str, by: list[str] | None = None) -> Da
     exact = small_rows.groupBy(*by).agg(F.count_distinct(value).alias("exact"))
     joined = est.join(exact, [est[c].eqNullSafe(exact[c]) for c in by], "left") \
         .select(*[est[c] for c in by], "estimate", "exact")
-    return joined.select(*by, F.coalesce(F.col("exact"), F.col("estimate")).cast("double")
-                         .alias("distinct_customers"))
+    return joined.select(*by, F.coalesce(F.col("exact"), F.col("estimate")).cast("double").alias(name))
 
 
 def quantiles(df: DataFrame, value: Column, qs: list[float], accuracy: int = 10000) -> DataFrame:
