@@ -37,6 +37,15 @@ def read_published(spark: SparkSession, target: str) -> DataFrame:
     return spark.read.text(target)
 
 
+def read_published_stream(spark: SparkSession, target: str) -> DataFrame:
+    """Messages of the folder transport as a stream of JSON text ``value`` rows.
+
+    Folder messages carry no partition or offset; consumers that need a
+    message identity read a landed topic table or Kafka instead.
+    """
+    return spark.readStream.text(target)
+
+
 def read_topic_stream(spark: SparkSession, source: str, transport: str = "table",
                       options: dict | None = None, max_files_per_trigger: int | None = None) -> DataFrame:
     """The topic as an unbounded table with the landed topic columns.

@@ -141,3 +141,16 @@ def test_rescore_disagreement_counts(spark, sf001):
     changed = rescored.where(F.col("old_prediction") != F.col("new_prediction")).count()
     assert sum(r["changed"] for r in out) == changed
     assert all(0.0 <= r["changed_rate"] <= 100.0 for r in out)
+
+
+def test_publish_then_stream_back_gives_same_messages(spark, sf0001):
+    from churnscope.sources import topic
+    target = tempfile.mkdtemp(prefix="topic-") + "/messages"
+    sent = P.encoded_accounts(spark, sf0001)
+    topic.publish_messages(sent, target, "files")
+    stream = topic.read_published_stream(spark, target)
+    query = stream.writeStream.format("memory").queryName("published_back").trigger(availableNow=True).start()
+    query.awaitTermination()
+    back = spark.sql("SELECT value FROM published_back")
+    assert back.exceptAll(sent.select("value")).count() == 0
+    assert sent.select("value").exceptAll(back).count() == 0
