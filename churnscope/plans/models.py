@@ -9,6 +9,8 @@ shared run folder and reused by every scoring job of the session.
 from __future__ import annotations
 
 import os
+import threading
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
@@ -32,6 +34,13 @@ class TrainedModel:
 
 
 _CACHE: dict[tuple, object] = {}
+_LOCKS: dict[tuple, threading.Lock] = {}
+_LOCKS_GUARD = threading.Lock()
+
+
+def _lock(key: tuple) -> threading.Lock:
+    with _LOCKS_GUARD:
+        return _LOCKS.setdefault(key, threading.Lock())
 
 
 def _key(spark: SparkSession, data_dir: str, what: str) -> tuple:
@@ -64,9 +73,10 @@ def train_and_evaluate(spark: SparkSession, rows: DataFrame, name: str = "random
 def trained_classifier(spark: SparkSession, data_dir: str, name: str) -> TrainedModel:
     """``name`` trained on the labelled accounts and saved; trained once per session."""
     key = _key(spark, data_dir, name)
-    if key not in _CACHE:
-        rows = labelled_parts(cleaned_accounts(spark, data_dir), customer_part("customer_id"))
-        _CACHE[key] = train_and_evaluate(spark, rows, name)
+    with _lock(key):
+        if key not in _CACHE:
+            rows = labelled_parts(cleaned_accounts(spark, data_dir), customer_part("customer_id"))
+            _CACHE[key] = train_and_evaluate(spark, rows, name)
     return _CACHE[key]
 
 
@@ -87,8 +97,14 @@ def train_churn_model(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def compared_classifiers(spark: SparkSession, data_dir: str) -> list[TrainedModel]:
-    """The three classifiers, each fitted on the same training part and measured on the test part."""
-    return [trained_classifier(spark, data_dir, name) for name in modeling.MODEL_NAMES]
+    """The three classifiers, each fitted on the same training part and measured on the test part.
+
+    The fits are independent Spark jobs, submitted from three driver threads so
+    they share the cluster instead of queueing; each small iterative fit alone
+    leaves most executors idle between its many short stages.
+    """
+    with ThreadPoolExecutor(max_workers=len(modeling.MODEL_NAMES)) as pool:
+        return list(pool.map(lambda name: trained_classifier(spark, data_dir, name), modeling.MODEL_NAMES))
 
 
 def compare_classifiers(spark: SparkSession, data_dir: str) -> DataFrame:
