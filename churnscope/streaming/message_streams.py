@@ -23,9 +23,21 @@ TOPIC_TABLE = "usage_messages"
 
 
 def distinct_messages(spark: SparkSession, source: str, max_files_per_trigger: int | None = None,
-                      transport: str = "table") -> DataFrame:
-    """The topic stream with each message identity once."""
+                      transport: str = "table", max_redelivery_delay: str | None = None) -> DataFrame:
+    """The topic stream with each message identity once.
+
+    Without ``max_redelivery_delay`` every identity seen stays in the state
+    store, which is exact whatever the delay between a message and its repeat
+    delivery. A deployment that knows a bound (for example "3 days") passes it
+    to de-duplicate within that event-time watermark instead, so state older
+    than the bound is dropped and the store stays bounded. Messages that
+    arrive later than the bound are then dropped too, so use it only where
+    the bound truly holds.
+    """
     stream = read_topic_stream(spark, source, transport, max_files_per_trigger=max_files_per_trigger)
+    if max_redelivery_delay:
+        return (stream.withWatermark("kafka_timestamp", max_redelivery_delay)
+                .dropDuplicatesWithinWatermark(S.MESSAGE_IDENTITY))
     return stream.dropDuplicates(S.MESSAGE_IDENTITY)
 
 

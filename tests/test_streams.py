@@ -143,3 +143,14 @@ def test_scoring_stream_equals_batch_scoring(spark, sf001):
     assert again.count() == batch.count()
     for r in streamed.limit(100).collect():
         assert abs(sum(r["probability"]) - 1.0) < 1e-9
+
+
+def test_bounded_dedup_keeps_each_message_once(spark, sf001):
+    topic = spark.read.parquet(os.path.join(sf001, "usage_messages.parquet"))
+    src = _split_copy(spark, topic, 2, ["kafka_offset"])
+    stream = MS.distinct_messages(spark, src, max_files_per_trigger=1, max_redelivery_delay="30 days")
+    name = "bounded_dedup"
+    query = stream.writeStream.format("memory").queryName(name).trigger(availableNow=True).start()
+    query.awaitTermination()
+    got = spark.sql(f"SELECT topic, kafka_partition, kafka_offset FROM {name}")
+    assert got.count() == topic.select(*S.MESSAGE_IDENTITY).distinct().count()
