@@ -14,7 +14,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession, functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from churnscope.sources.keyed_table import KeyedTable
+from churnscope.sources.keyed_table import BucketedKeyedTable, KeyedTable
 
 
 def run_available(writer: DataStreamWriter, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
@@ -44,7 +44,7 @@ def snapshot_sink(table: KeyedTable) -> Callable[[DataFrame, int], None]:
     return write
 
 
-def keyed_sink(table: KeyedTable, key: list[str]) -> Callable[[DataFrame, int], None]:
+def keyed_sink(table, key: list[str]) -> Callable[[DataFrame, int], None]:
     """foreachBatch sink for update-mode aggregates: upsert the changed keys."""
     combine = replace_keys(key)
 
@@ -63,9 +63,10 @@ def run_complete(spark: SparkSession, aggregate: DataFrame, root: str, checkpoin
 
 
 def run_keyed(spark: SparkSession, aggregate: DataFrame, key: list[str], root: str, checkpoint: str,
-              trigger: dict | None = None) -> DataFrame:
-    """Run a keyed streaming aggregate in update mode, upserting into a keyed table."""
-    table = KeyedTable(spark, root, aggregate.schema)
+              trigger: dict | None = None, buckets: int = 64) -> DataFrame:
+    """Run a keyed streaming aggregate in update mode, upserting into a bucketed keyed
+    table: each micro-batch rewrites only the key buckets its updated keys fall in."""
+    table = BucketedKeyedTable(spark, root, aggregate.schema, key, buckets)
     run_available(aggregate.writeStream.outputMode("update").foreachBatch(keyed_sink(table, key)),
                   checkpoint, trigger)
     return table.current()
