@@ -67,7 +67,10 @@ def train_and_evaluate(spark: SparkSession, rows: DataFrame, name: str = "random
     measured = modeling.accuracy(modeling.score(model, test, [S.LABEL_INDEX])).first()
     path = new_folder(spark, f"model-{name}")
     modeling.save_model(model, path)
-    return TrainedModel(name, path, train_rows, measured["rows"], measured["accuracy"])
+    trained = TrainedModel(name, path, train_rows, measured["rows"], measured["accuracy"])
+    # The held-out figures are kept beside the model they describe.
+    _metrics_frame(spark, trained).coalesce(1).write.json(f"{path}-metrics")
+    return trained
 
 
 def trained_classifier(spark: SparkSession, data_dir: str, name: str) -> TrainedModel:

@@ -3,11 +3,13 @@
 from __future__ import annotations
 
 import tempfile
+import threading
 import uuid
 
 from pyspark.sql import SparkSession
 
 _RUN_DIRS: dict[str, str] = {}
+_RUN_DIRS_LOCK = threading.Lock()
 
 
 def build_session(master: str | None = None, app_name: str = "churnscope",
@@ -50,15 +52,14 @@ def work_dir(spark: SparkSession) -> str:
     in tests) is a fresh temporary folder created and registered.
     """
     app_id = spark.sparkContext.applicationId
-    if app_id in _RUN_DIRS:
+    with _RUN_DIRS_LOCK:
+        if app_id not in _RUN_DIRS:
+            base = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+            if not base:
+                base = tempfile.mkdtemp(prefix="churnscope-")
+                spark.sparkContext.setCheckpointDir(base)
+            _RUN_DIRS[app_id] = f"{base.rstrip('/')}/churnscope-run-{uuid.uuid4().hex[:12]}"
         return _RUN_DIRS[app_id]
-    base = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
-    if not base:
-        base = tempfile.mkdtemp(prefix="churnscope-")
-        spark.sparkContext.setCheckpointDir(base)
-    run = f"{base.rstrip('/')}/churnscope-run-{uuid.uuid4().hex[:12]}"
-    _RUN_DIRS[app_id] = run
-    return run
 
 
 def new_folder(spark: SparkSession, kind: str) -> str:

@@ -63,9 +63,14 @@ def run_complete(spark: SparkSession, aggregate: DataFrame, root: str, checkpoin
 
 
 def run_keyed(spark: SparkSession, aggregate: DataFrame, key: list[str], root: str, checkpoint: str,
-              trigger: dict | None = None, buckets: int = 64) -> DataFrame:
+              trigger: dict | None = None, buckets: int | None = None) -> DataFrame:
     """Run a keyed streaming aggregate in update mode, upserting into a bucketed keyed
-    table: each micro-batch rewrites only the key buckets its updated keys fall in."""
+    table: each micro-batch rewrites only the key buckets its updated keys fall in.
+
+    The bucket count defaults to ``spark.sql.shuffle.partitions``, which is sized
+    to the data: a few buckets locally, thousands on a large cluster.
+    """
+    buckets = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
     table = BucketedKeyedTable(spark, root, aggregate.schema, key, buckets)
     run_available(aggregate.writeStream.outputMode("update").foreachBatch(keyed_sink(table, key)),
                   checkpoint, trigger)
