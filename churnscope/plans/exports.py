@@ -56,10 +56,10 @@ def _cells_sql() -> str:
 
 _CLASSIFIED_SQL = f"""
 WITH l AS (SELECT file_name, line_no, {_text_sql("line")} AS text FROM account_csv_lines),
-h AS (SELECT file_name, arg_min(text, line_no) AS header FROM l GROUP BY file_name)
+h AS (SELECT file_name, text AS header FROM l WHERE line_no = 1)
 SELECT l.file_name, l.line_no, l.text,
        CASE WHEN l.text = '' THEN 'empty' WHEN l.text = h.header THEN 'header' ELSE 'data' END AS kind
-FROM l JOIN h USING (file_name)
+FROM l LEFT JOIN h USING (file_name)
 """
 
 _INGESTED_SQL = f"""
@@ -78,8 +78,8 @@ def account_export_reconciliation(spark: SparkSession, data_dir: str) -> DataFra
     map-side partial counts, then rolled up per file.
     """
     classified = csv_export.classify_lines(read_lines(spark, data_dir))
-    cells = csv_export.typed_cells(F.col("text"))
     is_data = F.col("kind") == F.lit("data")
+    cells = csv_export.typed_cells(F.col("text"))
     typed = classified.select("file_name", "kind",
                               *[F.when(is_data, c).alias(n) for c, n in zip(cells, EXPORT_NAMES)])
     typed = typed.withColumn("complete", is_data & cleaning.complete(typed, EXPORT_NAMES))

@@ -25,16 +25,17 @@ def line_text(line: Column) -> Column:
 def classify_lines(lines: DataFrame) -> DataFrame:
     """Add ``text`` and ``kind`` ('header', 'empty' or 'data') to every line.
 
-    A file's header is its first line; any line with the same text is a
-    header too. The per-file header table has one row per file and is joined
-    back on file_name; adaptive execution broadcasts it when it is small and
-    otherwise falls back to a shuffle join with skew splitting.
+    A file's header is its first line (line numbers are 1-based), and any line
+    with the same text is a header too. The header table is a filtered scan
+    with one row per file, joined back on file_name: adaptive execution
+    broadcasts it when it is small and otherwise falls back to a shuffle join
+    with skew splitting. A file without a first line has no header.
     """
     texts = lines.withColumn("text", line_text(F.col("line")))
-    headers = texts.groupBy("file_name").agg(F.min_by("text", "line_no").alias("header"))
-    joined = texts.join(headers, "file_name")
+    headers = texts.where(F.col("line_no") == F.lit(1)).select("file_name", F.col("text").alias("header"))
+    joined = texts.join(headers, "file_name", "left")
     kind = (F.when(F.col("text") == F.lit(""), F.lit("empty"))
-            .when(F.col("text") == F.col("header"), F.lit("header"))
+            .when(F.col("header").isNotNull() & (F.col("text") == F.col("header")), F.lit("header"))
             .otherwise(F.lit("data")))
     return joined.withColumn("kind", kind).drop("header")
 
