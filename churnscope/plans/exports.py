@@ -123,6 +123,20 @@ FROM per_file p LEFT JOIN per_file_complete USING (file_name) LEFT JOIN per_file
 """
 
 
+def distinct_complete_rows(rows: DataFrame, required: list[str], extra: dict) -> DataFrame:
+    """Rows equal in all 20 columns kept once, those missing a ``required`` value dropped.
+
+    Completeness and the ``extra`` columns (functions of the 20 columns) are
+    computed as outputs of the de-duplicating aggregate. Filters on aggregate
+    outputs stay above it, so the typed cells are parsed once per line, map
+    side, rather than again inside a filter pushed down to the scan.
+    """
+    grouped = rows.groupBy(*EXPORT_NAMES).agg(
+        F.max(cleaning.complete(rows, required).cast("int")).alias("__complete"),
+        *[F.max(expr).alias(name) for name, expr in extra.items()])
+    return grouped.where(F.col("__complete") == 1).drop("__complete")
+
+
 def export_training_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Complete, distinct rows of the training exports with label index and split part.
 
@@ -130,11 +144,10 @@ def export_training_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     row's 20 cells joined by commas.
     """
     rows = csv_export.ingest_lines(csv_export.export_files(read_lines(spark, data_dir), "_train.csv"))
-    rows = cleaning.drop_duplicate_rows(cleaning.drop_incomplete(rows, EXPORT_NAMES).select(*EXPORT_NAMES))
     key = F.concat_ws(",", *[F.col(c).cast("string") for c in EXPORT_NAMES])
-    return (rows.withColumn(S.LABEL_INDEX, label_index(S.RAW_LABEL))
-            .where(F.col(S.LABEL_INDEX).isNotNull())
-            .withColumn("part", split_part(key)))
+    rows = distinct_complete_rows(rows.select(*EXPORT_NAMES), EXPORT_NAMES,
+                                  {S.LABEL_INDEX: label_index(S.RAW_LABEL), "part": split_part(key)})
+    return rows.where(F.col(S.LABEL_INDEX).isNotNull())
 
 
 def trained_export_model(spark: SparkSession, data_dir: str) -> M.TrainedModel:
@@ -153,6 +166,6 @@ def score_account_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score the raw scoring export with the saved export-trained model."""
     model = modeling.load_model(trained_export_model(spark, data_dir).path)
     rows = csv_export.ingest_lines(csv_export.export_files(read_lines(spark, data_dir), "_score.csv"))
-    rows = cleaning.drop_duplicate_rows(cleaning.drop_incomplete(rows, S.ATTRIBUTES).select(*EXPORT_NAMES))
-    rows = rows.withColumn(S.LABEL_INDEX, label_index(S.RAW_LABEL))
+    rows = distinct_complete_rows(rows.select(*EXPORT_NAMES), S.ATTRIBUTES,
+                                  {S.LABEL_INDEX: label_index(S.RAW_LABEL)})
     return modeling.score(model, rows, S.ATTRIBUTES + [S.LABEL_INDEX])
