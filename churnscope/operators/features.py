@@ -67,3 +67,19 @@ def feature_table(cleaned: DataFrame, stds: list[float]) -> DataFrame:
     return cleaned.select("customer_id", customer_part("customer_id").alias("part"),
                           label_index(S.LABEL).alias(S.LABEL_INDEX),
                           scaled_features(stds).alias("features"))
+
+
+def apply_category_index(df: DataFrame, index: DataFrame, column: str) -> DataFrame:
+    """Add ``<column>_index`` from a learned category index (see :func:`category_index`).
+
+    A value not seen in training gets the number of distinct training values of
+    that column, one past the largest learned index; a null stays null. The
+    index table has one row per distinct value and is joined on the value;
+    adaptive execution broadcasts it when it is small.
+    """
+    learned = index.where(F.col("column_name") == F.lit(column))
+    unseen_index = float(learned.count())   # one number: the column's distinct training values
+    mapping = learned.select(F.col("value").alias(column), F.col("index").alias(f"{column}_index"))
+    joined = df.join(mapping, column, "left")
+    return joined.withColumn(f"{column}_index", F.when(F.col(column).isNull(), F.lit(None).cast("double"))
+                             .otherwise(F.coalesce(F.col(f"{column}_index"), F.lit(unseen_index))))

@@ -60,3 +60,11 @@ def test_split_ignores_partitioning(spark, sf001):
     assert one.exceptAll(four).count() == 0 and four.exceptAll(one).count() == 0
     assert features.with_part(df).groupBy("customer_id").agg(F.count_distinct("part").alias("n")) \
         .where("n > 1").count() == 0
+
+
+def test_unseen_category_gets_distinct_count(spark):
+    train = spark.createDataFrame([(v,) for v in "z z b b a c".split()], "state string")
+    index = features.category_index(train, ["state"])
+    scored = spark.createDataFrame([("b",), ("q",), (None,)], "state string")
+    got = {r["state"]: r["state_index"] for r in features.apply_category_index(scored, index, "state").collect()}
+    assert got == {"b": 0.0, "q": 4.0, None: None}
