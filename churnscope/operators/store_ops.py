@@ -4,7 +4,6 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, functions as F, types as T
 
-from churnscope import schema as S
 from churnscope.operators.reports import leave_probability
 
 LATEST_FIELDS = ["stored_at", "doc_id", "model_version", "prediction", "probability"]

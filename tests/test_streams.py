@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 from churnscope import schema as S
 from churnscope.operators import messages as MO
 from churnscope.operators import reports, store_ops
-from churnscope.plans import store_reports as R
 from churnscope.sources.store import read_store
 from churnscope.streaming import message_streams as MS
 from churnscope.streaming import scoring as SC
