@@ -30,6 +30,7 @@ def test_ingest_handles_dirty_lines(spark):
               "Total eve charge,Total night minutes,Total night calls,Total night charge,Total intl minutes,"
               "Total intl calls,Total intl charge,Customer service calls,Churn")
     good = "NY,10,415,No,Yes,3,1.5,2,0.5,1,1,1,1,1,1,1,1,1,1,False"
+    # Export lines made up for the test, each with one of the known defects.
     lines = [
         ("f_train.csv", 1, "\ufeff" + header),
         ("f_train.csv", 2, good + "\r"),
