@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession
 
 
@@ -16,16 +14,19 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(data_dir, name))
 
 
-def stream_source_path(path: str) -> str:
+def stream_source_path(spark: SparkSession, path: str) -> str:
     """Path that a file stream can watch.
 
     A file stream watches a folder; a table stored as a single Parquet file is
-    turned into a one-file glob so it can be replayed as a stream too.
+    turned into a one-file glob (last character in brackets) so it can be
+    replayed as a stream too. The check goes through the cluster's file
+    system, so it works for any storage scheme.
     """
-    if path.startswith("file:") or "://" not in path:
-        local = path[5:] if path.startswith("file:") else path
-        if os.path.isfile(local):
-            return path[:-1] + f"[{path[-1]}]"
+    jvm = spark.sparkContext._jvm
+    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if fs.exists(hadoop_path) and fs.getFileStatus(hadoop_path).isFile():
+        return path[:-1] + f"[{path[-1]}]"
     return path
 
 
@@ -34,4 +35,4 @@ def read_table_stream(spark: SparkSession, path: str, schema, max_files_per_trig
     reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(stream_source_path(path))
+    return reader.parquet(stream_source_path(spark, path))
