@@ -153,3 +153,29 @@ def test_bounded_dedup_keeps_each_message_once(spark, sf001):
     query.awaitTermination()
     got = spark.sql(f"SELECT topic, kafka_partition, kafka_offset FROM {name}")
     assert got.count() == topic.select(*S.MESSAGE_IDENTITY).distinct().count()
+
+
+def test_failure_after_write_then_restart_stores_each_row_once(spark, sf001):
+    from churnscope.operators import modeling
+    from churnscope.plans.models import trained_churn_model
+    from churnscope.streaming.runner import run_available
+    model_path = trained_churn_model(spark, sf001).path
+    model = modeling.load_model(model_path)
+    topic = spark.read.parquet(os.path.join(sf001, "usage_messages.parquet"))
+    src = _split_copy(spark, topic, 2, ["kafka_offset"])
+    store, quarantine, ck = (tempfile.mkdtemp(prefix=p) for p in ("store-", "quar-", "ck-"))
+    failed = []
+
+    def write_then_fail_once(batch, batch_id):
+        SC.score_batch(model, batch, batch_id, store, quarantine)
+        if not failed:
+            failed.append(batch_id)
+            raise RuntimeError("simulated failure after the batch was written")
+
+    stream = MS.distinct_messages(spark, src, max_files_per_trigger=1)
+    with pytest.raises(Exception):
+        run_available(stream.writeStream.foreachBatch(write_then_fail_once), ck)
+    restarted = SC.score_stream(spark, src, model_path, store, quarantine, ck, max_files_per_trigger=1)
+    expected = modeling.score(model, MO.valid_decoded(topic), SC.SCORED_COLUMNS)
+    assert failed == [0]
+    _same(restarted, expected)
