@@ -179,3 +179,19 @@ def test_failure_after_write_then_restart_stores_each_row_once(spark, sf001):
     expected = modeling.score(model, MO.valid_decoded(topic), SC.SCORED_COLUMNS)
     assert failed == [0]
     _same(restarted, expected)
+
+
+def test_model_swap_scores_each_message_once_by_one_model(spark, sf0001):
+    out = SC.stream_score_with_model_swap(spark, sf0001)
+    rows = out.collect()
+    identities = [(r["kafka_partition"], r["kafka_offset"]) for r in rows]
+    assert len(identities) == len(set(identities))
+    topic = spark.read.parquet(os.path.join(sf0001, "usage_messages.parquet"))
+    assert len(rows) == MO.valid_decoded(topic).count()
+    by_batch = {}
+    for r in rows:
+        by_batch.setdefault(r["batch_id"], set()).add(r["model_version"])
+    assert all(len(v) == 1 for v in by_batch.values())
+    assert by_batch[min(by_batch)] == {"random_forest"}
+    if len(by_batch) > 1:
+        assert by_batch[max(by_batch)] == {"gbt"}
