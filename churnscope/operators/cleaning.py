@@ -69,31 +69,32 @@ def quality_report(accounts: DataFrame) -> DataFrame:
 
     One row per column (null_count, nan_count) and a row '*' whose null_count
     is the rows dropped as incomplete and nan_count the rows then dropped as
-    repeats. The per-column figures come from one aggregation pass.
+    repeats. One scan and one shuffle: identical rows are grouped once (with
+    map-side partial counts), and every figure is a weighted count over the
+    groups; the complete groups are exactly the distinct rows cleaning keeps.
     """
     cols = accounts.columns
-    aggs = [F.count(F.lit(1)).alias("__rows")]
+    groups = accounts.groupBy(*cols).agg(F.count(F.lit(1)).alias("__n"))
+    weight = F.col("__n")
+    aggs = [F.sum(weight).alias("__rows")]
     for c in cols:
-        aggs.append(F.count_if(F.col(c).isNull()).alias(f"n__{c}"))
+        aggs.append(F.sum(F.when(F.col(c).isNull(), weight).otherwise(0)).alias(f"n__{c}"))
         if isinstance(accounts.schema[c].dataType, (T.DoubleType, T.FloatType)):
-            aggs.append(F.count_if(F.isnan(F.col(c))).alias(f"x__{c}"))
+            aggs.append(F.sum(F.when(F.isnan(F.col(c)), weight).otherwise(0)).alias(f"x__{c}"))
         else:
             aggs.append(F.lit(0).cast("long").alias(f"x__{c}"))
-    aggs.append(F.count_if(complete(accounts, S.ATTRIBUTES + [S.RAW_LABEL])).alias("__complete"))
-    totals = accounts.agg(*aggs)
+    is_complete = complete(accounts, S.ATTRIBUTES + [S.RAW_LABEL])
+    aggs.append(F.sum(F.when(is_complete, weight).otherwise(0)).alias("__complete"))
+    aggs.append(F.count_if(is_complete).alias("__distinct"))
+    totals = groups.agg(*aggs)
     pairs = ", ".join(f"'{c}', `n__{c}`, `x__{c}`" for c in cols)
     per_column = totals.selectExpr(f"stack({len(cols)}, {pairs}) as (column_name, null_count, nan_count)")
-
-    distinct = clean_accounts(accounts).agg(F.count(F.lit(1)).alias("__distinct"))
-    counts = (totals.select("__rows", "__complete", F.lit(None).cast("long").alias("__distinct"))
-              .unionByName(distinct.select(F.lit(None).cast("long").alias("__rows"),
-                                           F.lit(None).cast("long").alias("__complete"), "__distinct"))
-              .agg(F.sum("__rows").alias("r"), F.sum("__complete").alias("c"), F.sum("__distinct").alias("d")))
-    removed = counts.select(F.lit("*").alias("column_name"),
-                            (F.col("r") - F.col("c")).cast("long").alias("null_count"),
-                            (F.col("c") - F.col("d")).cast("long").alias("nan_count"))
-    return per_column.select("column_name", F.col("null_count").cast("long"),
-                             F.col("nan_count").cast("long")).unionByName(removed)
+    removed = totals.select(
+        F.lit("*").alias("column_name"),
+        (F.coalesce(F.col("__rows"), F.lit(0)) - F.coalesce(F.col("__complete"), F.lit(0))).cast("long").alias("null_count"),
+        (F.coalesce(F.col("__complete"), F.lit(0)) - F.col("__distinct")).cast("long").alias("nan_count"))
+    return per_column.select("column_name", F.coalesce(F.col("null_count"), F.lit(0)).cast("long").alias("null_count"),
+                             F.coalesce(F.col("nan_count"), F.lit(0)).cast("long").alias("nan_count")).unionByName(removed)
 
 
 def label_conflicts(cleaned: DataFrame) -> DataFrame:
