@@ -100,15 +100,16 @@ def quality_report(accounts: DataFrame) -> DataFrame:
 def label_conflicts(cleaned: DataFrame) -> DataFrame:
     """Customers with two cleaned rows equal in everything but a differing label.
 
-    Returns customer_id and rows, the customer's cleaned row count. Both steps
-    aggregate with a map-side partial step, so a customer holding many rows
-    does not overload one task.
+    Returns customer_id and rows, the customer's cleaned row count. Cleaned
+    rows are distinct over every column, so a group of equal attributes with
+    more than one row differs in its label. Two aggregations with map-side
+    partial counts and no join, so a customer holding many rows does not
+    overload one task.
     """
-    others = ["customer_id"] + S.ATTRIBUTES
-    conflicted = (cleaned.groupBy(*others).agg(F.count_distinct(S.LABEL).alias("labels"))
-                  .where(F.col("labels") > 1).select("customer_id").distinct())
-    per_customer = cleaned.groupBy("customer_id").agg(F.count(F.lit(1)).alias("rows"))
-    return per_customer.join(conflicted, "customer_id", "left_semi").select("customer_id", "rows")
+    per_attributes = cleaned.groupBy("customer_id", *S.ATTRIBUTES).agg(F.count(F.lit(1)).alias("labels"))
+    per_customer = per_attributes.groupBy("customer_id").agg(F.sum("labels").alias("rows"),
+                                                             F.max("labels").alias("most_labels"))
+    return per_customer.where(F.col("most_labels") > 1).select("customer_id", F.col("rows").cast("long"))
 
 
 def preview(df: DataFrame, order_by: list[str], n: int = 20) -> DataFrame:
