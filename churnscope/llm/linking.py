@@ -38,6 +38,13 @@ def sized(small: DataFrame) -> DataFrame:
     return F.broadcast(small) if small.count() <= BROADCAST_ROWS else small
 
 
+def shared_buckets(keyed: DataFrame) -> DataFrame:
+    """The rows (bucket, id, size) of buckets that hold several ids, each once."""
+    shared = saved(keyed.groupBy("bucket").agg(F.min("id").alias("low"), F.max("id").alias("high"))
+                   .where("low < high").select("bucket"), "shared")
+    return saved(keyed.join(sized(shared), "bucket").distinct(), "buckets")
+
+
 def components(links: DataFrame) -> DataFrame:
     """(id, root): the smallest id that each linked id reaches; links has columns a and b.
 

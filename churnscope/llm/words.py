@@ -116,9 +116,17 @@ def run_hashes(words: np.ndarray, size: int) -> np.ndarray:
     return mix(total)
 
 
-def line_hashes(data: np.ndarray, starts: np.ndarray) -> np.ndarray:
-    """A hash of the exact bytes between each start and the next, white space included."""
-    return _segment_hashes(_BYTE_VALUES[data], starts)
+class RunHashes:
+    """Hashes of any stretches of a long sequence of numbers, each from two prefix sums."""
+
+    def __init__(self, values: np.ndarray):
+        self._sums = np.zeros(len(values) + 1, np.uint64)
+        np.cumsum(mix(values.astype(np.uint64) + _BASE) * _power_table(_BASE, len(values))[:len(values)], out=self._sums[1:])
+        self._shifts = _power_table(_BASE_INVERSE, len(values) + 1)
+
+    def of(self, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+        """One hash for each stretch from a start to before an end; equal content gives equal hashes."""
+        return mix((self._sums[ends] - self._sums[starts]) * self._shifts[starts])
 
 
 def text_bytes(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
