@@ -4,7 +4,7 @@ Items that share a bucket may be linked; a check decides. Comparing all pairs
 of a bucket would grow with the square of its size, so every round compares a
 bucket's items only with one of them, its centre, and merges what is linked.
 Items already in the same group need no comparison. Once few pairs between
-different groups are left, or a round merges nothing, all of those are
+different groups are left, or a round merges little, all of those are
 checked. So no link between two groups that share a bucket is lost, and
 a bucket of thousands of near copies costs thousands of comparisons.
 
@@ -21,9 +21,10 @@ from pyspark.sql import functions as F
 
 from churnscope.session import new_folder
 
-BROADCAST_ROWS = 500_000   # rows of a few numbers each; tens of megabytes in memory
+BROADCAST_BYTES = 16 << 20
 PAIRS_PER_ITEM = 4         # once the open pairs are that few, they are all checked
 MOST_ROUNDS = 8
+LEAST_MERGED = 50           # a round that links fewer than one in so many rows is followed by the last one
 
 
 def saved(df: DataFrame, name: str) -> DataFrame:
@@ -33,9 +34,9 @@ def saved(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
-def sized(small: DataFrame) -> DataFrame:
-    """A written table of a few narrow columns, marked for broadcast only if its counted rows allow it."""
-    return F.broadcast(small) if small.count() <= BROADCAST_ROWS else small
+def sized(small: DataFrame, row_bytes: int = 32) -> DataFrame:
+    """A written table of narrow rows, marked for broadcast only if its counted rows allow it."""
+    return F.broadcast(small) if small.count() * row_bytes <= BROADCAST_BYTES else small
 
 
 def shared_buckets(keyed: DataFrame) -> DataFrame:
@@ -76,36 +77,35 @@ def link(buckets: DataFrame, check: Callable[[DataFrame], DataFrame],
     check: gets a table of pairs (a, b) and returns those that are linked.
     may_link: says by two items' sizes whether a link is possible at all.
     """
-    groups = None
+    links, labels, merged = None, None, 0
     for turn in range(MOST_ROUNDS + 1):
-        members = buckets.withColumn("root", F.col("id")) if groups is None else \
-            buckets.join(groups, "id", "left").withColumn("root", F.coalesce("root", "id"))
+        members = buckets.withColumn("root", F.col("id")) if labels is None else \
+            buckets.join(sized(labels), "id", "left").withColumn("root", F.coalesce("root", "id"))
         pick = F.col("id") if turn == 0 else F.xxhash64("id", F.lit(turn))
-        open_buckets = (members.groupBy("bucket")
-                        .agg(F.min("root").alias("low"), F.max("root").alias("high"),
-                             F.min(F.struct(pick.alias("order"), "id", "root", "size")).alias("centre"))
-                        .where("low < high").select("bucket", "centre"))
-        members = saved(members.join(open_buckets, "bucket"), "members")
-        shares = members.groupBy("bucket", "root").count().groupBy("bucket").agg(
-            F.sum("count").alias("n"), F.sum(F.col("count") * F.col("count")).alias("same"))
-        rows, left = shares.agg(F.sum("n"), F.sum((F.col("n") * F.col("n") - F.col("same")) / 2)).first()
+        shares = members.groupBy("bucket", "root").agg(F.count("*").alias("n"), F.min(F.struct(pick.alias("order"), "id", "size")).alias("centre"))
+        open_buckets = saved(
+            shares.groupBy("bucket").agg(F.sum("n").alias("n"), F.sum(F.col("n") * F.col("n")).alias("same"), F.count("*").alias("roots"),
+                                         F.min(F.struct("centre", "root")).alias("centre"))
+            .where("roots > 1").selectExpr("bucket", "n", "same", "centre.root other_root", "centre.centre.id other_id", "centre.centre.size other_size"), "open")
+        rows, left = open_buckets.agg(F.sum("n"), F.sum((F.col("n") * F.col("n") - F.col("same")) / 2)).first()
         if not rows:
             break
-        last = turn == MOST_ROUNDS or left <= PAIRS_PER_ITEM * rows or (groups is not None and merged == 0)
+        last = turn == MOST_ROUNDS or left <= PAIRS_PER_ITEM * rows or (turn > 0 and merged * LEAST_MERGED < rows)
         if last:
+            members = saved(members.join(open_buckets.select("bucket"), "bucket"), "members")
             other = members.select("bucket", *(F.col(c).alias(f"other_{c}") for c in ("id", "root", "size")))
             pairs = members.join(other, "bucket").where("root < other_root")
         else:
-            pairs = members.select("*", *(F.col(f"centre.{c}").alias(f"other_{c}") for c in ("id", "root", "size"))).where("root <> other_root")
+            pairs = members.join(open_buckets, "bucket").where("root <> other_root")
         pairs = (pairs.where(may_link(F.col("size"), F.col("other_size")))
                  .select(F.least("id", "other_id").alias("a"), F.greatest("id", "other_id").alias("b")).distinct())
-        links = saved(check(pairs), "links")
-        merged = links.count()
+        found = saved(check(pairs), "links")
+        merged = found.count()
         if merged:
-            stars = links if groups is None else links.unionByName(groups.select(F.col("id").alias("a"), F.col("root").alias("b")))
-            groups = components(stars)
+            links = found if links is None else links.union(found)
+            labels = labels if last else components(links)
         if last:
             break
-    if groups is None:
+    if links is None:
         return buckets.sparkSession.createDataFrame([], "id long, root long")
-    return groups
+    return components(links)

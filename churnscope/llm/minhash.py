@@ -5,9 +5,9 @@ case; a shorter text gives its whole word sequence as one. Two permutations
 make the whole signature: one shuffles the shingles once, the other, shifted
 by one place for each coordinate, gives that coordinate's minimum. Documents
 that agree on all coordinates of a band are candidates, and a pair is linked
-if its sets' exact Jaccard similarity reaches the threshold. With 24 bands of
-4 coordinates, a pair at 0.75 is missed once in 9,000 cases, and closer pairs
-less often still.
+if its signatures agree enough and its sets' exact Jaccard similarity reaches
+the threshold. With 30 bands of 5 coordinates, a pair at 0.75 is missed once
+in 3,000 cases, and closer pairs less often still.
 
 Documents with equal sets are one item from the start, so thousands of exact
 copies cost no comparison.
@@ -27,14 +27,15 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from churnscope.llm.linking import link, saved, sized
+from churnscope.llm.linking import link, saved, shared_buckets, sized
 from churnscope.llm.words import chunks, mix, signed
 from churnscope.sources.tables import read_table
 
 SHINGLE_WORDS = 5
-BANDS = 24
-BAND_ROWS = 4
+BANDS = 30
+BAND_ROWS = 5
 PERCENT = 75
+LEAST_AGREEMENT = 88   # of 150 coordinates; a pair at 0.75 has fewer once in 400,000 cases
 
 
 def _permute(x: np.ndarray) -> np.ndarray:
@@ -77,18 +78,22 @@ def _sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for ids, distinct, shingles, bounds in _sets(batches):
         sizes = np.array([len(own) for own in distinct])
         full = np.flatnonzero(sizes)
-        bands = np.zeros((len(sizes), BANDS), np.uint64)
+        bands, sketches = np.zeros((len(sizes), BANDS), np.uint64), [b""] * len(sizes)
         if len(full):
             rows = signatures(shingles, bounds[:-1][full], BANDS * BAND_ROWS).astype(np.uint64)
             for band in range(BANDS):
-                own = rows[band * BAND_ROWS:(band + 1) * BAND_ROWS]
-                low, high = own[0] << np.uint64(32) | own[1], own[2] << np.uint64(32) | own[3]
-                bands[full, band] = mix(mix(low + np.uint64(band)) + high)
+                value = np.full(len(full), band, np.uint64)
+                for coordinate in rows[band * BAND_ROWS:(band + 1) * BAND_ROWS]:
+                    value = mix(value + coordinate)
+                bands[full, band] = value
+            for text, sketch in zip(full, rows.astype(np.uint8).T):
+                sketches[text] = sketch.tobytes()
         offsets = pa.array(np.where(sizes > 0, BANDS, 0).cumsum().astype(np.int32))
         offsets = pa.concat_arrays([pa.array([0], pa.int32()), offsets])
         yield pa.RecordBatch.from_arrays(
             [ids, pa.array(sizes.astype(np.int64)), pa.array(_item(distinct)),
-             pa.ListArray.from_arrays(offsets, pa.array(signed(bands[full].ravel())))], ["doc_id", "n_shingles", "item", "bands"])
+             pa.ListArray.from_arrays(offsets, pa.array(signed(bands[full].ravel()))), pa.array(sketches, pa.binary())],
+            ["doc_id", "n_shingles", "item", "bands", "sketch"])
 
 
 def _list_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -99,34 +104,43 @@ def _list_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             [pa.array(_item(distinct)), pa.ListArray.from_arrays(pa.array(offsets), pa.array(signed(values)))], ["id", "shingles"])
 
 
+def _alike(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Pairs a, b whose sketches agree in enough places for a link."""
+    for batch in batches:
+        left, right = (np.frombuffer(b"".join(batch.column(k).to_pylist()), np.uint8).reshape(-1, BANDS * BAND_ROWS) for k in (2, 3))
+        yield batch.select([0, 1]).filter(pa.array((left == right).sum(axis=1) >= LEAST_AGREEMENT))
+
+
 def near_duplicates(documents: DataFrame) -> DataFrame:
     """documents (doc_id, text) as doc_id, n_shingles, component_id (smallest doc_id reachable) and kept."""
     texts = documents.select(F.col("doc_id").cast("long"), "text")
-    signed_docs = saved(texts.mapInArrow(_sign, "doc_id long, n_shingles long, item long, bands array<long>"), "signatures")
+    signed_docs = saved(texts.mapInArrow(_sign, "doc_id long, n_shingles long, item long, bands array<long>, sketch binary"), "signatures")
     items = (signed_docs.where("n_shingles > 0").groupBy("item")
-             .agg(F.min("doc_id").alias("first_id"), F.any_value("n_shingles").alias("size"), F.any_value("bands").alias("bands")))
-    banded = saved(items.select(F.col("item").alias("id"), "first_id", "size", F.explode("bands").alias("bucket")), "bands")
-    shared = saved(banded.groupBy("bucket").agg(F.min("id").alias("low"), F.max("id").alias("high"))
-                   .where("low < high").select("bucket"), "shared")
-    buckets = saved(banded.join(sized(shared), "bucket"), "buckets")
-    wanted = saved(buckets.select(F.col("first_id").alias("wanted_id")).distinct(), "wanted")
-    sets = saved(texts.join(sized(wanted), F.col("doc_id").eqNullSafe(F.col("wanted_id")), "left_semi")
+             .agg(F.min("doc_id").alias("first_id"), F.any_value("n_shingles").alias("size"), F.any_value("bands").alias("bands"), F.any_value("sketch").alias("sketch")))
+    buckets = shared_buckets(items.select(F.col("item").alias("id"), "size", F.explode("bands").alias("bucket")))
+    crowded = saved(items.join(sized(saved(buckets.select(F.col("id").alias("item")).distinct(), "crowded-ids")), "item")
+                    .select(F.col("item").alias("id"), "first_id", "sketch"), "crowded")
+    sets = saved(texts.join(sized(crowded.select("first_id")), F.col("doc_id").eqNullSafe(F.col("first_id")), "left_semi")
                  .mapInArrow(_list_sets, "id long, shingles array<long>"), "sets")
 
     def check(pairs: DataFrame) -> DataFrame:
+        sketches = sized(crowded.select("id", "sketch"), row_bytes=200)
+        alike = saved(pairs.join(sketches.select(F.col("id").alias("a"), F.col("sketch").alias("left")), "a")
+                      .join(sketches.select(F.col("id").alias("b"), F.col("sketch").alias("right")), "b")
+                      .select("a", "b", "left", "right").mapInArrow(_alike, "a long, b long"), "alike")
         common = F.size(F.array_intersect("left", "right"))
-        return (pairs.join(sets.select(F.col("id").alias("a"), F.col("shingles").alias("left")), "a")
+        return (alike.join(sets.select(F.col("id").alias("a"), F.col("shingles").alias("left")), "a")
                 .join(sets.select(F.col("id").alias("b"), F.col("shingles").alias("right")), "b")
                 .where(100 * common >= PERCENT * (F.size("left") + F.size("right") - common)).select("a", "b"))
 
-    groups = link(buckets.select("bucket", "id", "size"), check,
+    groups = link(buckets, check,
                   lambda a, b: 100 * F.least(a, b) >= PERCENT * F.greatest(a, b))
     rooted = (items.select("item", "first_id").join(groups, F.col("item") == F.col("id"), "left")
               .withColumn("root", F.coalesce("root", "item")))
     first = rooted.groupBy("root").agg(F.min("first_id").alias("component_id"))
     found = rooted.join(first, "root").select("item", "component_id")
     component = F.when(F.col("n_shingles") > 0, F.col("component_id")).otherwise(F.col("doc_id"))
-    return (signed_docs.drop("bands").join(found, "item", "left").withColumn("component_id", component)
+    return (signed_docs.drop("bands", "sketch").join(found, "item", "left").withColumn("component_id", component)
             .select("doc_id", "n_shingles", "component_id", F.coalesce(F.col("doc_id") == F.col("component_id"), F.lit(False)).alias("kept")))
 
 
