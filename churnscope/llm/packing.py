@@ -21,6 +21,7 @@ capacity by itself gets a sequence of its own.
 from __future__ import annotations
 
 import os
+import struct
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -35,8 +36,13 @@ from churnscope.sources.tables import read_table
 TOKENIZER_FILE = "word_bpe_49k.json"
 END_ID = 0
 GROUP_DOCUMENTS = 3000
-CACHED_WORDS = 600_000
+CACHED_WORDS = 300_000
 _BLOCK_ROWS = 200
+_PUNCTUATION = ".,;:!?*$%&#|"
+_LATIN_END = "\u0250"
+# Bytes that are no visible Latin-1 character are written as the characters from 256 on, in their order.
+_VISIBLE = {*range(33, 127), *range(161, 173), *range(174, 256)}
+_WRITTEN_BYTES = {byte: 256 + k for k, byte in enumerate(sorted({*range(256)} - _VISIBLE))}
 _PIECES = "doc_id long, piece int, start long, length long, ids binary"
 
 
@@ -79,6 +85,37 @@ def best_fit(lengths: np.ndarray, capacity: Capacity) -> np.ndarray:
     return out
 
 
+class _Words(dict):
+    """The token ids of every word met, as little-endian unsigned 32-bit numbers; words hold no white space.
+
+    The vocabulary is in lower case, splits letters from other characters and
+    works on bytes written as characters. So a plain Latin word goes to the
+    model directly, and its closing punctuation is a word of its own; anything
+    else passes the whole tokenizer.
+    """
+
+    def __init__(self, tokenizer: Tokenizer):
+        super().__init__()
+        self._tokenizer, self._model = tokenizer, tokenizer.model
+
+    def __missing__(self, word: bytes) -> bytes:
+        text = word.decode()
+        low = text.lower()
+        stem = low.rstrip(_PUNCTUATION)
+        if stem.isalpha() and len(low) == len(text) and max(stem) < _LATIN_END:
+            written = stem if stem.isascii() else stem.encode().decode("latin-1").translate(_WRITTEN_BYTES)
+            ids = [token.id for token in self._model.tokenize(written)]
+        else:
+            stem, ids = low, self._tokenizer.encode(text, add_special_tokens=False).ids
+        found = struct.pack(f"<{len(ids)}I", *ids)
+        if len(stem) < len(low):
+            found += self[low[len(stem):].encode()]
+        if len(self) >= CACHED_WORDS:
+            self.clear()
+        self[word] = found
+        return found
+
+
 def tokenized(documents: DataFrame, tokenizer_json: str, piece_tokens: int) -> DataFrame:
     """documents (doc_id, text) as pieces: doc_id, piece, start, length, ids (little-endian unsigned 32-bit).
 
@@ -86,22 +123,15 @@ def tokenized(documents: DataFrame, tokenizer_json: str, piece_tokens: int) -> D
     encoded once for as long as the task remembers it.
     """
     sent = documents.sparkSession.sparkContext.broadcast(tokenizer_json)
-    end, step = np.uint32(END_ID).tobytes(), 4 * piece_tokens
+    end, step = struct.pack("<I", END_ID), 4 * piece_tokens
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokenizer, known = Tokenizer.from_str(sent.value), {}
+        ids_of = _Words(Tokenizer.from_str(sent.value)).__getitem__
         for batch in batches:
             for first in range(0, batch.num_rows, _BLOCK_ROWS):
-                block = batch.slice(first, _BLOCK_ROWS)
-                texts = [(text or b"").split() for text in block.column(1).to_pylist()]
-                if len(known) > CACHED_WORDS:
-                    known = {}
-                new = list({word for words in texts for word in words} - known.keys())
-                encoded = tokenizer.encode_batch_fast([word.decode() for word in new], add_special_tokens=False)
-                known.update((word, np.array(found.ids, "<u4").tobytes()) for word, found in zip(new, encoded))
-                rows = []
-                for doc_id, words in zip(block.column(0).to_pylist(), texts):
-                    ids = b"".join([*map(known.__getitem__, words), end])
+                block, rows = batch.slice(first, _BLOCK_ROWS), []
+                for doc_id, text in zip(block.column(0).to_pylist(), block.column(1).to_pylist()):
+                    ids = b"".join([*map(ids_of, (text or b"").split()), end])
                     rows += [(doc_id, at // step, at // 4, len(ids[at:at + step]) // 4, ids[at:at + step]) for at in range(0, len(ids), step)]
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(column, kind) for column, kind in zip(zip(*rows), (pa.int64(), pa.int32(), pa.int64(), pa.int64(), pa.binary()))],
