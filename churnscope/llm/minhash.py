@@ -144,6 +144,13 @@ def near_duplicates(documents: DataFrame) -> DataFrame:
             .select("doc_id", "n_shingles", "component_id", F.coalesce(F.col("doc_id") == F.col("component_id"), F.lit(False)).alias("kept")))
 
 
+def without_near_duplicates(documents: DataFrame) -> DataFrame:
+    """One document of each near-duplicate group, with all its columns, and every document without words."""
+    numbered = saved(documents.select(F.struct("*").alias("document"), F.monotonically_increasing_id().alias("row")), "numbered")
+    gone = saved(near_duplicates(numbered.select(F.col("row").alias("doc_id"), "document.text")).where("not kept").select(F.col("doc_id").alias("row")), "gone")
+    return numbered.join(sized(gone), "row", "left_anti").select("document.*")
+
+
 def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's near-duplicate component, and whether it is the one to keep."""
     return near_duplicates(read_table(spark, data_dir, "documents"))

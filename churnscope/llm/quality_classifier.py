@@ -114,22 +114,36 @@ def train(documents: DataFrame, labels: DataFrame, settings: Settings = Settings
     return np.frombuffer(fitted[0].weights, np.float32) if fitted else np.zeros(1 << settings.bits, np.float32)
 
 
+def _scores(texts: pa.Array, weights: np.ndarray) -> np.ndarray:
+    found, bits = [np.zeros(0)], len(weights).bit_length() - 1
+    for chunk in chunks(texts, keep_case=True):
+        features, bounds = _features(chunk, bits)
+        found.append(np.add.reduceat(weights[features].astype(np.float64), bounds[:-1]) / np.sqrt(np.diff(bounds)))
+    return _logistic(np.concatenate(found))
+
+
 def score(documents: DataFrame, weights: np.ndarray) -> DataFrame:
     """documents (doc_id, text) with score, the probability of a good text, and nothing else."""
-    spark, bits = documents.sparkSession, len(weights).bit_length() - 1
-    sent = spark.sparkContext.broadcast(weights)
+    sent = documents.sparkSession.sparkContext.broadcast(weights)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = [np.zeros(0)]
-            for chunk in chunks(batch.column(1), keep_case=True):
-                features, bounds = _features(chunk, bits)
-                found.append(np.add.reduceat(sent.value[features].astype(np.float64), bounds[:-1]) / np.sqrt(np.diff(bounds)))
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(_logistic(np.concatenate(found)))], ["doc_id", "score"])
+            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(_scores(batch.column(1), sent.value))], ["doc_id", "score"])
 
     return documents.select(F.col("doc_id").cast("long"), "text").mapInArrow(run, "doc_id long, score double")
 
 
+def good_documents(documents: DataFrame, weights: np.ndarray, least_score: float = 0.5) -> DataFrame:
+    """The documents whose texts reach a score, with all their columns."""
+    sent, text = documents.sparkSession.sparkContext.broadcast(weights), documents.columns.index("text")
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.filter(pa.array(_scores(batch.column(text), sent.value) >= least_score))
+
+    return documents.mapInArrow(run, documents.schema)
+
+
 def held_out(doc_id: Column | str = "doc_id") -> Column:
     """The third of all ids on which the classifier is judged, never fitted."""
     return F.coalesce(F.crc32(F.col(doc_id).cast("string")) % 3 == 1, F.lit(False))
