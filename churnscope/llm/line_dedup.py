@@ -103,8 +103,7 @@ def _code_points(texts: list[str], gap: int) -> tuple[np.ndarray, np.ndarray, np
 
 def _lines(chunk: Chunk) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
     """The chunk's code points, where its lines start and end, and how many lines each text has."""
-    codes = np.frombuffer(chunk.data.tobytes().decode().encode("utf-32-le"), np.uint32)
-    bounds = np.concatenate([[0], np.cumsum((chunk.data & 0xC0) != 0x80)])[chunk.bounds]
+    codes, bounds = chunk.code_points
     breaks = np.flatnonzero(codes == ord("\n"))
     starts = np.sort(np.concatenate([bounds[:-1], breaks + 1]))
     ends = np.sort(np.concatenate([breaks, bounds[1:]]))

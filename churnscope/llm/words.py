@@ -67,10 +67,15 @@ class Chunk:
     bounds: np.ndarray
     keep_case: bool = False
 
+    @cached_property
+    def word_bytes(self) -> np.ndarray:
+        """True for each byte that belongs to a word."""
+        return ~_SPACE[self.data]
+
     @cached_property
     def starts(self) -> np.ndarray:
         """Byte positions where words start."""
-        inside = ~_SPACE[self.data]
+        inside = self.word_bytes
         begins = inside.copy()
         begins[1:] &= ~inside[:-1]
         heads = self.bounds[:-1][self.bounds[:-1] < len(self.data)]
@@ -87,6 +92,12 @@ class Chunk:
         """Text i has the words word_bounds[i] to word_bounds[i + 1]."""
         return np.searchsorted(self.starts, self.bounds)
 
+    @cached_property
+    def code_points(self) -> tuple[np.ndarray, np.ndarray]:
+        """All characters end to end as numbers, and each text's bounds in them."""
+        codes = np.frombuffer(self.data.tobytes().decode().encode("utf-32-le"), np.uint32)
+        return codes, np.concatenate([[0], np.cumsum((self.data & 0xC0) != 0x80)])[self.bounds]
+
     def shingles(self, size: int) -> tuple[np.ndarray, np.ndarray]:
         """Hashes of all runs of that many words within a text, and each text's bounds in them.
 
