@@ -25,8 +25,10 @@ NUMBER_ARRAY = r"^ARRAY<(BIGINT|DOUBLE|VOID|DECIMAL\([0-9]+,[0-9]+\))>$"
 _TYPES = {**{n: "string" for n in S.TEXT_ATTRIBUTES}, **{n: "bigint" for n in S.LONG_ATTRIBUTES},
           **{n: "double" for n in S.DOUBLE_ATTRIBUTES}, "features": "array<double>",
           S.LABEL_INDEX: "double", "customer_id": "bigint"}
-KIND_SCHEMA = T.StructType([T.StructField(n, T.VariantType()) for n in KIND_FIELDS]
-                           + [T.StructField(CORRUPT, T.StringType())])
+# The payload as the only element of an array, then its checksum: what follows the payload is read too.
+KIND_SCHEMA = T.StructType([
+    T.StructField("payload", T.ArrayType(T.StructType([T.StructField(n, T.VariantType()) for n in KIND_FIELDS]))),
+    T.StructField("checksum", T.LongType()), T.StructField(CORRUPT, T.StringType())])
 
 
 def payload_text(value: Column) -> Column:
@@ -34,8 +36,14 @@ def payload_text(value: Column) -> Column:
 
 
 def kind_probe(text: Column) -> Column:
-    """Each known field as a Variant, plus the corrupt-record marker."""
-    return F.from_json(text, KIND_SCHEMA, {"columnNameOfCorruptRecord": CORRUPT})
+    """Each known field as a Variant, the checksum and the corrupt-record marker.
+
+    A parser stops at the end of the first object. Wrapped like this, the
+    payload is followed by its checksum, which is only found if nothing else
+    stands between.
+    """
+    wrapped = F.concat(F.lit('{"payload":['), text, F.lit('],"checksum":'), F.xxhash64(text).cast("string"), F.lit("}"))
+    return F.from_json(wrapped, KIND_SCHEMA, {"columnNameOfCorruptRecord": CORRUPT, "allowSingleQuotes": "false"})
 
 
 def _numeric(kind: Column) -> Column:
@@ -46,13 +54,7 @@ def _finite(x: Column) -> Column:
     return x.isNotNull() & ~F.isnan(x) & (F.abs(x) != F.lit(float("inf")))
 
 
-KIND_FIELDS = S.ATTRIBUTES + ["features", S.LABEL_INDEX, "customer_id"]
-# An array whose elements are all numbers (or null), as schema_of_variant names it.
-NUMBER_ARRAY = r"^ARRAY<(BIGINT|DOUBLE|VOID|DECIMAL\([0-9]+,[0-9]+\))>$"
-_TYPES = {**{n: "string" for n in S.TEXT_ATTRIBUTES}, **{n: "bigint" for n in S.LONG_ATTRIBUTES},
-          **{n: "double" for n in S.DOUBLE_ATTRIBUTES}, "features": "array<double>",
-          S.LABEL_INDEX: "double", "customer_id": "bigint"}
-PARTS = ["__text", "__probe", "__kinds", "__object"]
+PARTS = ["__text", "__parsed", "__probe", "__kinds", "__object"]
 
 
 def with_payload_parts(df: DataFrame, value: str = "value") -> DataFrame:
@@ -71,10 +73,12 @@ def with_payload_parts(df: DataFrame, value: str = "value") -> DataFrame:
     parsed twice. Column pruning keeps it, since every outcome reads it.
     """
     staged = df.withColumn("__text", payload_text(F.col(value)))
-    staged = staged.withColumn("__probe", kind_probe(F.col("__text")))
+    staged = staged.withColumn("__parsed", kind_probe(F.col("__text")))
+    staged = staged.withColumn("__probe", F.get(F.col("__parsed.payload"), F.lit(0)))
     kinds = F.struct(*[F.schema_of_variant(F.col("__probe")[n]).alias(n) for n in KIND_FIELDS])
     is_object = (F.col(value).isNotNull() & (F.length(F.col(value)) > 0) & F.is_valid_utf8(F.col("__text"))
-                 & F.col("__probe").isNotNull() & F.col("__probe")[CORRUPT].isNull())
+                 & F.col("__probe").isNotNull() & (F.size("__parsed.payload") == 1)
+                 & (F.col("__parsed.checksum") == F.xxhash64("__text")) & F.col("__parsed")[CORRUPT].isNull())
     barrier = F.spark_partition_id() >= F.lit(0)
     return staged.select("*", kinds.alias("__kinds"),
                          (F.coalesce(is_object, F.lit(False)) & barrier).alias("__object"))
@@ -105,7 +109,8 @@ def decoded_columns() -> list[Column]:
         else:
             v = F.when(_numeric(_kind(name)), _value(name))
         out.append(F.when(ok, v).alias(name))
-    out.append(F.when(ok & _kind("features").rlike(NUMBER_ARRAY), _value("features")).alias("features"))
+    numbers = _kind("features").rlike(NUMBER_ARRAY) & ~F.exists(_value("features"), F.isnull)
+    out.append(F.when(ok & numbers, _value("features")).alias("features"))
     out.append(F.when(ok & _numeric(_kind(S.LABEL_INDEX)), _value(S.LABEL_INDEX)).alias(S.LABEL_INDEX))
     out.append(F.when(ok & (_kind("customer_id") == F.lit("BIGINT")), _value("customer_id")).alias("customer_id"))
     return out

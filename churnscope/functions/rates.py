@@ -18,7 +18,7 @@ def percent(part: Column | str, total: Column | str) -> Column:
     total = _col(total).cast("long")
     numerator = F.lit(20000).cast("long") * part + total
     denominator = F.when(total == 0, F.lit(1).cast("long")).otherwise(F.lit(2).cast("long") * total)
-    hundredths = ((numerator - F.pmod(numerator, denominator)) / denominator).cast("long")
+    hundredths = F.call_function("div", numerator, denominator)
     return F.when(total == 0, F.lit(0.0)).otherwise(hundredths / F.lit(100.0))
 
 

@@ -1,10 +1,9 @@
 """Approximate aggregates with stated error bounds.
 
-Distinct counts use mergeable HyperLogLog sketches (``hll_sketch_agg``), which
-aggregate partially inside each task, so no task sees a whole group. Groups
-whose estimate is small are then counted exactly, which is cheap precisely
-because they are small; this makes small counts exact by construction rather
-than by the sketch's luck. Quantiles use ``percentile_approx``.
+Distinct counts use mergeable theta sketches, which aggregate partially
+inside each task, so no task sees a whole group. A sketch holds its values
+themselves until it is full, so small counts are exact. Quantiles use
+``percentile_approx``.
 """
 
 from __future__ import annotations
@@ -13,9 +12,7 @@ from pyspark.sql import Column, DataFrame, functions as F
 
 from churnscope.functions.rates import percent
 
-HLL_LG_K = 14          # 2^14 buckets: relative standard error about 0.8%
-EXACT_BELOW = 1000     # distinct counts below this are reported exactly
-_EXACT_CHECK = 2 * EXACT_BELOW  # estimates below this are recounted exactly
+SKETCH_LG_K = 14   # exact up to 2^14 distinct values, beyond that a relative standard error of about 0.8%
 
 
 def distinct_count(df: DataFrame, value: str, by: list[str] | None = None,
@@ -24,22 +21,9 @@ def distinct_count(df: DataFrame, value: str, by: list[str] | None = None,
 
     Within 5% relative for large groups; exact for groups below 1,000.
     """
-    by = by or []
+    sketch = F.theta_sketch_estimate(F.theta_sketch_agg(value, SKETCH_LG_K)).cast("double").alias(name)
     rows = df.where(F.col(value).isNotNull())
-    sketch = F.hll_sketch_estimate(F.hll_sketch_agg(value, HLL_LG_K))
-    if not by:
-        estimate = rows.agg(sketch.alias("estimate")).first()["estimate"]
-        if estimate < _EXACT_CHECK:
-            return rows.agg(F.count_distinct(value).cast("double").alias(name))
-        return df.sparkSession.createDataFrame([(float(estimate),)], f"{name} double")
-    est = rows.groupBy(*by).agg(sketch.alias("estimate"))
-    small = est.where(F.col("estimate") < _EXACT_CHECK).select(*by)
-    # The small groups are few rows; adaptive execution broadcasts them.
-    small_rows = rows.join(small, [rows[c].eqNullSafe(small[c]) for c in by], "left_semi")
-    exact = small_rows.groupBy(*by).agg(F.count_distinct(value).alias("exact"))
-    joined = est.join(exact, [est[c].eqNullSafe(exact[c]) for c in by], "left") \
-        .select(*[est[c] for c in by], "estimate", "exact")
-    return joined.select(*by, F.coalesce(F.col("exact"), F.col("estimate")).cast("double").alias(name))
+    return rows.groupBy(*by).agg(sketch) if by else rows.agg(sketch)
 
 
 def quantiles(df: DataFrame, value: Column, qs: list[float], accuracy: int = 10000) -> DataFrame:
@@ -65,16 +49,10 @@ def sampled_rate(df: DataFrame, is_leaver: Column, share: float = 0.01, minimum:
     """Leaving percentage over a uniform random sample of ``share`` of the rows,
     but at least ``minimum`` rows (all rows when fewer exist).
 
-    A large sample is a Bernoulli sample (distributed, no shuffle); when the
-    share falls short of the minimum, exactly ``minimum`` rows are taken by a
-    random-key top-k, which keeps only ``minimum`` rows per task.
+    Every row is drawn by itself, without a shuffle. A tenth more than the
+    minimum is aimed at, so that chance leaves no fewer.
     """
-    total = df.count()
-    if total <= minimum:
-        sample = df
-    elif total * share >= minimum:
-        sample = df.sample(withReplacement=False, fraction=share, seed=seed)
-    else:
-        sample = df.withColumn("__r", F.rand(seed)).orderBy("__r").limit(minimum)
+    fraction = min(1.0, max(share, 1.1 * minimum / max(1, df.count())))
+    sample = df.sample(withReplacement=False, fraction=fraction, seed=seed) if fraction < 1 else df
     agg = sample.agg(F.count(F.lit(1)).alias("sampled_rows"), F.count_if(is_leaver).alias("leavers"))
     return agg.select("sampled_rows", percent("leavers", "sampled_rows").alias("rate"))

@@ -4,6 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
+from churnscope import schema as S
+from churnscope.functions import messages as MF
 from churnscope.operators import approx
 from churnscope.operators import messages as MO
 from churnscope.operators.reports import leave_probability
@@ -56,7 +58,9 @@ def approx_top_message_senders(spark: SparkSession, data_dir: str) -> DataFrame:
     per-customer count with map-side partial sums, so the load-test customer
     is reduced inside each task), which satisfies the stated error bound.
     """
-    valid = MO.valid_decoded(read_topic(spark, data_dir)).where(F.col("customer_id").isNotNull())
+    senders = MF.with_reason_and_fields(read_topic(spark, data_dir), S.MESSAGE_IDENTITY)
+    valid = MO.once_per_identity(senders.where(F.col("reason").isNull() & F.col("customer_id").isNotNull())
+                                 .select(*S.MESSAGE_IDENTITY, "customer_id"))
     counts = valid.groupBy("customer_id").agg(F.count(F.lit(1)).alias("messages"))
     top = counts.orderBy(F.col("messages").desc(), F.col("customer_id").asc()).limit(10)
     return top.select("customer_id", F.col("messages").cast("double"))

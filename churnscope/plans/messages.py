@@ -37,7 +37,7 @@ def quarantine_bad_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     rejected = MO.rejected_messages(read_topic(spark, data_dir), keep_payload=True)
     path = new_folder(spark, "quarantine")
     rejected.write.partitionBy("reason").parquet(path)
-    return spark.read.parquet(path).select("kafka_partition", "kafka_offset", "reason")
+    return spark.read.schema(rejected.schema).parquet(path).select("kafka_partition", "kafka_offset", "reason")
 
 
 def message_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -55,6 +55,8 @@ def work_dir(spark: SparkSession) -> str:
     with _RUN_DIRS_LOCK:
         if app_id not in _RUN_DIRS:
             base = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+            if not base and spark.sparkContext.master.split("[")[0] != "local":
+                raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
             if not base:
                 base = tempfile.mkdtemp(prefix="churnscope-")
                 spark.sparkContext.setCheckpointDir(base)

@@ -75,7 +75,15 @@ class BucketedKeyedTable:
         self.root = root.rstrip("/")
         self.schema = schema
         self.key = key
-        self.buckets = buckets
+        self._wanted_buckets = buckets
+
+    @property
+    def buckets(self) -> int:
+        """The number of buckets the table was started with; keys stay in theirs whatever a later run asks for."""
+        fs, folder = self._fs(f"{self.root}/_buckets")
+        if not fs.exists(folder):
+            return self._wanted_buckets
+        return min(int(s.getPath().getName()) for s in fs.listStatus(folder))
 
     def _fs(self, path: str):
         jvm = self.spark.sparkContext._jvm
@@ -124,6 +132,9 @@ class BucketedKeyedTable:
         from pyspark.sql import functions as F
         if version in self.committed_versions():
             return False
+        fs, started = self._fs(f"{self.root}/_buckets/{self.buckets}")
+        if not fs.exists(started):
+            fs.create(started, True).close()
         # The updates are staged as a written table first: the batch is computed once,
         # and both the bucket list and the merge read the staged copy.
         staged_path = f"{self.root}/_staging/{version}"
@@ -134,7 +145,7 @@ class BucketedKeyedTable:
         if touched:
             base = self._read(self._current_paths(before=version, only=touched))
             merged = combine(base, staged).select(*[f.name for f in self.schema.fields])
-            (merged.withColumn("kt_bucket", self._bucket()).withColumn("kt_version", F.lit(version))
+            (merged.withColumn("kt_bucket", self._bucket()).withColumn("kt_version", F.lit(version)).repartition("kt_bucket")
              .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
              .partitionBy("kt_bucket", "kt_version").parquet(self.root))
         fs, marker = self._fs(f"{self.root}/_commits/{version}")

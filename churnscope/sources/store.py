@@ -26,5 +26,6 @@ def write_batches(df: DataFrame, path: str, batch_column: str = "batch_id") -> N
     Dynamic partition overwrite makes a retried batch replace its earlier copy
     instead of adding duplicates, and leaves every other batch untouched.
     """
-    (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    # Rows of a batch go to as few tasks as their size needs, so a folder holds few files.
+    (df.hint("rebalance", batch_column).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
        .partitionBy(batch_column).parquet(path))

@@ -15,29 +15,19 @@ from churnscope.functions import messages as MF
 from churnscope.operators import messages as MO
 from churnscope.session import new_folder
 from churnscope.sources.keyed_table import KeyedTable
+from churnscope.sources.store import write_batches
 from churnscope.sources.tables import table_path
 from churnscope.sources.topic import read_topic_stream
 from churnscope.streaming.runner import hour_window, run_available, run_complete, run_keyed
 
 TOPIC_TABLE = "usage_messages"
+FILES_PER_DAY = 4
 
 
 def distinct_messages(spark: SparkSession, source: str, max_files_per_trigger: int | None = None,
-                      transport: str = "table", max_redelivery_delay: str | None = None) -> DataFrame:
-    """The topic stream with each message identity once.
-
-    Without ``max_redelivery_delay`` every identity seen stays in the state
-    store, which is exact whatever the delay between a message and its repeat
-    delivery. A deployment that knows a bound (for example "3 days") passes it
-    to de-duplicate within that event-time watermark instead, so state older
-    than the bound is dropped and the store stays bounded. Messages that
-    arrive later than the bound are then dropped too, so use it only where
-    the bound truly holds.
-    """
+                      transport: str = "table") -> DataFrame:
+    """The topic stream with each message identity once, whatever the delay between repeat deliveries."""
     stream = read_topic_stream(spark, source, transport, max_files_per_trigger=max_files_per_trigger)
-    if max_redelivery_delay:
-        return (stream.withWatermark("kafka_timestamp", max_redelivery_delay)
-                .dropDuplicatesWithinWatermark(S.MESSAGE_IDENTITY))
     return stream.dropDuplicates(S.MESSAGE_IDENTITY)
 
 
@@ -51,9 +41,11 @@ def land_messages(spark: SparkSession, source: str, raw: str, checkpoint: str,
     rows = distinct_messages(spark, source, max_files_per_trigger).select(
         "topic", "kafka_partition", "kafka_offset", "kafka_timestamp", "value",
         F.to_date("kafka_timestamp").alias("day"))
+    # A day's messages go to a few tasks, so a batch writes a few files a day rather than one for each task.
+    rows = rows.repartition(F.col("day"), F.pmod("kafka_offset", F.lit(FILES_PER_DAY)))
     run_available(rows.writeStream.format("parquet").outputMode("append").option("path", raw)
                   .partitionBy("day"), checkpoint)
-    return spark.read.parquet(raw).select("topic", "kafka_partition", "kafka_offset", "kafka_timestamp", "value")
+    return spark.read.schema(rows.schema).parquet(raw).select("topic", "kafka_partition", "kafka_offset", "kafka_timestamp", "value")
 
 
 def volume_hourly(spark: SparkSession, source: str, root: str, checkpoint: str,
@@ -96,6 +88,9 @@ CARRY_SCHEMA = T.StructType([T.StructField("topic", T.StringType()),
                              T.StructField("carried_max", T.LongType())])
 
 
+LATE_SCHEMA = "kafka_partition int, kafka_offset long, kafka_timestamp timestamp, lateness_us long"
+
+
 def late_messages_stream(spark: SparkSession, source: str, root: str, checkpoint: str,
                          threshold_us: int = 3_600_000_000, max_files_per_trigger: int | None = None) -> DataFrame:
     """Flag messages lagging the latest earlier offset of their partition by more than the threshold.
@@ -111,21 +106,23 @@ def late_messages_stream(spark: SparkSession, source: str, root: str, checkpoint
     def process(batch: DataFrame, batch_id: int) -> None:
         if batch_id in carry.committed_versions():
             return
-        carried = carry.current(before=batch_id)
-        late = MO.late_messages(batch, threshold_us, carried=carried)
-        (late.withColumn("batch_id", F.lit(batch_id)).write.mode("overwrite")
-         .option("partitionOverwriteMode", "dynamic").partitionBy("batch_id").parquet(flagged_root))
-        maxima = batch.groupBy("topic", "kafka_partition").agg(F.unix_micros(F.max("kafka_timestamp")).alias("carried_max"))
-        carry.merge(maxima, lambda cur, upd: cur.unionByName(upd).groupBy("topic", "kafka_partition")
-                    .agg(F.max("carried_max").alias("carried_max")), batch_id)
+        batch.persist()   # read three times, and computed once
+        try:
+            late = MO.late_messages(batch, threshold_us, carried=carry.current(before=batch_id))
+            write_batches(late.withColumn("batch_id", F.lit(batch_id)), flagged_root)
+            maxima = batch.groupBy("topic", "kafka_partition").agg(F.unix_micros(F.max("kafka_timestamp")).alias("carried_max"))
+            carry.merge(maxima, lambda cur, upd: cur.unionByName(upd).groupBy("topic", "kafka_partition")
+                        .agg(F.max("carried_max").alias("carried_max")), batch_id)
+        finally:
+            batch.unpersist()
 
     stream = distinct_messages(spark, source, max_files_per_trigger).select(
         "topic", "kafka_partition", "kafka_offset", "kafka_timestamp")
     run_available(stream.writeStream.foreachBatch(process), checkpoint)
     committed = carry.committed_versions()
     if not committed:
-        return spark.createDataFrame([], "kafka_partition int, kafka_offset long, kafka_timestamp timestamp, lateness_us long")
-    return (spark.read.parquet(flagged_root).where(F.col("batch_id") <= committed[-1])
+        return spark.createDataFrame([], LATE_SCHEMA)
+    return (spark.read.schema(f"{LATE_SCHEMA}, batch_id long").parquet(flagged_root).where(F.col("batch_id") <= committed[-1])
             .select("kafka_partition", "kafka_offset", "kafka_timestamp", "lateness_us"))
 
 

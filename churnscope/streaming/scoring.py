@@ -28,6 +28,12 @@ from churnscope.streaming.runner import run_available, run_complete
 SCORED_COLUMNS = ["kafka_partition", "kafka_offset", "customer_id"] + S.ATTRIBUTES + [S.LABEL_INDEX]
 
 
+def read_scored(spark: SparkSession, store: str) -> DataFrame:
+    """The rows that a stream stored: those of the prediction store, with the message they came from."""
+    message = T.StructType([T.StructField("kafka_partition", T.IntegerType()), T.StructField("kafka_offset", T.LongType())])
+    return spark.read.schema(T.StructType(message.fields + S.STORE_SCHEMA.fields)).parquet(store)
+
+
 def classified(batch: DataFrame) -> DataFrame:
     """Identity, reason and typed fields of every message in one projection, so the
     payload parses are shared between validation and decoding."""
@@ -35,7 +41,7 @@ def classified(batch: DataFrame) -> DataFrame:
 
 
 def score_batch(model: PipelineModel, batch: DataFrame, batch_id: int, store: str, quarantine: str,
-                model_version: str | None = None) -> None:
+                model_version: str) -> None:
     rows = classified(batch).persist()
     try:
         rejected = rows.where(F.col("reason").isNotNull()).select(
@@ -43,22 +49,28 @@ def score_batch(model: PipelineModel, batch: DataFrame, batch_id: int, store: st
             F.lit(batch_id).alias("batch_id"))
         write_batches(rejected, quarantine)
         valid = rows.where(F.col("reason").isNull())
-        scored = modeling.score(model, valid, SCORED_COLUMNS)
-        if model_version is not None:
-            scored = scored.withColumn("model_version", F.lit(model_version))
-        write_batches(scored.withColumn("batch_id", F.lit(batch_id)), store)
+        # A message has the same doc_id whenever and wherever it is scored.
+        doc_id = F.substring(F.md5(F.concat_ws(":", *S.MESSAGE_IDENTITY)), 1, 24)
+        scored = modeling.score(model, valid, ["topic", *SCORED_COLUMNS]).withColumns({
+            "doc_id": doc_id, "stored_at": F.current_timestamp(), "model_version": F.lit(model_version), "batch_id": F.lit(batch_id).cast("long")})
+        write_batches(scored.drop("topic"), store)
     finally:
         rows.unpersist()
 
 
 def score_stream(spark: SparkSession, source: str, model_path: str, store: str, quarantine: str,
-                 checkpoint: str, max_files_per_trigger: int | None = None, transport: str = "table") -> DataFrame:
-    """Score the topic into the prediction store; returns the store's scored rows."""
+                 checkpoint: str, max_files_per_trigger: int | None = None, transport: str = "table",
+                 model_version: str | None = None) -> DataFrame:
+    """Score the topic into the prediction store; returns the store's scored rows.
+
+    The rows name the model by its version, or else by the last part of its path.
+    """
+    model_version = model_version or model_path.rstrip("/").rpartition("/")[2]
     model = modeling.load_model(model_path)   # loaded once, before the stream starts
     stream = distinct_messages(spark, source, max_files_per_trigger, transport)
     run_available(stream.writeStream.foreachBatch(
-        lambda batch, batch_id: score_batch(model, batch, batch_id, store, quarantine)), checkpoint)
-    return spark.read.parquet(store).select(*SCORED_COLUMNS, "prediction", "probability")
+        lambda batch, batch_id: score_batch(model, batch, batch_id, store, quarantine, model_version)), checkpoint)
+    return read_scored(spark, store).select(*SCORED_COLUMNS, "prediction", "probability")
 
 
 def live_churn_by_state(spark: SparkSession, source: str, model_path: str, root: str, checkpoint: str,
@@ -119,7 +131,7 @@ def score_stream_with_deployment(spark: SparkSession, source: str, deployment: D
 
     stream = distinct_messages(spark, source, max_files_per_trigger)
     run_available(stream.writeStream.foreachBatch(process), checkpoint)
-    return spark.read.parquet(store).select("kafka_partition", "kafka_offset", "customer_id", "model_version",
+    return read_scored(spark, store).select("kafka_partition", "kafka_offset", "customer_id", "model_version",
                                             "prediction", "probability", "batch_id")
 
 

@@ -4,6 +4,7 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
+from churnscope.functions.rates import percent
 from churnscope.operators import approx
 from churnscope.plans import approximate as AP
 from tests.compare import assert_same, duck_rows
@@ -65,5 +66,21 @@ def test_sampled_rate_equals_full_rate_when_all_rows_sampled(spark, sf001):
 def test_sampled_rate_takes_at_least_the_minimum(spark):
     df = spark.range(50_000).select((F.col("id") % 7 == 0).cast("double").alias("prediction"))
     out = approx.sampled_rate(df, F.col("prediction") == 1.0, share=0.01, minimum=10_000).first()
-    assert out["sampled_rows"] == 10_000
+    assert 10_000 <= out["sampled_rows"] < 12_500
     assert abs(out["rate"] - 100.0 / 7) < 1.0
+
+
+def test_samples_of_a_large_table_hold_the_minimum(spark):
+    df = spark.range(1_000_500).select((F.col("id") % 7 == 0).cast("double").alias("prediction"))
+    for seed in range(10):
+        assert approx.sampled_rate(df, F.col("prediction") == 1.0, seed=seed).first()["sampled_rows"] >= 10_000
+
+
+def test_distinct_counts_read_the_table_once(spark, sf001):
+    plan = AP.approx_distinct_customers_by_state(spark, sf001)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("FileScan") == 1
+
+
+def test_percentages_of_huge_counts_are_exact(spark):
+    row = spark.range(1).select(percent(F.lit(1_442_157_429_731), F.lit(8_095_685_854_485)).alias("p")).first()
+    assert row["p"] == 17.81

@@ -6,9 +6,11 @@ import os
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from churnscope import schema as S
 from churnscope.plans import messages as P
+from churnscope.plans.models import trained_churn_model
 
 INT64 = (-(2 ** 63), 2 ** 63 - 1)
 
@@ -138,9 +140,39 @@ def test_handmade_payloads(spark):
         8: json.dumps({**good, "customer_id": None, "label_index": None, "extra": "x" * 50000}),
         9: json.dumps({**good, "customer_id": "7"}),
         10: json.dumps([good]),
+        11: json.dumps(good) + "garbage",
+        12: json.dumps(good) + "}",
+        13: json.dumps(good) + json.dumps(good),
+        14: json.dumps(good) + ", " + json.dumps(good),
+        15: json.dumps(good).replace('"', "'"),
+        16: json.dumps(good) + " \n",
+        17: json.dumps(good) + "]}",
     }
     from churnscope.functions.messages import with_reason
     df = spark.createDataFrame([(k, v.encode()) for k, v in cases.items()], "k int, value binary")
     got = {r["k"]: r["reason"] for r in with_reason(df).collect()}
     assert got == {k: brute_reason(v.encode()) for k, v in cases.items()}
     assert got[0] is None and got[8] is None and got[4] == "unparsable" and got[3] == "invalid"
+    assert {got[k] for k in (10, 11, 12, 13, 14, 15, 17)} == {"unparsable"} and got[16] is None
+
+
+def test_features_with_a_null_are_no_numbers(spark):
+    from churnscope.functions.messages import with_fields
+    rows = [(k, json.dumps({"features": v}).encode()) for k, v in enumerate([[1, None], [1, 2.5], [], None, ["1"]])]
+    got = {r["k"]: r["features"] for r in with_fields(spark.createDataFrame(rows, "k int, value binary"), ["k"]).collect()}
+    assert got == {0: None, 1: [1.0, 2.5], 2: [], 3: None, 4: None}
+
+
+def test_nothing_rejected_late_or_valid_gives_no_rows(spark, sf0001, tmp_path):
+    from churnscope.functions.messages import with_reason
+    from churnscope.streaming import message_streams, scoring
+    topic = spark.read.parquet(f"{sf0001}/usage_messages.parquet")
+    for name, reason in (("clean", "reason IS NULL"), ("bad", "reason IS NOT NULL")):
+        rows = with_reason(topic).where(reason).drop("reason").withColumn("kafka_timestamp", F.lit("2026-03-02 10:00:00").cast("timestamp"))
+        rows.coalesce(1).write.parquet(f"{tmp_path}/{name}/usage_messages.parquet")
+    assert P.quarantine_bad_messages(spark, f"{tmp_path}/clean").count() == 0
+    late = message_streams.stream_late_messages(spark, f"{tmp_path}/clean")
+    assert late.count() == 0 and late.columns == ["kafka_partition", "kafka_offset", "kafka_timestamp", "lateness_us"]
+    model = trained_churn_model(spark, sf0001)
+    scored = scoring.score_stream(spark, f"{tmp_path}/bad/usage_messages.parquet", model.path, *(f"{tmp_path}/{x}" for x in ("store", "quarantine", "checkpoint")))
+    assert scored.count() == 0 and scored.columns[-2:] == ["prediction", "probability"]

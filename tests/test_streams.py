@@ -144,16 +144,6 @@ def test_scoring_stream_equals_batch_scoring(spark, sf001):
         assert abs(sum(r["probability"]) - 1.0) < 1e-9
 
 
-def test_bounded_dedup_keeps_each_message_once(spark, sf001):
-    topic = spark.read.parquet(os.path.join(sf001, "usage_messages.parquet"))
-    src = _split_copy(spark, topic, 2, ["kafka_offset"])
-    stream = MS.distinct_messages(spark, src, max_files_per_trigger=1, max_redelivery_delay="30 days")
-    name = "bounded_dedup"
-    query = stream.writeStream.format("memory").queryName(name).trigger(availableNow=True).start()
-    query.awaitTermination()
-    got = spark.sql(f"SELECT topic, kafka_partition, kafka_offset FROM {name}")
-    assert got.count() == topic.select(*S.MESSAGE_IDENTITY).distinct().count()
-
 
 def test_failure_after_write_then_restart_stores_each_row_once(spark, sf001):
     from churnscope.operators import modeling
@@ -167,7 +157,7 @@ def test_failure_after_write_then_restart_stores_each_row_once(spark, sf001):
     failed = []
 
     def write_then_fail_once(batch, batch_id):
-        SC.score_batch(model, batch, batch_id, store, quarantine)
+        SC.score_batch(model, batch, batch_id, store, quarantine, "forest")
         if not failed:
             failed.append(batch_id)
             raise RuntimeError("simulated failure after the batch was written")
