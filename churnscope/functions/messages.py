@@ -12,6 +12,8 @@ marks payloads that are not one JSON object.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, functions as F, types as T
 
 from churnscope import schema as S
@@ -116,37 +118,49 @@ def decoded_columns() -> list[Column]:
     return out
 
 
-def reason_column() -> Column:
-    """'unparsable', 'invalid', or null for a message that can be scored, from the payload parts.
+def field_checks() -> dict[str, Column]:
+    """For each field with a rule, whether a payload's parts keep it (null counts as no).
 
-    Invalid: an attribute missing or null; a text attribute that is not a JSON
-    string; an integer attribute that is not a JSON integer ("128" and 128.0
-    are not); a minutes, charge or service-calls value that is not a finite
-    JSON number; a label_index other than null, 0 or 1; a customer_id other
-    than null or an integer. Unknown fields and features are ignored.
+    A text attribute must be a JSON string and an integer attribute a JSON
+    integer ("128" and 128.0 are not); minutes, charges and service calls must
+    be finite JSON numbers; label_index may be missing, null, 0 or 1, and
+    customer_id missing, null or an integer.
     """
-    checks = []
+    checks = {}
     for name, _ in S.ATTRIBUTE_TYPES:
         kind = _kind(name)
         if name in S.TEXT_ATTRIBUTES:
-            checks.append((kind == F.lit("STRING")) & _value(name).isNotNull())
+            checks[name] = (kind == F.lit("STRING")) & _value(name).isNotNull()
         elif name in S.LONG_ATTRIBUTES:
-            checks.append((kind == F.lit("BIGINT")) & _value(name).isNotNull())
+            checks[name] = (kind == F.lit("BIGINT")) & _value(name).isNotNull()
         else:
-            checks.append(_numeric(kind) & _finite(_value(name)))
+            checks[name] = _numeric(kind) & _finite(_value(name))
     label_kind = _kind(S.LABEL_INDEX)
-    checks.append(label_kind.isNull() | (label_kind == F.lit("VOID"))
-                  | (_numeric(label_kind) & _value(S.LABEL_INDEX).isin(0.0, 1.0)))
+    checks[S.LABEL_INDEX] = (label_kind.isNull() | (label_kind == F.lit("VOID"))
+                             | (_numeric(label_kind) & _value(S.LABEL_INDEX).isin(0.0, 1.0)))
     id_kind = _kind("customer_id")
-    checks.append(id_kind.isNull() | (id_kind == F.lit("VOID"))
-                  | ((id_kind == F.lit("BIGINT")) & _value("customer_id").isNotNull()))
-    valid = checks[0]
-    for c in checks[1:]:
-        valid = valid & c
+    checks["customer_id"] = (id_kind.isNull() | (id_kind == F.lit("VOID"))
+                             | ((id_kind == F.lit("BIGINT")) & _value("customer_id").isNotNull()))
+    return checks
+
+
+def reason_column() -> Column:
+    """'unparsable', 'invalid', or null for a message that can be scored, from the payload parts.
+
+    Invalid: a field breaks its rule. Unknown fields and features are ignored.
+    """
+    valid = reduce(lambda a, b: a & b, field_checks().values())
     return (F.when(~F.col("__object"), F.lit(UNPARSABLE))
             .when(~F.coalesce(valid, F.lit(False)), F.lit(INVALID)))
 
 
+def with_fields_at_fault(df: DataFrame, keep: list[str], value: str = "value") -> DataFrame:
+    """``keep`` columns and ``field``, a row for each field that makes a message invalid."""
+    faults = F.array(*[F.when(~F.coalesce(check, F.lit(False)), F.lit(name)) for name, check in field_checks().items()])
+    parts = with_payload_parts(df, value).select(*keep, "__object", faults.alias("faults")).where("__object")
+    return parts.select(*keep, F.explode(F.array_compact("faults")).alias("field"))
+
+
 def with_reason(df: DataFrame, value: str = "value") -> DataFrame:
     """Add ``reason`` (null for a message that can be scored)."""
     return with_payload_parts(df, value).withColumn("reason", reason_column()).drop(*PARTS)

@@ -7,7 +7,7 @@ of rows *predicted* to leave, never of true labels.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, functions as F
+from pyspark.sql import Column, DataFrame, Window, functions as F
 
 from churnscope import schema as S
 from churnscope.functions.rates import percent
@@ -123,3 +123,29 @@ def confusion_by_model_version(store: DataFrame) -> DataFrame:
     return (store.where(F.col(S.LABEL_INDEX).isNotNull())
             .groupBy("model_version", S.LABEL_INDEX, "prediction")
             .agg(F.count(F.lit(1)).alias("rows")))
+
+
+def ranking_quality(store: DataFrame, by: str) -> DataFrame:
+    """Leavers, stayers, the area under the ROC curve and the Brier score of each group's rated rows.
+
+    Rows are first counted by probability. Probabilities then fall into slots,
+    so running counts need one window within a slot and one over the slots,
+    and no task orders a whole group.
+    """
+    p, label = leave_probability(), F.col("label_index")
+    rated = F.coalesce(label.isin(0.0, 1.0) & p.isNotNull() & ~F.isnan(p), F.lit(False))
+    error = F.when(rated, (p - label) * (p - label))
+    counts = (store.groupBy(by, F.when(rated, p).alias("p"))
+              .agg(F.count_if(rated & (label == 1.0)).alias("l"), F.count_if(rated & (label == 0.0)).alias("s"), F.sum(error).alias("e"))
+              .withColumn("slot", F.floor(F.col("p") * 1000)))
+    slots = counts.groupBy(by, "slot").agg(F.sum("s").alias("own"))
+    before = Window.partitionBy(by).orderBy("slot").rowsBetween(Window.unboundedPreceding, -1)
+    slots = slots.select(F.col(by).alias("_by"), F.col("slot").alias("_slot"), F.coalesce(F.sum("own").over(before), F.lit(0)).alias("lower_slots"))
+    within = Window.partitionBy(by, "slot").orderBy("p").rowsBetween(Window.unboundedPreceding, -1)
+    ranked = (counts.join(slots, F.col(by).eqNullSafe(F.col("_by")) & F.col("slot").eqNullSafe(F.col("_slot")))
+              .withColumn("lower", F.col("lower_slots") + F.coalesce(F.sum("s").over(within), F.lit(0))))
+    totals = ranked.groupBy(by).agg(F.sum("l").alias("leavers"), F.sum("s").alias("stayers"), F.sum("e").alias("e"),
+                                    F.sum(F.col("l") * (F.col("lower") + F.col("s") / 2)).alias("pairs"))
+    both = (F.col("leavers") > 0) & (F.col("stayers") > 0)
+    return totals.select(by, "leavers", "stayers", F.when(both, F.col("pairs") / (F.col("leavers").cast("double") * F.col("stayers"))).alias("auc"),
+                         F.when(F.col("leavers") + F.col("stayers") > 0, F.col("e") / (F.col("leavers") + F.col("stayers"))).alias("brier_score"))

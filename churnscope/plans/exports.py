@@ -6,7 +6,6 @@ and batch-scoring jobs that start from the raw export files.
 
 from __future__ import annotations
 
-import os
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
@@ -151,7 +150,7 @@ def export_training_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def trained_export_model(spark: SparkSession, data_dir: str) -> M.TrainedModel:
-    key = (spark.sparkContext.applicationId, os.path.abspath(data_dir), "export_forest")
+    key = M._key(spark, data_dir, "export_forest", "account_csv_lines")
     if key not in M._CACHE:
         M._CACHE[key] = M.train_and_evaluate(spark, export_training_rows(spark, data_dir), "random_forest")
     return M._CACHE[key]

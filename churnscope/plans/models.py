@@ -8,7 +8,6 @@ shared run folder and reused by every scoring job of the session.
 
 from __future__ import annotations
 
-import os
 import threading
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
@@ -22,6 +21,7 @@ from churnscope.functions.rates import percent
 from churnscope.plans.accounts import cleaned_accounts, read_accounts
 from churnscope.session import new_folder, work_dir
 from churnscope.sources.store import read_store
+from churnscope.sources.tables import table_path, table_state
 
 
 @dataclass
@@ -43,8 +43,9 @@ def _lock(key: tuple) -> threading.Lock:
         return _LOCKS.setdefault(key, threading.Lock())
 
 
-def _key(spark: SparkSession, data_dir: str, what: str) -> tuple:
-    return (spark.sparkContext.applicationId, os.path.abspath(data_dir), what)
+def _key(spark: SparkSession, data_dir: str, what: str, table: str = "subscriber_accounts") -> tuple:
+    """Changes whenever the table does, so a model never outlives the rows it was trained on."""
+    return (spark.sparkContext.applicationId, data_dir, table_state(spark, table_path(data_dir, table)), what)
 
 
 def labelled_parts(cleaned: DataFrame, part_column) -> DataFrame:
@@ -174,3 +175,14 @@ def rescore_disagreement_by_model_version(spark: SparkSession, data_dir: str) ->
         F.count(F.lit(1)).alias("rows"),
         F.count_if(F.col("old_prediction") != F.col("new_prediction")).alias("changed"))
     return grouped.select("model_version", "rows", "changed", percent("changed", "rows").alias("changed_rate"))
+
+
+def churn_drivers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much each numeric attribute decides in the forest, and its means among leavers and stayers it was trained on."""
+    forest = modeling.load_model(trained_churn_model(spark, data_dir).path).stages[-1]
+    shares = spark.createDataFrame(list(zip(S.FEATURES, forest.featureImportances.toArray().tolist())), "attribute string, importance double")
+    train = labelled_parts(cleaned_accounts(spark, data_dir), customer_part("customer_id")).where(F.col("part") == "train")
+    means = train.agg(*[F.avg(F.when(F.col(S.LABEL_INDEX) == label, F.col(name))).alias(f"{name}_{label:.0f}") for name in S.FEATURES for label in (0.0, 1.0)])
+    rows = F.array(*[F.struct(F.lit(name).alias("attribute"), F.col(f"{name}_1").cast("double").alias("leaver_mean"),
+                              F.col(f"{name}_0").cast("double").alias("stayer_mean")) for name in S.FEATURES])
+    return shares.join(means.select(F.inline(rows)), "attribute")

@@ -224,6 +224,27 @@ FROM scored_history GROUP BY voice_mail_plan
 """
 
 
+def ranking_quality_by_model_version(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How well each model version ranks leavers above stayers, which accuracy hides when few leave."""
+    return reports.ranking_quality(read_store(spark, data_dir), "model_version")
+
+
+RANKING_QUALITY_BY_MODEL_VERSION_SQL = """
+WITH rated AS (
+  SELECT model_version, label_index, probability[2] AS p FROM scored_history
+  WHERE label_index IN (0.0, 1.0) AND NOT isnan(coalesce(probability[2], 'nan'::DOUBLE))),
+ranked AS (
+  SELECT *, rank() OVER (PARTITION BY model_version ORDER BY p) + (count(*) OVER (PARTITION BY model_version, p) - 1) / 2.0 AS place FROM rated),
+scores AS (
+  SELECT model_version, count(*) FILTER (label_index = 1) AS leavers, count(*) FILTER (label_index = 0) AS stayers,
+         sum(place) FILTER (label_index = 1) AS places, avg((p - label_index) * (p - label_index)) AS brier_score
+  FROM ranked GROUP BY model_version)
+SELECT v.model_version, coalesce(leavers, 0) AS leavers, coalesce(stayers, 0) AS stayers,
+       CASE WHEN leavers > 0 AND stayers > 0 THEN (places - leavers * (leavers + 1) / 2.0) / (leavers * stayers) END AS auc, brier_score
+FROM (SELECT DISTINCT model_version FROM scored_history) v LEFT JOIN scores s ON v.model_version IS NOT DISTINCT FROM s.model_version
+"""
+
+
 def state_overview(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per state: leaving and staying predictions and the leaving rate, in one pass."""
     return reports.state_overview(read_store(spark, data_dir))

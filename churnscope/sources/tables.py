@@ -14,6 +14,14 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(data_dir, name))
 
 
+def table_state(spark: SparkSession, path: str) -> tuple[int, int]:
+    """Size and time of the last change of a table, from the cluster's file system."""
+    jvm = spark.sparkContext._jvm
+    folder = jvm.org.apache.hadoop.fs.Path(path)
+    fs = folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return fs.getContentSummary(folder).getLength(), fs.getFileStatus(folder).getModificationTime()
+
+
 def stream_source_path(spark: SparkSession, path: str) -> str:
     """Path that a file stream can watch.
 

@@ -66,6 +66,12 @@ def quarantine_counts_hourly(spark: SparkSession, source: str, root: str, checkp
     return run_complete(spark, agg, root, checkpoint)
 
 
+def quarantine_reasons_detail(spark: SparkSession, source: str, root: str, checkpoint: str,
+                              max_files_per_trigger: int | None = None) -> DataFrame:
+    faults = MF.with_fields_at_fault(distinct_messages(spark, source, max_files_per_trigger), [])
+    return run_complete(spark, faults.groupBy("field").agg(F.count(F.lit(1)).alias("rejected")), root, checkpoint)
+
+
 def messages_per_customer(spark: SparkSession, source: str, root: str, checkpoint: str,
                           max_files_per_trigger: int | None = None) -> DataFrame:
     """Valid messages, first and last producer time per customer.
@@ -146,6 +152,11 @@ def stream_quarantine_counts_hourly(spark: SparkSession, data_dir: str) -> DataF
     return _run(spark, data_dir, quarantine_counts_hourly, "quarantine-hourly")
 
 
+def stream_quarantine_reasons_detail(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Invalid messages per field that made them so, to fix their producers."""
+    return _run(spark, data_dir, quarantine_reasons_detail, "quarantine-fields")
+
+
 def stream_messages_per_customer(spark: SparkSession, data_dir: str) -> DataFrame:
     """Valid messages and first/last producer time per customer over the whole stream."""
     return _run(spark, data_dir, messages_per_customer, "per-customer")

@@ -176,3 +176,18 @@ def test_nothing_rejected_late_or_valid_gives_no_rows(spark, sf0001, tmp_path):
     model = trained_churn_model(spark, sf0001)
     scored = scoring.score_stream(spark, f"{tmp_path}/bad/usage_messages.parquet", model.path, *(f"{tmp_path}/{x}" for x in ("store", "quarantine", "checkpoint")))
     assert scored.count() == 0 and scored.columns[-2:] == ["prediction", "probability"]
+
+
+def test_fields_at_fault_match_plain_python(spark, sf001):
+    from churnscope.streaming.message_streams import stream_quarantine_reasons_detail
+    expected = {}
+    good = {n: ("NY" if n in S.TEXT_ATTRIBUTES else 1 if n in S.LONG_ATTRIBUTES else 1.5) for n in S.ATTRIBUTES}
+    messages = {(r["topic"], r["kafka_partition"], r["kafka_offset"]): r["value"] for r in _topic(sf001)}
+    for value in messages.values():
+        if brute_reason(value) == "invalid":
+            payload = _load(value)
+            for name in [*S.ATTRIBUTES, "label_index", "customer_id"]:
+                # Alone in an otherwise good message, the field decides whether it is valid.
+                if brute_reason(json.dumps({**good, name: payload.get(name)}).encode()):
+                    expected[name] = expected.get(name, 0) + 1
+    assert expected and {r["field"]: r["rejected"] for r in stream_quarantine_reasons_detail(spark, sf001).collect()} == expected

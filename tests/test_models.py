@@ -154,3 +154,12 @@ def test_publish_then_stream_back_gives_same_messages(spark, sf0001):
     back = spark.sql("SELECT value FROM published_back")
     assert back.exceptAll(sent.select("value")).count() == 0
     assert sent.select("value").exceptAll(back).count() == 0
+
+
+def test_churn_drivers(spark, sf001):
+    from churnscope.plans.models import churn_drivers
+    rows = churn_drivers(spark, sf001).collect()
+    assert sorted(r["attribute"] for r in rows) == sorted(S.FEATURES)
+    assert abs(sum(r["importance"] for r in rows) - 1) < 1e-9 and all(r["importance"] >= 0 for r in rows)
+    calls = next(r for r in rows if r["attribute"] == "customer_service_calls")
+    assert calls["leaver_mean"] > calls["stayer_mean"]

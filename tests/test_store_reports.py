@@ -87,3 +87,9 @@ def test_document_store_buckets_small_case(spark):
     got = [(r["bucket_min"], r["bucket_max"], r["range"], r["rows"])
            for r in document_store_buckets(df, F.col("account_length"), F.col("prediction") == 1.0, 3).collect()]
     assert sorted(got, key=str) == sorted([(None, 9, "1-2", 5), (9, 100, "9-11", 3), (100, 101, "100-101", 2)], key=str)
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_ranking_quality_matches_sql(spark, folder):
+    data_dir = os.path.join(os.environ["TEST_DATA_DIR"], folder)
+    assert_same(R.ranking_quality_by_model_version(spark, data_dir), data_dir, R.RANKING_QUALITY_BY_MODEL_VERSION_SQL)
