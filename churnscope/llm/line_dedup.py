@@ -143,6 +143,20 @@ def _line_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 ["id", "line"])
 
 
+def _count_letters(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """id and sketch: how often characters of each of 64 kinds occur; an edit changes two counts by one at most."""
+    for batch in batches:
+        sketches = [np.minimum(np.bincount(np.frombuffer(line.encode("utf-32-le"), np.uint32) % 64, minlength=64), 255).astype(np.uint8).tobytes()
+                    for line in batch.column(1).to_pylist()]
+        yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(sketches, pa.binary())], ["id", "sketch"])
+
+
+def _close(left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """Which sketches of one table are near enough to which of the other for their lines to be within EDITS."""
+    right = right.astype(np.int16)
+    return np.stack([np.abs(right - sketch).sum(axis=1) <= 2 * EDITS for sketch in left])
+
+
 def _near(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         near = within_edits(batch.column(2).to_pylist(), batch.column(3).to_pylist(), EDITS)
@@ -163,7 +177,8 @@ def line_classes(documents: DataFrame) -> DataFrame:
                 .join(contents.select(F.col("id").alias("b"), F.col("line").alias("right")), "b")
                 .select("a", "b", "left", "right").mapInArrow(_near, "a long, b long"))
 
-    groups = link(buckets, check, lambda a, b: F.abs(a - b) <= EDITS)
+    sketches = saved(contents.mapInArrow(_count_letters, "id long, sketch binary"), "sketches")
+    groups = link(buckets, sketches, _close, check, lambda a, b: F.abs(a - b) <= EDITS)
     place = F.struct("doc_id", "text_key", "line")
     long_lines = (lines.drop("keys").join(sized(groups), "id", "left")
                   .withColumn("class_id", F.when(F.col("size") >= MIN_CHARS, F.coalesce("root", "id"))))

@@ -5,7 +5,8 @@ of a bucket would grow with the square of its size, so every round compares a
 bucket's items only with one of them, its centre, and merges what is linked.
 Items already in the same group need no comparison. Once few pairs between
 different groups are left, or a round merges little, all of those are
-checked. So no link between two groups that share a bucket is lost, and
+compared by short sketches, a block of items with another block at a time, and
+checked if the sketches are alike. So no link between two groups that share a bucket is lost, and
 a bucket of thousands of near copies costs thousands of comparisons.
 
 Tables between rounds are written to the shared run folder, so lost executors
@@ -14,8 +15,11 @@ cost a re-run of one round at most.
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -24,6 +28,7 @@ from churnscope.session import new_folder
 BROADCAST_BYTES = 16 << 20
 PAIRS_PER_ITEM = 4         # once the open pairs are that few, they are all checked
 MOST_ROUNDS = 8
+BLOCK_ITEMS = 200
 LEAST_MERGED = 50           # a round that links fewer than one in so many rows is followed by the last one
 
 
@@ -69,11 +74,36 @@ def components(links: DataFrame) -> DataFrame:
         before = now
 
 
-def link(buckets: DataFrame, check: Callable[[DataFrame], DataFrame],
-         may_link: Callable[[Column, Column], Column]) -> DataFrame:
+def _compare_blocks(alike: Callable[[np.ndarray, np.ndarray], np.ndarray]):
+    """Pairs (a, b) of different roots with alike sketches, from rows of two blocks of the same bucket."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            sides = []
+            for column in (0, 1):
+                items = batch.column(column)
+                values = items.flatten()
+                sketches = np.frombuffer(b"".join(values.field("sketch").to_pylist()), np.uint8).reshape(max(len(values), 1), -1) if len(values) else None
+                sides.append((np.concatenate([[0], np.cumsum(pc.list_value_length(items).to_numpy())]), values.field("id").to_numpy(), values.field("root").to_numpy(), sketches))
+            found = [np.zeros((2, 0), np.int64)]
+            (bounds, ids, roots, sketches), (other_bounds, other_ids, other_roots, other_sketches) = sides
+            for row in range(batch.num_rows):
+                one, two = slice(bounds[row], bounds[row + 1]), slice(other_bounds[row], other_bounds[row + 1])
+                open_pairs = roots[one][:, None] != other_roots[two]
+                left, right = np.nonzero(open_pairs & alike(sketches[one], other_sketches[two]))
+                pair = np.stack([ids[one][left], other_ids[two][right]])
+                found.append(np.stack([pair.min(axis=0), pair.max(axis=0)]))
+            pairs = np.unique(np.concatenate(found, axis=1), axis=1)
+            yield pa.RecordBatch.from_arrays([pa.array(pairs[0]), pa.array(pairs[1])], ["a", "b"])
+    return run
+
+
+def link(buckets: DataFrame, sketches: DataFrame, alike: Callable[[np.ndarray, np.ndarray], np.ndarray],
+         check: Callable[[DataFrame], DataFrame], may_link: Callable[[Column, Column], Column]) -> DataFrame:
     """(id, root) for every item that is linked with another one; root is the smallest id of its group.
 
     buckets: bucket, id, size; only buckets with several ids matter.
+    sketches: id and sketch, a few bytes of equal length for all items.
+    alike: says by two tables of sketches, one in each row, which pairs may be linked.
     check: gets a table of pairs (a, b) and returns those that are linked.
     may_link: says by two items' sizes whether a link is possible at all.
     """
@@ -92,13 +122,16 @@ def link(buckets: DataFrame, check: Callable[[DataFrame], DataFrame],
             break
         last = turn == MOST_ROUNDS or left <= PAIRS_PER_ITEM * rows or (turn > 0 and merged * LEAST_MERGED < rows)
         if last:
-            members = saved(members.join(open_buckets.select("bucket"), "bucket"), "members")
-            other = members.select("bucket", *(F.col(c).alias(f"other_{c}") for c in ("id", "root", "size")))
-            pairs = members.join(other, "bucket").where("root < other_root")
+            # Pairs are compared inside the tasks, block by block; only those that are alike become rows.
+            block = F.pmod(F.xxhash64("id"), F.ceil(F.col("n") / BLOCK_ITEMS)).alias("block")
+            blocks = saved(members.join(open_buckets.select("bucket", "n"), "bucket").join(sized(sketches, 200), "id")
+                           .groupBy("bucket", block).agg(F.collect_list(F.struct("id", "root", "sketch")).alias("items")), "blocks")
+            other = blocks.select("bucket", F.col("block").alias("other_block"), F.col("items").alias("other_items"))
+            pairs = (blocks.join(other, "bucket").where("block <= other_block").select("items", "other_items")
+                     .mapInArrow(_compare_blocks(alike), "a long, b long").distinct())
         else:
-            pairs = members.join(open_buckets, "bucket").where("root <> other_root")
-        pairs = (pairs.where(may_link(F.col("size"), F.col("other_size")))
-                 .select(F.least("id", "other_id").alias("a"), F.greatest("id", "other_id").alias("b")).distinct())
+            pairs = (members.join(open_buckets, "bucket").where("root <> other_root").where(may_link(F.col("size"), F.col("other_size")))
+                     .select(F.least("id", "other_id").alias("a"), F.greatest("id", "other_id").alias("b")).distinct())
         found = saved(check(pairs), "links")
         merged = found.count()
         if merged:

@@ -104,6 +104,11 @@ def _list_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             [pa.array(_item(distinct)), pa.ListArray.from_arrays(pa.array(offsets), pa.array(signed(values)))], ["id", "shingles"])
 
 
+def _agree(left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """Which sketches of one table agree with which of the other in enough places for a link."""
+    return np.stack([(sketch == right).sum(axis=1) >= LEAST_AGREEMENT for sketch in left])
+
+
 def _alike(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Pairs a, b whose sketches agree in enough places for a link."""
     for batch in batches:
@@ -133,7 +138,7 @@ def near_duplicates(documents: DataFrame) -> DataFrame:
                 .join(sets.select(F.col("id").alias("b"), F.col("shingles").alias("right")), "b")
                 .where(100 * common >= PERCENT * (F.size("left") + F.size("right") - common)).select("a", "b"))
 
-    groups = link(buckets, check,
+    groups = link(buckets, crowded.select("id", "sketch"), _agree, check,
                   lambda a, b: 100 * F.least(a, b) >= PERCENT * F.greatest(a, b))
     rooted = (items.select("item", "first_id").join(groups, F.col("item") == F.col("id"), "left")
               .withColumn("root", F.coalesce("root", "item")))
