@@ -6,12 +6,12 @@ some of the count from pairs seen up to five times, and a pair that the model
 doesn't hold backs off to the single word, weighted so that the chances of all
 words after each word sum to exactly one.
 
-Words and pairs are part of the model if they make up at least ``LEAST_SHARE``
-of all training tokens, so whatever the corpus, it never has more than
-1 / LEAST_SHARE of either and can be sent to every task. All other words form
-one class for the pairs; within it, a word's own count decides. These counts cover
-every word of every training text. They stay in a table, spread by word, that
-the texts' rarer words are joined with.
+Every word and every pair of the training texts is part of the model. Those that
+make up at least ``LEAST_SHARE`` of all training tokens form its core: whatever
+the corpus, there are never more than 1 / LEAST_SHARE of either, so the core can
+be sent to every task. All others stay in tables, spread by word and pair, that
+the texts' rarer words and pairs are joined with. What the core holds changes
+where a number is looked up, never the result.
 
 Defined results: a null or empty text is one end token. Repeated rows count
 and are scored each; further columns are ignored. Without training texts,
@@ -29,83 +29,88 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from churnscope.llm.linking import saved
-from churnscope.llm.words import Chunk, chunks, signed
+from churnscope.llm.words import Chunk, chunks, mix, signed
 from churnscope.sources.tables import read_table
 
 LEAST_SHARE = 2e-7
 DISCOUNTED_UP_TO = 5
 COUNTED_BYTES = 8 << 20   # more text at once gives fewer rows with the same word
-END, RARE, FIRST = 0, 1, 2   # classes: the end token, all rarer words, and then a class for each word of the model
+END = 0   # the end token's number; the core's words follow, and any other word's number is its hash, below 0
+_TOP = np.uint64(1 << 63)
 
 
 @dataclass
 class Vocabulary:
-    """The words of the model in the order of their hashes, and the counts of all classes."""
+    """The core's words in order, the counts of the end token and of these words, and totals over all words."""
 
     words: np.ndarray
     counts: np.ndarray
     tokens: int     # all training tokens
     types: int      # all distinct training tokens
 
-    def classes(self, words: np.ndarray) -> np.ndarray:
+    def numbers(self, words: np.ndarray) -> np.ndarray:
         if not len(self.words):
-            return np.full(len(words), RARE)
+            return words
         at = np.minimum(np.searchsorted(self.words, words), len(self.words) - 1)
-        return np.where(self.words[at] == words, at + FIRST, RARE)
+        return np.where(self.words[at] == words, at + END + 1, words)
+
+    @property
+    def total(self) -> int:
+        """What add-one chances are fractions of; one is for all words that no training text has."""
+        return self.tokens + self.types + 1
 
 
 @dataclass
 class PairModel:
-    """Logarithms: of each held pair's chance, of each class's own chance and of its weight for backing off."""
+    """Logarithms for the core: each word's weight for backing off, and what a seen pair gains over backing off."""
 
-    pairs: np.ndarray
-    chances: np.ndarray
-    alone: np.ndarray
     weights: np.ndarray
+    pairs: np.ndarray
+    gains: np.ndarray
 
-    def score(self, before: np.ndarray, after: np.ndarray) -> np.ndarray:
-        backed_off = self.weights[before] + self.alone[after]
+    def look_up(self, before: np.ndarray, after: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """What the core adds to each token's single-word score, and whether it holds the pair."""
+        weights = np.where(before >= 0, self.weights[np.maximum(before, 0)], 0)
         if not len(self.pairs):
-            return backed_off
-        pairs = before << 32 | after
+            return weights, np.zeros(len(before), bool)
+        pairs = np.where((before >= 0) & (after >= 0), before << 32 | after, -1)
         at = np.minimum(np.searchsorted(self.pairs, pairs), len(self.pairs) - 1)
-        return np.where(self.pairs[at] == pairs, self.chances[at], backed_off)
+        held = self.pairs[at] == pairs
+        return weights + np.where(held, self.gains[at], 0), held
+
+
+def _hashes(chunk: Chunk) -> np.ndarray:
+    return signed(chunk.words | _TOP)
 
 
 def _neighbours(chunk: Chunk, vocabulary: Vocabulary) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Classes of every token and of the one before it, and where each text starts; texts follow an end token."""
+    """Numbers of every token and of the one before it, and where each text starts; texts follow an end token."""
     sizes = np.diff(chunk.word_bounds) + 1
     starts = np.cumsum(sizes) - sizes
     after = np.full(sizes.sum(), END)
     inside = np.ones(len(after), bool)
     inside[starts + sizes - 1] = False
-    after[inside] = vocabulary.classes(chunk.words)
+    after[inside] = vocabulary.numbers(_hashes(chunk))
     return np.concatenate([[END], after[:-1]]), after, starts
 
 
-def _totals(column: str):
-    """Distinct numbers that a function finds in each chunk of a text column, with how often it does."""
-    def of(find):
-        def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in batches:
-                for chunk in chunks(batch.column(0), size=COUNTED_BYTES):
-                    found, counts = np.unique(find(chunk), return_counts=True)
-                    yield pa.RecordBatch.from_arrays([pa.array(found), pa.array(counts)], [column, "n"])
-        return run
-    return of
+def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for chunk in chunks(batch.column(0), size=COUNTED_BYTES):
+            found, counts = np.unique(_hashes(chunk), return_counts=True)
+            yield pa.RecordBatch.from_arrays([pa.array(found), pa.array(counts)], ["word", "n"])
 
 
 def count_words(texts: DataFrame) -> tuple[DataFrame, Vocabulary]:
     """The table of all words (word, n), and the vocabulary of the model."""
-    counts = saved(texts.select("text").mapInArrow(_totals("word")(lambda chunk: signed(chunk.words)), "word long, n long")
-                   .groupBy("word").agg(F.sum("n").alias("n")), "words")
+    counts = saved(texts.select("text").mapInArrow(_count_words, "word long, n long").groupBy("word").agg(F.sum("n").alias("n")), "words")
     types, words = counts.agg(F.count("*"), F.coalesce(F.sum("n"), F.lit(0))).first()
     ends = texts.count()
     tokens = words + ends
     held = counts.where(F.col("n") >= LEAST_SHARE * tokens).toArrow()   # at most 1 / LEAST_SHARE rows
-    hashes, own = held["word"].to_numpy().view(np.uint64), held["n"].to_numpy()
+    hashes, own = held["word"].to_numpy(), held["n"].to_numpy()
     order = np.argsort(hashes)
-    return counts, Vocabulary(hashes[order], np.concatenate([[ends, words - own.sum()], own[order]]), tokens, types + (ends > 0))
+    return counts, Vocabulary(hashes[order], np.concatenate([[ends], own[order]]), tokens, types + (ends > 0))
 
 
 def discounts(counts_of_counts: dict[int, int]) -> np.ndarray:
@@ -120,82 +125,112 @@ def discounts(counts_of_counts: dict[int, int]) -> np.ndarray:
     return out
 
 
-def fit_pairs(texts: DataFrame, vocabulary: Vocabulary) -> PairModel:
-    """Count all neighbours in texts (text) and normalise the chances after each class."""
-    sent = texts.sparkSession.sparkContext.broadcast(vocabulary)
-
-    def pairs(chunk: Chunk) -> np.ndarray:
-        before, after, _ = _neighbours(chunk, sent.value)
-        return before << 32 | after
-
-    counts = saved(texts.select("text").mapInArrow(_totals("pair")(pairs), "pair long, n long").groupBy("pair").agg(F.sum("n").alias("n")), "pairs")
-    rare = counts.where(F.col("n") <= DISCOUNTED_UP_TO + 1).groupBy("n").count().collect()
-    held = counts.where(F.col("n") >= LEAST_SHARE * vocabulary.tokens).toArrow()   # at most 1 / LEAST_SHARE rows
-    return katz(held["pair"].to_numpy(), held["n"].to_numpy(), vocabulary, discounts({row["n"]: row["count"] for row in rare}))
-
-
-def katz(pairs: np.ndarray, n: np.ndarray, vocabulary: Vocabulary, discount: np.ndarray) -> PairModel:
-    """The model of the held pairs and their counts."""
-    order = np.argsort(pairs)
-    pairs, n = pairs[order], n[order]
-    before, after, classes = pairs >> 32, pairs & 0xFFFFFFFF, len(vocabulary.counts)
-    single = vocabulary.counts.astype(float)
-    single[RARE] += 1   # a word that no training text has
-    single[END] += vocabulary.counts[END] == 0
-    single /= single.sum()
-    chance = n * discount[np.minimum(n, DISCOUNTED_UP_TO)] ** (n <= DISCOUNTED_UP_TO) / np.maximum(vocabulary.counts[before], 1)
-    left = 1 - np.bincount(before, chance, classes)
-    apart = 1 - np.bincount(before, single[after], classes)
-    # Where every pair is held without a discount, one more sighting of something else is assumed.
-    full = (left < 1e-9) & (apart > 1e-9)
-    shrunk = 1 - full / (vocabulary.counts + 1.0)
-    chance, left = chance * shrunk[before], np.where(full, 1 - shrunk, left)
-    never = apart <= 1e-9   # all classes follow this one; what is left goes to them in proportion
-    chance /= np.where(never, 1 - left, 1)[before]
-    weights = np.where(never, 1e-300, left / np.where(never, 1, apart))
-    return PairModel(pairs, np.log10(chance), np.log10(single), np.log10(weights))
-
-
-def score_texts(documents: DataFrame, words: DataFrame, vocabulary: Vocabulary, model: PairModel) -> DataFrame:
+def fit_pairs(texts: DataFrame, words: DataFrame, vocabulary: Vocabulary) -> tuple[DataFrame, PairModel]:
+    """Count all neighbours in texts (text) and normalise the chances after each word.
+
+    Returns the table of everything outside the core (term, gain, n) and the core.
+    A term is a pair, or a word with its weight for backing off and its count n.
+    """
+    context = texts.sparkSession.sparkContext
+    sent = context.broadcast(vocabulary)
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for chunk in chunks(batch.column(0), size=COUNTED_BYTES):
+                before, after, _ = _neighbours(chunk, sent.value)
+                _, first, counts = np.unique(mix(mix(before.view(np.uint64)) + after.view(np.uint64)), return_index=True, return_counts=True)
+                before, after = before[first], after[first]
+                after_n = np.where(after >= 0, sent.value.counts[np.maximum(after, 0)], 0)
+                yield pa.RecordBatch.from_arrays([pa.array(before), pa.array(after), pa.array(counts), pa.array(after_n)], ["before", "after", "n", "after_n"])
+
+    pairs = saved(texts.select("text").mapInArrow(count, "before long, after long, n long, after_n long")
+                  .groupBy("before", "after").agg(F.sum("n").alias("n"), F.max("after_n").alias("after_n")), "pairs")
+    few = pairs.where(F.col("n") <= DISCOUNTED_UP_TO + 1).groupBy("n").count().collect()
+    factors = F.lit(discounts({row["n"]: row["count"] for row in few}).tolist())
+    discounted = F.col("n") * F.when(F.col("n") <= DISCOUNTED_UP_TO, F.get(factors, F.col("n").cast("int"))).otherwise(1.0)
+    rare = pairs.where("after < 0").drop("after_n").join(words.select(F.col("word").alias("after"), F.col("n").alias("after_n")), "after")
+    pairs = pairs.where("after >= 0").unionByName(rare)
+
+    # Where no pair is discounted, one more sighting of something else is assumed.
+    left = 1 - F.col("used") / F.col("seen")
+    full = left < 1e-9
+    weight = F.log10(F.when(full, 1 / (F.col("seen") + 1)).otherwise(left) * vocabulary.total / (vocabulary.total - F.col("taken")))
+    contexts = saved(pairs.groupBy("before").agg(F.sum("n").alias("seen"), F.sum(discounted).alias("used"), F.sum(F.col("after_n") + 1).alias("taken"))
+                     .select("before", "seen", weight.alias("weight"), (-F.log10(F.col("seen") + full.cast("int")) - weight).alias("lift")), "contexts")
+    core = contexts.where("before >= 0").toArrow()   # at most 1 / LEAST_SHARE rows and the end token
+    weights, lifts = np.zeros((2, len(vocabulary.counts)))
+    weights[core["before"].to_numpy()], lifts[core["before"].to_numpy()] = core["weight"].to_numpy(), core["lift"].to_numpy()
+    known_lifts = context.broadcast(lifts)
+
+    def lift(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            own = known_lifts.value[batch.column(0).to_numpy()]
+            yield pa.RecordBatch.from_arrays([*batch.columns[:2], pa.array(batch.column(2).to_numpy() + own)], ["before", "after", "gain"])
+
+    def gains(some: DataFrame) -> DataFrame:
+        alone = some.select("before", "after", (F.log10(discounted) - F.log10((F.col("after_n") + 1) / vocabulary.total)).alias("gain"))
+        return (alone.where("before >= 0").mapInArrow(lift, "before long, after long, gain double")
+                .unionByName(alone.where("before < 0").join(contexts, "before").select("before", "after", (F.col("gain") + F.col("lift")).alias("gain"))))
+
+    in_core = (F.col("n") >= LEAST_SHARE * vocabulary.tokens) & (F.col("before") >= 0) & (F.col("after") >= 0)
+    held = gains(pairs.where(in_core)).toArrow()   # at most 1 / LEAST_SHARE rows
+    codes = held["before"].to_numpy() << 32 | held["after"].to_numpy()
+    order = np.argsort(codes)
+    terms = gains(pairs.where(~in_core)).select(_term("before", "after"), "gain", F.lit(None).cast("long").alias("n")).unionByName(
+        contexts.where("before < 0").select(_term("before", F.lit(None).cast("long")), F.col("weight").alias("gain"), F.col("seen").alias("n")))
+    return terms, PairModel(weights, codes[order], held["gain"].to_numpy()[order])
+
+
+def _term(before: Column | str, after: Column | str) -> Column:
+    """One number for a pair, or for a single word if after is null."""
+    return F.xxhash64(before, after).alias("term")
+
+
+def score_texts(documents: DataFrame, terms: DataFrame, vocabulary: Vocabulary, model: PairModel) -> DataFrame:
     """documents (doc_id, text) with n_tokens, n_known, base_score (single words, add-one) and score."""
     context = documents.sparkSession.sparkContext
     known, fitted = context.broadcast(vocabulary), context.broadcast(model)
 
     def whole(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         logs = np.log10(known.value.counts + 1.0)
-        logs[RARE] = 0
         for batch in batches:
             for chunk in chunks(batch.column(2)):
                 before, after, starts = _neighbours(chunk, known.value)
-                rare = np.add.reduceat(after == RARE, starts, dtype=np.int64)
+                gains, held = fitted.value.look_up(before, after)
+                total = lambda values: pa.array(np.add.reduceat(values, starts))
+                rare = np.add.reduceat(after < 0, starts, dtype=np.int64)
                 sizes = np.diff(chunk.word_bounds) + 1
                 own = slice(chunk.first, chunk.last)
                 ends_known = int(known.value.counts[END] > 0)
                 yield pa.RecordBatch.from_arrays(
-                    [batch.column(0)[own], batch.column(1)[own], pa.array(sizes), pa.array(sizes - rare - 1 + ends_known), pa.array(rare),
-                     pa.array(np.add.reduceat(logs[after], starts)), pa.array(np.add.reduceat(fitted.value.score(before, after), starts))],
-                    ["doc_id", "key", "n_tokens", "n_common", "n_rare", "common", "classes"])
+                    [batch.column(0)[own], batch.column(1)[own], pa.array(sizes), pa.array(sizes - rare - 1 + ends_known),
+                     total((after < 0) + (~held).astype(np.int64)), total(np.where(after >= 0, logs[np.maximum(after, 0)], 0)), total(gains)],
+                    ["doc_id", "key", "n_tokens", "n_common", "n_asked", "common", "core"])
 
-    def rare_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def outside(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """The pairs and, without a second word, the words that the core doesn't hold."""
         for batch in batches:
             for chunk in chunks(batch.column(1)):
-                place = np.flatnonzero(known.value.classes(chunk.words) == RARE)
-                text = np.searchsorted(chunk.word_bounds, place, side="right") - 1 + chunk.first
-                yield pa.RecordBatch.from_arrays([batch.column(0).take(pa.array(text)), pa.array(signed(chunk.words[place]))], ["key", "word"])
+                before, after, starts = _neighbours(chunk, known.value)
+                pairs, words = np.flatnonzero(~fitted.value.look_up(before, after)[1]), np.flatnonzero(after < 0)
+                text = np.searchsorted(starts, np.concatenate([pairs, words]), side="right") - 1 + chunk.first
+                second = pa.array(np.concatenate([after[pairs], after[words]]), mask=np.arange(len(text)) >= len(pairs))
+                yield pa.RecordBatch.from_arrays(
+                    [batch.column(0).take(pa.array(text)), pa.array(np.concatenate([before[pairs], after[words]])), second], ["key", "before", "after"])
 
     key = F.xxhash64("doc_id", "text").alias("key")
     texts = documents.select(F.col("doc_id").cast("long"), key, "text").mapInArrow(
-        whole, "doc_id long, key long, n_tokens long, n_common long, n_rare long, common double, classes double")
-    rare = (documents.select(key, "text").mapInArrow(rare_words, "key long, word long").join(words, "word", "left")
-            .groupBy("key").agg(F.count("*").alias("found"), F.count("n").alias("seen"), F.sum(F.log10(F.coalesce("n", F.lit(0)) + 1)).alias("logs")))
-    # Rows with equal id and text share a key, so their words were found once for each of them.
-    copies = F.col("found") / F.col("n_rare")
-    logs = F.coalesce(F.col("logs") / copies, F.lit(0.0))
-    rare_types, rare_tokens = vocabulary.types - (vocabulary.counts[END] > 0) - len(vocabulary.words), int(vocabulary.counts[RARE])
-    return texts.join(rare, "key", "left").select(
-        "doc_id", "n_tokens", (F.col("n_common") + F.coalesce(F.round(F.col("seen") / copies), F.lit(0))).cast("long").alias("n_known"),
-        (F.col("common") + logs - F.col("n_tokens") * float(np.log10(vocabulary.tokens + vocabulary.types + 1))).alias("base_score"),
-        (F.col("classes") + logs - F.col("n_rare") * float(np.log10(rare_tokens + rare_types + 1))).alias("score"))
+        whole, "doc_id long, key long, n_tokens long, n_common long, n_asked long, common double, core double")
+    asked = (documents.select(key, "text").mapInArrow(outside, "key long, before long, after long").select("key", _term("before", "after"))
+             .join(terms, "term", "left").groupBy("key")
+             .agg(F.count("*").alias("found"), F.count("n").alias("seen"), F.sum(F.log10(F.col("n") + 1)).alias("logs"), F.sum("gain").alias("gains")))
+    # Rows with equal id and text share a key, so their terms were found once for each of them.
+    copies = F.col("found") / F.col("n_asked")
+    each = lambda column: F.coalesce(F.col(column) / copies, F.lit(0.0))
+    base = F.col("common") + each("logs") - F.col("n_tokens") * float(np.log10(vocabulary.total))
+    return texts.join(asked, "key", "left").select(
+        "doc_id", "n_tokens", (F.col("n_common") + F.round(each("seen"))).cast("long").alias("n_known"),
+        base.alias("base_score"), (base + F.col("core") + each("gains")).alias("score"))
 
 
 def held_out(doc_id: Column | str = "doc_id") -> Column:
@@ -208,5 +243,6 @@ def text_likelihoods(spark: SparkSession, data_dir: str) -> DataFrame:
     documents = read_table(spark, data_dir, "documents")
     training = documents.where(~held_out()).select("text")
     words, vocabulary = count_words(training)
-    found = score_texts(documents, words, vocabulary, fit_pairs(training, vocabulary))
+    terms, model = fit_pairs(training, words, vocabulary)
+    found = score_texts(documents, terms, vocabulary, model)
     return found.select("doc_id", held_out().alias("held_out"), "n_tokens", "n_known", F.lit(vocabulary.tokens).cast("long").alias("train_tokens"), "base_score", "score")

@@ -8,7 +8,8 @@ from collections import Counter
 import numpy as np
 import pytest
 
-from churnscope.llm.language_model import END, RARE, Vocabulary, count_words, fit_pairs, katz, score_texts, text_likelihoods
+from churnscope.llm import language_model
+from churnscope.llm.language_model import count_words, discounts, fit_pairs, score_texts, text_likelihoods
 
 
 def tokens(text):
@@ -32,17 +33,45 @@ def test_documents_table(spark, folder, request):
     assert sum(r.score for r in unseen) > sum(r.base_score for r in unseen)
 
 
-def test_chances_sum_to_one():
+def plain_model(texts):
+    """chance(before, after) of a Katz model that holds every pair; None ends a text and stands before it."""
+    runs = [[None, *tokens(text)] for text in texts]
+    words, pairs = Counter(t for run in runs for t in run[1:]), Counter(p for run in runs for p in zip(run, run[1:]))
+    factors, total = discounts(Counter(pairs.values())), sum(words.values()) + len(words) + 1
+    followers = {}
+    for (before, after), n in pairs.items():
+        followers.setdefault(before, {})[after] = n * (factors[n] if n <= 5 else 1)
+    alone = lambda word: (words[word] + 1) / total
+
+    def chance(before, after):
+        if before not in followers:
+            return alone(after)
+        own, seen = followers[before], words[before]
+        if seen - sum(own.values()) < 1e-9 * seen:
+            seen += 1
+        return own[after] / seen if after in own else (1 - sum(own.values()) / seen) * alone(after) / (1 - sum(map(alone, own)))
+
+    return words, factors, chance
+
+
+@pytest.mark.parametrize("share", [2e-7, 2e-3, 0.02, 1])
+def test_every_pair_counts_whatever_the_core_holds(spark, monkeypatch, share):
+    monkeypatch.setattr(language_model, "LEAST_SHARE", share)
     rng = np.random.default_rng(1)
-    vocabulary = Vocabulary(np.arange(10, 16, dtype=np.uint64), np.zeros(8, np.int64), 0, 0)
-    text = rng.choice(8, 400, p=[.1, .1, .3, .2, .1, .1, .05, .05])
-    text[-1] = END
-    vocabulary.counts[:] = np.bincount(text, minlength=8)
-    pairs, n = np.unique(np.concatenate([[END], text[:-1]]) << 32 | text, return_counts=True)
-    for held in (n > 0, n > 3, n > 1000):
-        model = katz(pairs[held], n[held], vocabulary, np.array([1, .5, .7, .8, .9, .95]))
-        for before in range(8):
-            assert abs((10 ** model.score(np.full(8, before), np.arange(8))).sum() - 1) < 1e-9
+    texts = [" ".join(f"w{int(k)}" for k in rng.zipf(1.5, 30) if k < 500) for _ in range(150)]
+    training, asked = texts[:120], [*texts, texts[0] + " never seen", "w1 w1 w1", None]
+    vocabulary, factors, chance = plain_model(training)
+    assert factors[1] < 1
+    for before in [None, "w1", "w2", "never", *list(vocabulary)[-5:]]:
+        assert abs(sum(chance(before, after) for after in [*vocabulary, "never"]) - 1) < 1e-9
+    table = spark.createDataFrame([(text,) for text in training], "text string")
+    words, known = count_words(table)
+    terms, model = fit_pairs(table, words, known)
+    found = score_texts(spark.createDataFrame([*enumerate(asked)], "doc_id long, text string"), terms, known, model).collect()
+    assert len(found) == len(asked)
+    for row in found:
+        own = tokens(asked[row.doc_id])
+        assert math.isclose(row.score, sum(math.log10(chance(*pair)) for pair in zip([None, *own], own)), rel_tol=1e-9)
 
 
 def test_odd_rows(spark):
@@ -51,10 +80,9 @@ def test_odd_rows(spark):
     empty = spark.createDataFrame([], schema)
     for training in (texts, empty):
         words, vocabulary = count_words(training)
-        model = fit_pairs(training, vocabulary)
+        terms, model = fit_pairs(training, words, vocabulary)
         asked = spark.createDataFrame([(1, "A b", ""), (1, "A b", ""), (2, None, ""), (3, "c", ""), (None, "", "")], schema)
-        found = sorted((r.doc_id or 0, r.n_tokens, r.n_known, r.score) for r in score_texts(asked, words, vocabulary, model).collect())
+        found = sorted((r.doc_id or 0, r.n_tokens, r.n_known, r.score) for r in score_texts(asked, terms, vocabulary, model).collect())
         assert [r[:2] for r in found] == [(0, 1), (1, 3), (1, 3), (2, 1), (3, 2)] and found[1] == found[2]
         assert all(math.isfinite(r[3]) and r[3] <= 0 for r in found)
-        assert score_texts(empty, words, vocabulary, model).count() == 0
-    assert RARE == 1
+        assert score_texts(empty, terms, vocabulary, model).count() == 0
