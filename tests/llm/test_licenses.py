@@ -1,6 +1,6 @@
 """Licence notices and their inheritance along made-up source trees."""
 
-from churnscope.llm.licenses import NOTICES, file_licenses
+from churnscope.llm.licenses import NOTICES, TEXTS, file_licenses
 
 SCHEMA = "doc_id long, path string, text string, license string"
 
@@ -26,5 +26,28 @@ def test_every_known_notice_is_its_own_licence(spark):
     assert found == {k: name for k, (name, _) in enumerate(NOTICES)}
 
 
+def test_headers_identifiers_and_full_texts(spark):
+    """Made-up files around the real headers and texts of known licences."""
+    holder, wanted, rows = "Copyright (c) 2021 Some Body and others", {}, []
+
+    def add(name, text, path=None):
+        wanted[len(rows)] = name
+        rows.append((len(rows), path or f"src{len(rows)}/file", text, ""))
+
+    for path in sorted(TEXTS.glob("*.txt")):
+        add(path.stem, f"{holder}\n\n{path.read_text()}", f"{path.stem}/LICENSE")
+        add(path.stem, "no notice", f"{path.stem}/src/lib/code.c")
+    for path in sorted((TEXTS / "headers").glob("*.txt")):
+        lines = [holder, "", *path.read_text().splitlines()]
+        add(path.stem, "\n".join(lines))
+        code = "\n\nint fish(int lake) { return lake + 1; }  // counts every carp, pike and perch\n" * 3
+        add(path.stem, "/*\n" + "\n".join(f" * {line}" for line in lines) + "\n */" + code)
+        add(path.stem, "#!/bin/sh\n" + "\n".join(f"# {line}" for line in lines) + code)
+    for name, written in [("MIT", "MIT"), ("Apache-2.0", "Apache-2.0"), ("GPL-2.0", "GPL-2.0-only"), ("LGPL-3.0", "LGPL-3.0-or-later"), ("MIT OR GPL-2.0", "MIT OR GPL-2.0+")]:
+        add(name, f"// SPDX-License-Identifier: {written}\nint x;")
+    found = {r.doc_id: r.license for r in file_licenses(spark.createDataFrame(rows, SCHEMA)).collect()}
+    assert found == wanted
+
+
 def test_empty_table(spark):
     assert file_licenses(spark.createDataFrame([], SCHEMA)).count() == 0
