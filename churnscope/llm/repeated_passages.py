@@ -29,7 +29,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from churnscope.llm.linking import BROADCAST_BYTES, saved
+from churnscope.llm.linking import saved
 from churnscope.llm.words import Chunk, chunks, mix, run_hashes, signed
 from churnscope.sources.tables import read_table
 
@@ -119,12 +119,6 @@ def _repeated(rows: DataFrame, name: str) -> DataFrame:
     return saved(counted.groupBy("key").agg(F.collect_set("place").alias("places")), name)
 
 
-def _sized(lists: DataFrame) -> DataFrame:
-    """A written table of places, marked for broadcast only if its measured size allows it."""
-    texts, places = lists.agg(F.count("*"), F.coalesce(F.sum(F.size("places")), F.lit(0))).first()
-    return F.broadcast(lists) if 32 * texts + 4 * places <= BROADCAST_BYTES else lists
-
-
 def repeated_windows(texts: DataFrame, words: int = WINDOW_WORDS) -> DataFrame:
     """texts (key, text), equal keys for equal texts: key and the places where repeated windows start."""
     lengths = levels(words)
@@ -132,7 +126,7 @@ def repeated_windows(texts: DataFrame, words: int = WINDOW_WORDS) -> DataFrame:
     for level in range(1, len(lengths)):
         if lists.isEmpty():
             break
-        candidates = texts.join(_sized(lists), "key").select("key", "text", "places")
+        candidates = texts.join(lists, "key").select("key", "text", "places")
         lists = _repeated(candidates.mapInArrow(_next_level(words, lengths[level - 1], lengths[level], level == 1), _PLACES), "repeated-windows")
     return lists
 
@@ -162,7 +156,7 @@ def without_repeated_passages(documents: DataFrame, words: int = WINDOW_WORDS) -
     lists = repeated_windows(documents.select(key.alias("key"), "text"), words)
     others = [F.col(f"`{name}`") for name in documents.columns if name != "text"]
     rows = (documents.select(key.alias("key"), F.struct(*others).alias("document"), F.col("text").cast("binary").alias("text"))
-            .join(_sized(lists), "key", "left").select("document", "text", "places"))
+            .join(lists, "key", "left").select("document", "text", "places"))
     document = rows.schema["document"].dataType.simpleString()
     return rows.mapInArrow(_keep(words), f"document {document}, n_words long, n_removed long, kept string")
 
