@@ -1,47 +1,49 @@
 """Equal-count buckets of an orderable column, as a report of predicted leaving.
 
-The bucket walk is greedy: distinct values are taken in ascending order and a
-bucket closes as soon as it holds at least ``target`` rows, so equal values
-never split and fewer than ``n`` buckets may result. Spark has no operator
-for this (``ntile`` splits equal values, ``QuantileDiscretizer`` is
-approximate), so it runs in three steps:
-
-1. a distributed histogram: one row per distinct value with its row and
-   leaver counts (hash aggregate with map-side partial counts);
-2. a fold with the SQL ``aggregate`` function over the sorted histogram,
-   which yields one record per bucket; its input is the histogram, whose size
-   is the number of distinct values, not the number of rows;
-3. explode and format.
+Distinct values are taken in ascending order, and a bucket closes as soon as it
+holds at least ``target`` rows, so equal values never split and fewer than
+``n`` buckets may result. Spark has no operator for this (``ntile`` splits
+equal values, ``QuantileDiscretizer`` is approximate), so it runs in steps:
+
+1. a histogram: one row per distinct value with its row and leaver counts;
+2. running totals of the histogram over ranges of values, written by range;
+3. a search for each bucket's end, which reads only the range that holds it;
+4. one aggregation of the histogram into the buckets.
+
+No task and no row ever holds all distinct values. The search starts with one
+small row for each range, and at most ``n`` numbers follow.
 """
 
 from __future__ import annotations
 
+from bisect import bisect_left
+
 from pyspark.sql import Column, DataFrame, Window, functions as F
 
-from churnscope.functions.rates import percent
-
-
-def _fold_expression(n: int) -> str:
-    # acc: closed buckets so far plus the bucket being filled.
-    return f"""
-    aggregate(
-      hist,
-      named_struct('done', filter(array(named_struct('lo', get(hist, 0).v, 'hi', get(hist, 0).v,
-                                                     'rows', 0L, 'leavers', 0L)), b -> false),
-                   'lo', get(hist, 0).v, 'hi', get(hist, 0).v, 'rows', 0L, 'leavers', 0L, 'open', false),
-      (acc, x) -> IF(
-          acc.open AND acc.rows >= target AND size(acc.done) < {n - 1},
-          named_struct('done', array_append(acc.done, named_struct('lo', acc.lo, 'hi', acc.hi,
-                                                                   'rows', acc.rows, 'leavers', acc.leavers)),
-                       'lo', x.v, 'hi', x.v, 'rows', x.rows, 'leavers', x.leavers, 'open', true),
-          named_struct('done', acc.done,
-                       'lo', IF(acc.open, acc.lo, x.v), 'hi', x.v,
-                       'rows', acc.rows + x.rows, 'leavers', acc.leavers + x.leavers, 'open', true)),
-      acc -> IF(acc.open,
-                array_append(acc.done, named_struct('lo', acc.lo, 'hi', acc.hi,
-                                                    'rows', acc.rows, 'leavers', acc.leavers)),
-                acc.done))
-    """
+from churnscope.functions.rates import percent, range_label
+from churnscope.operators.running import RANGE, with_running_totals
+from churnscope.sources.tables import written
+
+
+def histogram(df: DataFrame, key: Column, is_leaver: Column) -> DataFrame:
+    """Rows and leavers for each distinct value ``v`` of the key."""
+    return (df.select(key.alias("v"), is_leaver.cast("long").alias("leaver")).groupBy("v")
+            .agg(F.count(F.lit(1)).alias("rows"), F.coalesce(F.sum("leaver"), F.lit(0)).alias("leavers")))
+
+
+def in_buckets(hist: DataFrame, n: int) -> DataFrame:
+    """A histogram's rows with their bucket's number, from 0; null orders before all values."""
+    totals = written(with_running_totals(hist, [], ["v"], {"upto": F.col("rows")}), "histogram", [RANGE])
+    ranges = sorted(tuple(row) for row in totals.groupBy(RANGE).agg(F.max("upto")).collect())
+    ends = [upto for _, upto in ranges]
+    rows = ends[-1] if ends else 0
+    target = max(1, (2 * rows + n) // (2 * n))   # rows / n, rounded half up
+    cuts = [0]
+    while len(cuts) < n and cuts[-1] + target < rows:
+        number = ranges[bisect_left(ends, cuts[-1] + target)][0]
+        cuts.append(totals.where((F.col(RANGE) == number) & (F.col("upto") >= cuts[-1] + target)).agg(F.min("upto")).first()[0])
+    bucket = sum((F.col("upto") > F.lit(cut)).cast("int") for cut in cuts[1:]) if cuts[1:] else F.lit(0)
+    return totals.select("v", "rows", "leavers", bucket.alias("bucket"))
 
 
 def equal_count_buckets(df: DataFrame, key: Column, is_leaver: Column, n: int = 10) -> DataFrame:
@@ -50,54 +52,13 @@ def equal_count_buckets(df: DataFrame, key: Column, is_leaver: Column, n: int =
     target = max(1, N / n rounded half up) over the N rows with a non-null key;
     the n-th bucket takes every remaining value. Rows with a null key form one
     extra row with a null range. ``key`` may be numeric or text; text orders by
-    code point, as a store holding strings would. One scan, one shuffle: the
-    null group travels in the same single aggregate row as the histogram.
-    """
-    keyed = df.select(key.alias("v"), is_leaver.cast("long").alias("leaver"))
-    hist = keyed.groupBy("v").agg(F.count(F.lit(1)).alias("rows"), F.sum("leaver").alias("leavers"))
-    present = F.col("v").isNotNull()
-    summary = hist.agg(
-        F.array_sort(F.collect_list(F.when(present, F.struct("v", "rows", "leavers")))).alias("hist"),
-        F.coalesce(F.sum(F.when(present, F.col("rows"))), F.lit(0)).alias("n_rows"),
-        F.sum(F.when(~present, F.col("rows"))).alias("null_rows"),
-        F.sum(F.when(~present, F.col("leavers"))).alias("null_leavers"))
-    # target = max(1, N / n rounded half up) = max(1, floor((2N + n) / 2n))
-    summary = summary.withColumn("target", F.greatest(F.lit(1).cast("long"), F.floor(
-        (F.lit(2) * F.col("n_rows") + F.lit(n)) / F.lit(2 * n)).cast("long")))
-    folded = F.expr(_fold_expression(n))
-    null_bucket = F.array(F.struct(F.lit(None).cast("string").alias("range"),
-                                   F.col("null_rows").alias("rows"), F.col("null_leavers").alias("leavers")))
-    labelled = F.transform(folded, lambda b: F.struct(
-        F.concat(b["lo"].cast("string"), F.lit("-"), b["hi"].cast("string")).alias("range"),
-        b["rows"].alias("rows"), b["leavers"].alias("leavers")))
-    all_buckets = F.when(F.col("null_rows").isNull(), labelled).otherwise(F.concat(labelled, null_bucket))
-    out = summary.select(F.explode(all_buckets).alias("b")).select("b.*")
-    return out.select("range", F.col("rows").cast("long"), F.col("leavers").cast("long"),
-                      percent("leavers", "rows").alias("churn_rate"))
-
-
-def _document_store_fold(n: int) -> str:
-    # Like _fold_expression, but the null key takes part (sorted first) and each
-    # closed bucket records its first key; accumulators skip nulls for lo/hi.
-    return f"""
-    aggregate(
-      hist,
-      named_struct('done', filter(array(named_struct('first', get(hist, 0).v, 'lo', get(hist, 0).v, 'hi', get(hist, 0).v,
-                                                     'rows', 0L, 'leavers', 0L)), b -> false),
-                   'first', get(hist, 0).v, 'lo', get(hist, 0).v, 'hi', get(hist, 0).v, 'rows', 0L, 'leavers', 0L, 'open', false),
-      (acc, x) -> IF(
-          acc.open AND acc.rows >= target AND size(acc.done) < {n - 1},
-          named_struct('done', array_append(acc.done, named_struct('first', acc.first, 'lo', acc.lo, 'hi', acc.hi,
-                                                                   'rows', acc.rows, 'leavers', acc.leavers)),
-                       'first', x.v, 'lo', x.v, 'hi', x.v, 'rows', x.rows, 'leavers', x.leavers, 'open', true),
-          named_struct('done', acc.done, 'first', IF(acc.open, acc.first, x.v),
-                       'lo', IF(acc.open, coalesce(acc.lo, x.v), x.v), 'hi', coalesce(x.v, acc.hi),
-                       'rows', acc.rows + x.rows, 'leavers', acc.leavers + x.leavers, 'open', true)),
-      acc -> IF(acc.open,
-                array_append(acc.done, named_struct('first', acc.first, 'lo', acc.lo, 'hi', acc.hi,
-                                                    'rows', acc.rows, 'leavers', acc.leavers)),
-                acc.done))
+    code point, as a store holding strings would.
     """
+    hist = written(histogram(df, key, is_leaver), "histogram")
+    present = in_buckets(hist.where(F.col("v").isNotNull()), n)
+    buckets = present.unionByName(hist.where(F.col("v").isNull()).withColumn("bucket", F.lit(-1)))
+    return (buckets.groupBy("bucket").agg(range_label(F.min("v"), F.max("v")).alias("range"), F.sum("rows").alias("rows"), F.sum("leavers").alias("leavers"))
+            .select("range", "rows", "leavers", percent("leavers", "rows").alias("churn_rate")))
 
 
 def document_store_buckets(df: DataFrame, key: Column, is_leaver: Column, n: int = 10) -> DataFrame:
@@ -111,18 +72,9 @@ def document_store_buckets(df: DataFrame, key: Column, is_leaver: Column, n: int
     reports boundaries. ``range`` is '<min>-<max>' of the non-null keys in the
     bucket, null when it has none, as the dashboard labels bars.
     """
-    keyed = df.select(key.alias("v"), is_leaver.cast("long").alias("leaver"))
-    hist = keyed.groupBy("v").agg(F.count(F.lit(1)).alias("rows"), F.sum("leaver").alias("leavers"))
-    ordered = F.array_sort(F.collect_list(F.struct(F.col("v").isNotNull().alias("present"), "v", "rows", "leavers")))
-    folded = (hist.agg(ordered.alias("hist"), F.sum("rows").alias("n_rows"))
-              .where(F.col("n_rows") > 0)
-              .withColumn("target", F.greatest(F.lit(1).cast("long"),
-                                               F.floor((F.lit(2) * F.col("n_rows") + F.lit(n)) / F.lit(2 * n)).cast("long")))
-              .select(F.posexplode(F.expr(_document_store_fold(n))).alias("i", "b")))
-    w = Window.orderBy("i")
-    return (folded.select("i", "b.*")
-            .withColumn("bucket_max", F.coalesce(F.lead("first").over(w), F.col("hi")))
-            .select(F.col("first").alias("bucket_min"), "bucket_max",
-                    F.concat(F.col("lo").cast("string"), F.lit("-"), F.col("hi").cast("string")).alias("range"),
-                    F.col("rows").cast("long").alias("rows"), F.col("leavers").cast("long").alias("leavers"),
-                    percent("leavers", "rows").alias("churn_rate")))
+    buckets = in_buckets(histogram(df, key, is_leaver), n).groupBy("bucket").agg(
+        F.min(F.struct(F.col("v").isNotNull(), "v"))["v"].alias("bucket_min"), F.min("v").alias("lowest"), F.max("v").alias("highest"),
+        F.sum("rows").alias("rows"), F.sum("leavers").alias("leavers"))
+    following = F.lead("bucket_min").over(Window.orderBy("bucket"))   # over at most n rows
+    return buckets.select("bucket_min", F.coalesce(following, "highest").alias("bucket_max"), range_label("lowest", "highest").alias("range"),
+                          "rows", "leavers", percent("leavers", "rows").alias("churn_rate"))

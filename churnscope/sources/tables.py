@@ -4,6 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from churnscope.session import new_folder
+
 
 def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{name}.parquet"
@@ -44,3 +46,10 @@ def read_table_stream(spark: SparkSession, path: str, schema, max_files_per_trig
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     return reader.parquet(stream_source_path(spark, path))
+
+
+def written(df: DataFrame, kind: str, partition_by: list[str] | None = None) -> DataFrame:
+    """The same rows, written to the shared run folder and read back: computed once, and kept if executors are lost."""
+    path = new_folder(df.sparkSession, kind)
+    df.write.partitionBy(*partition_by or []).parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
