@@ -9,7 +9,7 @@ inside any table.
 
 from __future__ import annotations
 
-from pyspark.ml import Pipeline, PipelineModel
+from pyspark.ml import Estimator, Pipeline, PipelineModel
 from pyspark.ml.classification import GBTClassifier, LinearSVC, RandomForestClassifier
 from pyspark.ml.feature import StandardScaler, VectorAssembler
 from pyspark.ml.functions import vector_to_array
@@ -23,11 +23,15 @@ MODEL_NAMES = ["linear_svc", "random_forest", "gbt"]
 TIE_ORDER = ["random_forest", "gbt", "linear_svc"]
 
 
+def forest(trees: int = 20, depth: int = 5, seed: int = SEED) -> RandomForestClassifier:
+    return RandomForestClassifier(numTrees=trees, maxDepth=depth, seed=seed, featuresCol="features", labelCol=S.LABEL_INDEX)
+
+
 def classifier(name: str, seed: int = SEED):
     """The three compared classifiers with the parameters the job has always used."""
     common = dict(featuresCol="features", labelCol=S.LABEL_INDEX)
     if name == "random_forest":
-        return RandomForestClassifier(numTrees=20, maxDepth=5, seed=seed, **common)
+        return forest(seed=seed)
     if name == "gbt":
         return GBTClassifier(maxIter=20, maxDepth=5, stepSize=0.1, seed=seed, **common)
     if name == "linear_svc":
@@ -45,9 +49,9 @@ def fit_features(train: DataFrame) -> PipelineModel:
     return Pipeline(stages=feature_stages()).fit(train)
 
 
-def fit_model(train: DataFrame, name: str = "random_forest", features_model: PipelineModel | None = None,
+def fit_model(train: DataFrame, learner: str | Estimator = "random_forest", features_model: PipelineModel | None = None,
               seed: int = SEED) -> PipelineModel:
-    """Fit the full scoring model on labelled training rows.
+    """Fit the full scoring model on labelled training rows, with a classifier or the one of that name.
 
     ``train`` needs the 16 numeric attributes and ``label_index``. An already
     fitted feature model can be shared between classifiers; its output is
@@ -56,7 +60,7 @@ def fit_model(train: DataFrame, name: str = "random_forest", features_model: Pip
     features_model = features_model or fit_features(train)
     prepared = features_model.transform(train).select("features", S.LABEL_INDEX).persist()
     try:
-        fitted = classifier(name, seed).fit(prepared)
+        fitted = (classifier(learner, seed) if isinstance(learner, str) else learner).fit(prepared)
     finally:
         prepared.unpersist()
     return PipelineModel(stages=list(features_model.stages) + [fitted])

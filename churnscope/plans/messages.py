@@ -8,7 +8,8 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 from churnscope import schema as S
 from churnscope.functions import messages as MF
 from churnscope.functions.labels import label_index
-from churnscope.operators.features import scaled_features
+from churnscope.operators.drift import drift_by_attribute
+from churnscope.operators.features import scaled_features, training_rows
 from churnscope.operators import messages as MO
 from churnscope.operators import modeling
 from churnscope.plans.accounts import cleaned_accounts
@@ -73,3 +74,9 @@ def publish_account_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     topic.publish_messages(encoded_accounts(spark, data_dir), target, "files")
     published = topic.read_published(spark, target)
     return published.select(F.get_json_object("value", "$.customer_id").cast("long").alias("customer_id"), "value")
+
+
+def input_drift_by_attribute(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far the messages that arrive now have moved from the accounts the model was trained on."""
+    trained_on = training_rows(cleaned_accounts(spark, data_dir)).where(label_index(S.LABEL).isNotNull())
+    return drift_by_attribute(trained_on, MO.valid_decoded(read_topic(spark, data_dir)), S.FEATURES, S.TEXT_ATTRIBUTES, ("accounts", "messages"))

@@ -8,10 +8,12 @@ shared run folder and reused by every scoring job of the session.
 
 from __future__ import annotations
 
+import hashlib
 import threading
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
+from pyspark.ml import Estimator
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from churnscope import schema as S
@@ -20,8 +22,9 @@ from churnscope.operators import cleaning, modeling, reports
 from churnscope.functions.rates import percent
 from churnscope.plans.accounts import cleaned_accounts, read_accounts
 from churnscope.session import new_folder, work_dir
+from churnscope.sources.registry import Deployed, ModelRegistry, shared_registry
 from churnscope.sources.store import read_store
-from churnscope.sources.tables import table_path, table_state
+from churnscope.sources.tables import table_path, table_state, written
 
 
 @dataclass
@@ -55,17 +58,18 @@ def labelled_parts(cleaned: DataFrame, part_column) -> DataFrame:
             .withColumn("part", part_column))
 
 
-def train_and_evaluate(spark: SparkSession, rows: DataFrame, name: str = "random_forest") -> TrainedModel:
-    """Fit ``name`` on the 'train' rows, measure accuracy on the 'test' rows, save it."""
+def train_and_evaluate(spark: SparkSession, rows: DataFrame, classifier: str | Estimator = "random_forest") -> TrainedModel:
+    """Fit a classifier, given itself or by name, on the 'train' rows, measure accuracy on the 'test' rows, save it."""
     work_dir(spark)   # registers a checkpoint folder for iterative fits when none is configured
     train = rows.where(F.col("part") == "train").persist()
     test = rows.where(F.col("part") == "test")
     try:
-        model = modeling.fit_model(train, name)
+        model = modeling.fit_model(train, classifier)
         train_rows = train.count()
     finally:
         train.unpersist()
     measured = modeling.accuracy(modeling.score(model, test, [S.LABEL_INDEX])).first()
+    name = classifier if isinstance(classifier, str) else "random_forest"
     path = new_folder(spark, f"model-{name}")
     modeling.save_model(model, path)
     trained = TrainedModel(name, path, train_rows, measured["rows"], measured["accuracy"])
@@ -123,15 +127,85 @@ def best_of(metrics: list[tuple[str, float]]) -> tuple[str, float]:
                                        modeling.TIE_ORDER.index(m[0])))
 
 
+def best_model_registry(spark: SparkSession, data_dir: str) -> ModelRegistry:
+    """Where the best model of this account table is deployed, the same for every application."""
+    return shared_registry(spark, hashlib.md5(table_path(data_dir, "subscriber_accounts").encode()).hexdigest())
+
+
+def best_model(spark: SparkSession, data_dir: str) -> Deployed:
+    """The most accurate classifier of this account table, deployed for all later applications.
+
+    It is chosen anew only when the table has changed since.
+    """
+    table = table_path(data_dir, "subscriber_accounts")
+    trained_on = f"{table}:{table_state(spark, table)}"
+    registry = best_model_registry(spark, data_dir)
+    with _lock(("best", trained_on)):
+        deployed = registry.current()
+        if deployed is None or deployed.trained_on != trained_on:
+            compared = compared_classifiers(spark, data_dir)
+            name, accuracy = best_of([(m.name, m.accuracy) for m in compared])
+            chosen = next(m for m in compared if m.name == name)
+            version = chosen.path.rpartition("/")[2]
+            modeling.save_model(modeling.load_model(chosen.path), f"{registry.root}/{version}")
+            deployed = Deployed(f"{registry.root}/{version}", name, version, trained_on, accuracy)
+            registry.deploy(deployed)
+        return deployed
+
+
 def select_best_model(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Keep the most accurate compared classifier and save it as the deployed model."""
-    compared = compared_classifiers(spark, data_dir)
-    name, acc = best_of([(m.name, m.accuracy) for m in compared])
-    chosen = next(m for m in compared if m.name == name)
-    deployed = new_folder(spark, "deployed-model")
-    modeling.save_model(modeling.load_model(chosen.path), deployed)
-    _CACHE[_key(spark, data_dir, "deployed")] = deployed
-    return spark.createDataFrame([(name, acc)], "model string, accuracy double")
+    """Keep the most accurate compared classifier and make it the deployed model."""
+    best = best_model(spark, data_dir)
+    return spark.createDataFrame([(best.name, best.accuracy)], "model string, accuracy double")
+
+
+FOLDS = 3
+# (trees, depth): the default, fewer and more trees, and a deeper forest.
+FOREST_SIZES = [(20, 5), (10, 5), (40, 5), (20, 8)]
+
+
+def cross_validated(rows: DataFrame, sizes: list[tuple[int, int]], folds: int = FOLDS) -> dict[tuple[int, int], tuple[int, int]]:
+    """For each forest size: the rows predicted by models that did not see their customer, and how many of them right.
+
+    A customer's rows lie in one fold. Scaling is fitted with the model, on the
+    other folds only. The fits run side by side, as each alone leaves most of a cluster idle.
+    """
+    fold = F.pmod(F.xxhash64("customer_id", F.lit(modeling.SEED)), F.lit(folds))
+    folded = written(rows.select("customer_id", *S.FEATURES, S.LABEL_INDEX).withColumn("fold", fold), "folds")
+
+    def validate(task: tuple[tuple[int, int], int]) -> tuple[int, int]:
+        (trees, depth), number = task
+        held = folded.where(F.col("fold") == number)
+        learnt = folded.where(F.col("fold") != number)
+        if held.isEmpty() or learnt.isEmpty():
+            return 0, 0
+        model = modeling.fit_model(learnt, modeling.forest(trees, depth))
+        return tuple(modeling.score(model, held, [S.LABEL_INDEX])
+                     .agg(F.count(F.lit(1)), F.count_if(F.col("prediction") == F.col(S.LABEL_INDEX))).first())
+
+    tasks = [(size, number) for size in sizes for number in range(folds)]
+    with ThreadPoolExecutor(max_workers=4) as pool:
+        counts = list(pool.map(validate, tasks))
+    return {size: tuple(map(sum, zip(*(count for (own, _), count in zip(tasks, counts) if own == size)))) for size in sizes}
+
+
+def tuned_forest(spark: SparkSession, rows: DataFrame, sizes: list[tuple[int, int]] = FOREST_SIZES) -> tuple[DataFrame, str]:
+    """Choose a forest size on the 'train' rows, fit and save that forest, and measure it on the 'test' rows.
+
+    Returns a row for each size and the path of the saved model.
+    """
+    validated = cross_validated(rows.where(F.col("part") == "train"), sizes)
+    share = {size: right / count if count else None for size, (count, right) in validated.items()}
+    chosen = min(sizes, key=lambda size: (-(share[size] or 0.0), size))
+    final = train_and_evaluate(spark, rows, modeling.forest(*chosen))
+    report = [(trees, depth, validated[trees, depth][0], share[trees, depth], (trees, depth) == chosen, final.accuracy if (trees, depth) == chosen else None)
+              for trees, depth in sizes]
+    return spark.createDataFrame(report, "trees int, depth int, validated_rows bigint, accuracy double, chosen boolean, test_accuracy double"), final.path
+
+
+def tune_forest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Choose the forest's trees and depth by cross-validation over customers."""
+    return tuned_forest(spark, labelled_parts(cleaned_accounts(spark, data_dir), customer_part("customer_id")))[0]
 
 
 def scorable(accounts: DataFrame) -> DataFrame:

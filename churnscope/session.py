@@ -9,6 +9,7 @@ import uuid
 from pyspark.sql import SparkSession
 
 _RUN_DIRS: dict[str, str] = {}
+_LOCAL_DIRS: dict[str, str] = {}
 _RUN_DIRS_LOCK = threading.Lock()
 
 
@@ -44,23 +45,29 @@ def build_session(master: str | None = None, app_name: str = "churnscope",
     return spark
 
 
-def work_dir(spark: SparkSession) -> str:
-    """Shared folder for models, stream checkpoints and written tables of this run.
+def shared_dir(spark: SparkSession) -> str:
+    """The folder that the driver, all executors and later applications share.
 
-    It lives under the cluster's ``spark.checkpoint.dir`` so every executor
-    sees it. Only when no checkpoint folder is configured (a local session, as
-    in tests) is a fresh temporary folder created and registered.
+    It is the cluster's ``spark.checkpoint.dir``. Only when none is configured
+    (a local session, as in tests) is a fresh temporary folder created and
+    registered.
     """
+    context = spark.sparkContext
+    base = spark.conf.get("spark.checkpoint.dir", None) or _LOCAL_DIRS.get(context.applicationId) or context.getCheckpointDir()
+    if not base and context.master.split("[")[0] != "local":
+        raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
+    if not base:
+        base = _LOCAL_DIRS[context.applicationId] = tempfile.mkdtemp(prefix="churnscope-")
+        context.setCheckpointDir(base)
+    return base.rstrip("/")
+
+
+def work_dir(spark: SparkSession) -> str:
+    """Shared folder for models, stream checkpoints and written tables of this run."""
     app_id = spark.sparkContext.applicationId
     with _RUN_DIRS_LOCK:
         if app_id not in _RUN_DIRS:
-            base = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
-            if not base and spark.sparkContext.master.split("[")[0] != "local":
-                raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
-            if not base:
-                base = tempfile.mkdtemp(prefix="churnscope-")
-                spark.sparkContext.setCheckpointDir(base)
-            _RUN_DIRS[app_id] = f"{base.rstrip('/')}/churnscope-run-{uuid.uuid4().hex[:12]}"
+            _RUN_DIRS[app_id] = f"{shared_dir(spark)}/churnscope-run-{uuid.uuid4().hex[:12]}"
         return _RUN_DIRS[app_id]
 
 

@@ -17,9 +17,9 @@ from churnscope import schema as S
 from churnscope.functions import messages as MF
 from churnscope.functions.rates import percent
 from churnscope.operators import modeling
-from churnscope.plans.models import trained_churn_model, trained_classifier
+from churnscope.plans.models import best_model, best_model_registry, trained_churn_model, trained_classifier
 from churnscope.session import new_folder
-from churnscope.sources.keyed_table import KeyedTable
+from churnscope.sources.registry import Deployed, ModelRegistry
 from churnscope.sources.store import write_batches
 from churnscope.sources.tables import table_path
 from churnscope.streaming.message_streams import TOPIC_TABLE, distinct_messages, land_messages
@@ -85,53 +85,29 @@ def live_churn_by_state(spark: SparkSession, source: str, model_path: str, root:
     return counts.select("state", "messages", "leavers", percent("leavers", "messages").alias("churn_rate"))
 
 
-DEPLOYMENT_SCHEMA = "model_path string, model_version string"
-
-
-class Deployment:
-    """The deployed model as a versioned pointer (path and version name).
-
-    The scoring stream reads the pointer at the start of every micro-batch, so
-    a deployment takes effect between batches and each message is scored by
-    exactly one model; loaded models are cached by path.
-    """
-
-    def __init__(self, spark: SparkSession, root: str):
-        self.spark = spark
-        self.table = KeyedTable(spark, root, T.StructType([T.StructField("model_path", T.StringType()),
-                                                           T.StructField("model_version", T.StringType())]))
-        self._models: dict[str, PipelineModel] = {}
-
-    def deploy(self, model_path: str, model_version: str) -> None:
-        versions = self.table.committed_versions()
-        nxt = versions[-1] + 1 if versions else 0
-        update = self.spark.createDataFrame([(model_path, model_version)], DEPLOYMENT_SCHEMA)
-        self.table.merge(update, lambda cur, upd: upd, nxt)
-
-    def current(self) -> tuple[PipelineModel, str]:
-        row = self.table.current().first()
-        if row["model_path"] not in self._models:
-            self._models[row["model_path"]] = modeling.load_model(row["model_path"])
-        return self._models[row["model_path"]], row["model_version"]
-
-
-def score_stream_with_deployment(spark: SparkSession, source: str, deployment: Deployment, store: str,
+def score_stream_with_deployment(spark: SparkSession, source: str, registry: ModelRegistry, store: str,
                                  quarantine: str, checkpoint: str, max_files_per_trigger: int | None = None,
                                  after_batch=None) -> DataFrame:
     """Score with whichever model is deployed when each micro-batch starts.
 
+    A deployment, also one by another application, takes effect between
+    micro-batches, so each message is scored by exactly one model.
     ``after_batch(batch_id)`` runs once a batch is stored (a roll-out schedule
     can deploy the next model there).
     """
+    models: dict[str, PipelineModel] = {}
+
     def process(batch: DataFrame, batch_id: int) -> None:
-        model, version = deployment.current()
-        score_batch(model, batch, batch_id, store, quarantine, model_version=version)
+        deployed = registry.current()
+        if deployed.path not in models:
+            models[deployed.path] = modeling.load_model(deployed.path)
+        score_batch(models[deployed.path], batch, batch_id, store, quarantine, model_version=deployed.version)
         if after_batch is not None:
             after_batch(batch_id)
 
     stream = distinct_messages(spark, source, max_files_per_trigger)
     run_available(stream.writeStream.foreachBatch(process), checkpoint)
-    return read_scored(spark, store).select("kafka_partition", "kafka_offset", "customer_id", "model_version",
+    return read_scored(spark, store).select("kafka_partition", "kafka_offset", "customer_id", S.LABEL_INDEX, "model_version",
                                             "prediction", "probability", "batch_id")
 
 
@@ -161,14 +137,23 @@ def stream_score_with_model_swap(spark: SparkSession, data_dir: str) -> DataFram
     land_messages(spark, table_path(data_dir, TOPIC_TABLE), raw, new_folder(spark, "raw-checkpoint"))
     forest = trained_churn_model(spark, data_dir)
     boosted = trained_classifier(spark, data_dir, "gbt")
-    deployment = Deployment(spark, new_folder(spark, "deployment"))
-    deployment.deploy(forest.path, "random_forest")
+    registry = ModelRegistry(spark, new_folder(spark, "deployed"))
+    registry.deploy(Deployed(forest.path, forest.name, forest.name))
 
     def roll_out(batch_id: int) -> None:
         if batch_id == 0:
-            deployment.deploy(boosted.path, "gbt")
+            registry.deploy(Deployed(boosted.path, boosted.name, boosted.name))
 
     files_per_batch = max(1, -(-len(spark.read.parquet(raw).inputFiles()) // 3))
-    return score_stream_with_deployment(spark, raw, deployment, new_folder(spark, "store"),
-                                        new_folder(spark, "quarantine"), new_folder(spark, "swap-checkpoint"),
-                                        max_files_per_trigger=files_per_batch, after_batch=roll_out)
+    scored = score_stream_with_deployment(spark, raw, registry, new_folder(spark, "store"),
+                                          new_folder(spark, "quarantine"), new_folder(spark, "swap-checkpoint"),
+                                          max_files_per_trigger=files_per_batch, after_batch=roll_out)
+    return scored.drop(S.LABEL_INDEX)
+
+
+def stream_score_best_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score the topic as a stream with the most accurate classifier, as deployed for all applications."""
+    best = best_model(spark, data_dir)
+    scored = score_stream_with_deployment(spark, table_path(data_dir, TOPIC_TABLE), best_model_registry(spark, data_dir), new_folder(spark, "store"),
+                                          new_folder(spark, "quarantine"), new_folder(spark, "best-checkpoint"))
+    return scored.select("kafka_partition", "kafka_offset", "customer_id", S.LABEL_INDEX, F.lit(best.name).alias("model"), "prediction", "probability")

@@ -1,6 +1,8 @@
 """Model jobs: held-out accuracy, save/load, scoring laws and message round trips."""
 
 import os
+import subprocess
+import sys
 import tempfile
 
 import pytest
@@ -12,7 +14,14 @@ from churnscope.functions.labels import customer_part
 from churnscope.operators import modeling
 from churnscope.plans import messages as P
 from churnscope.plans import models as M
+from churnscope.operators import messages as MO
 from churnscope.plans.accounts import cleaned_accounts
+from churnscope.plans.messages import read_topic
+from churnscope.session import shared_dir
+from churnscope.sources.registry import Deployed, ModelRegistry
+from churnscope.streaming.scoring import stream_score_best_model
+
+ROOT = os.path.dirname(os.path.dirname(os.path.abspath(__file__)))
 
 
 def test_best_model_tie_order():
@@ -108,12 +117,58 @@ def test_rescore_laws(spark, sf001):
     assert out.where(F.abs(F.col("new_probability")[0] + F.col("new_probability")[1] - 1.0) > 1e-9).count() == 0
 
 
-def test_select_best_saves_a_loadable_model(spark, sf0001):
+NEXT_APPLICATION = """
+import sys
+from churnscope.plans.models import best_model_registry
+from churnscope.operators.modeling import load_model
+from churnscope.session import build_session
+spark = build_session("local[1]", extra={"spark.checkpoint.dir": sys.argv[1]})
+best = best_model_registry(spark, sys.argv[2]).current()
+print("found", best.name, best.accuracy, len(load_model(best.path).stages))
+"""
+
+
+def test_a_later_application_finds_the_best_model(spark, sf0001):
     best = M.select_best_model(spark, sf0001).first()
     compared = {r["model"]: r["accuracy"] for r in M.compare_classifiers(spark, sf0001).collect()}
     assert best["accuracy"] == max(compared.values()) and best["model"] in compared
-    deployed = M._CACHE[M._key(spark, sf0001, "deployed")]
-    assert modeling.load_model(deployed) is not None
+    later = subprocess.run([sys.executable, "-c", NEXT_APPLICATION, shared_dir(spark), sf0001], capture_output=True, text=True, cwd=ROOT)
+    assert f"found {best['model']} {best['accuracy']} 3" in later.stdout, later.stderr[-2000:]
+
+
+def test_the_stream_scores_with_the_best_model(spark, sf0001):
+    scored = stream_score_best_model(spark, sf0001)
+    best = M.best_model(spark, sf0001)
+    assert {r[0] for r in scored.select("model").distinct().collect()} == {best.name}
+    topic = MO.valid_decoded(read_topic(spark, sf0001))
+    expected = modeling.score(modeling.load_model(best.path), topic, ["kafka_partition", "kafka_offset"])
+    found = scored.select(*expected.columns)
+    assert found.count() == expected.count() and found.exceptAll(expected).count() == 0
+
+
+def test_registry_keeps_the_order_of_deployments(spark):
+    registry = ModelRegistry(spark, tempfile.mkdtemp(prefix="deployed-") + "/new")
+    assert registry.current() is None
+    models = [Deployed(f"/models/{k}", "gbt", str(k), accuracy=k / 20) for k in range(12)]
+    assert [registry.deploy(model) for model in models] == list(range(1, 13))
+    assert ModelRegistry(spark, registry.root).current() == models[-1]
+
+
+def test_tuning_never_sees_the_test_part(spark, sf0001):
+    rows = M.labelled_parts(cleaned_accounts(spark, sf0001), customer_part("customer_id"))
+    turned = rows.withColumn(S.LABEL_INDEX, F.when(F.col("part") == "test", 1 - F.col(S.LABEL_INDEX)).otherwise(F.col(S.LABEL_INDEX)))
+    sizes = [(4, 2), (3, 3), (3, 2)]
+    (found, path), (other, _) = M.tuned_forest(spark, rows, sizes), M.tuned_forest(spark, turned, sizes)
+    found, other = ({(r.trees, r.depth): r for r in frame.collect()} for frame in (found, other))
+    train_rows = rows.where("part = 'train'").count()
+    assert set(found) == set(sizes) and all(r.validated_rows == train_rows for r in found.values())
+    assert all(found[size][:5] == other[size][:5] for size in sizes)
+    chosen = [r for r in found.values() if r.chosen]
+    best = min(sizes, key=lambda size: (-found[size].accuracy, size))
+    assert [(r.trees, r.depth) for r in chosen] == [best]
+    assert chosen[0].test_accuracy == pytest.approx(1 - other[best].test_accuracy)
+    assert [r.test_accuracy for r in found.values() if not r.chosen] == [None, None]
+    assert modeling.load_model(path).stages[-1].getNumTrees == best[0]
 
 
 def test_attach_predictions_keeps_one_row_per_input(spark):
