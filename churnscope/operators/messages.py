@@ -72,8 +72,7 @@ def quality_report(topic: DataFrame) -> DataFrame:
         .select("outcome", F.col("messages").cast("long"))
 
 
-def late_messages(messages: DataFrame, threshold_us: int = 3_600_000_000, block: int = 100_000,
-                  carried: DataFrame | None = None) -> DataFrame:
+def late_messages(messages: DataFrame, threshold_us: int = 3_600_000_000, block: int = 100_000) -> DataFrame:
     """Messages whose timestamp lags the latest earlier offset of their partition.
 
     m = max kafka_timestamp over smaller offsets of the same (topic, partition);
@@ -81,9 +80,8 @@ def late_messages(messages: DataFrame, threshold_us: int = 3_600_000_000, block:
     partition can hold a large share of all messages, so the running maximum is
     not a window over whole partitions: offsets are cut into fixed blocks, the
     running maximum runs within each block, and each block takes the maximum of
-    all earlier blocks from a small per-block table. ``carried`` optionally
-    holds (topic, kafka_partition, carried_max) from earlier stream batches.
-    Input must hold each identity once.
+    all earlier blocks from a small per-block table. Input must hold each identity
+    once.
     """
     ts = F.unix_micros("kafka_timestamp")
     df = messages.select("topic", "kafka_partition", "kafka_offset", "kafka_timestamp",
@@ -97,9 +95,6 @@ def late_messages(messages: DataFrame, threshold_us: int = 3_600_000_000, block:
     block_max = block_max.withColumn("max_before_block", F.max("block_max").over(earlier)).drop("block_max")
     df = df.join(block_max, ["topic", "kafka_partition", "block"])
     m = F.greatest(F.col("max_in_block"), F.col("max_before_block"))
-    if carried is not None:
-        df = df.join(carried, ["topic", "kafka_partition"], "left")
-        m = F.greatest(m, F.col("carried_max"))
     lateness = m - F.col("ts_us")
     return (df.withColumn("lateness_us", lateness)
             .where(F.col("lateness_us") > F.lit(threshold_us))

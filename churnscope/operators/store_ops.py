@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, functions as F, types as T
+from pyspark.sql import DataFrame, functions as F
 
 from churnscope.operators.reports import leave_probability
+from churnscope.operators.running import with_previous
 
 LATEST_FIELDS = ["stored_at", "doc_id", "model_version", "prediction", "probability"]
 
@@ -23,19 +24,6 @@ def dedupe_retried_batches(store: DataFrame) -> DataFrame:
                          else F.col(c) for c in store.columns])
 
 
-LATEST_STATE_SCHEMA = T.StructType([
-    T.StructField("customer_id", T.LongType()),
-    T.StructField("latest", T.StructType([
-        T.StructField("stored_at", T.TimestampType()),
-        T.StructField("doc_id", T.StringType()),
-        T.StructField("model_version", T.StringType()),
-        T.StructField("prediction", T.DoubleType()),
-        T.StructField("probability", T.ArrayType(T.DoubleType())),
-    ])),
-    T.StructField("scorings", T.LongType()),
-])
-
-
 def latest_state(store: DataFrame) -> DataFrame:
     """Per customer: the latest stored row (by stored_at, then doc_id) and the row count.
 
@@ -48,18 +36,6 @@ def latest_state(store: DataFrame) -> DataFrame:
             .agg(F.max(F.struct(*LATEST_FIELDS)).alias("latest"), F.count(F.lit(1)).alias("scorings")))
 
 
-def merge_latest(current: DataFrame, updates: DataFrame) -> DataFrame:
-    """Merge two per-customer states: the newer latest row wins, counts add up.
-
-    Associative and commutative, so merging rows in any order or batching
-    gives the same table, and an older row arriving later never wins.
-    """
-    both = current.select("customer_id", "latest", "scorings").unionByName(
-        updates.select("customer_id", "latest", "scorings"))
-    return both.groupBy("customer_id").agg(F.max("latest").alias("latest"),
-                                           F.sum("scorings").cast("long").alias("scorings"))
-
-
 def latest_report(state: DataFrame, with_probability: bool = True) -> DataFrame:
     cols = [F.col("customer_id"), F.col("latest.doc_id").alias("doc_id"),
             F.col("latest.stored_at").alias("stored_at"),
@@ -69,3 +45,18 @@ def latest_report(state: DataFrame, with_probability: bool = True) -> DataFrame:
         cols.append(leave_probability("latest.probability").alias("leave_probability"))
     cols.append(F.col("scorings"))
     return state.select(*cols)
+
+
+def turns_to_leaving(store: DataFrame) -> DataFrame:
+    """Each stored row that predicts a customer leaves where the customer's row before did not, or is missing.
+
+    Batches written twice by a retry count once, rows without a customer not at
+    all. A customer's rows are ordered by stored_at, then doc_id. They may be
+    a large share of the table, so they are compared in ranges, not in one task.
+    """
+    rows = dedupe_retried_batches(store.where(F.col("customer_id").isNotNull()))
+    compared = with_previous(rows.select("customer_id", "stored_at", "doc_id", "model_version", "prediction", "probability"),
+                             ["customer_id"], ["stored_at", "doc_id"], ["stored_at", "prediction"])
+    turned = (F.col("prediction") == F.lit(1.0)) & ~F.coalesce(F.col("previous.prediction") == F.lit(1.0), F.lit(False))
+    return compared.where(turned).select("doc_id", "customer_id", "stored_at", "model_version", leave_probability().alias("leave_probability"),
+                                         F.col("previous.stored_at").alias("previous_stored_at"))

@@ -7,7 +7,6 @@ from pyspark.sql import DataFrame, SparkSession
 from churnscope import schema as S
 from churnscope.operators import store_ops
 from churnscope.session import new_folder
-from churnscope.sources.keyed_table import BucketedKeyedTable
 from churnscope.sources.store import read_predictions, read_store, write_batches
 
 
@@ -35,17 +34,8 @@ GROUP BY ALL
 
 
 def latest_prediction_per_customer(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Upsert the store into a keyed current-state table: latest prediction per customer.
-
-    The table is bucketed by customer, so a later merge of new predictions
-    rewrites only the buckets of the customers it touches; merging is
-    associative, so any batching of the store gives the same table.
-    """
-    buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    table = BucketedKeyedTable(spark, new_folder(spark, "latest-per-customer"), store_ops.LATEST_STATE_SCHEMA,
-                               ["customer_id"], buckets)
-    table.merge(store_ops.latest_state(read_store(spark, data_dir)), store_ops.merge_latest, 0)
-    return store_ops.latest_report(table.current())
+    """The latest stored prediction of every customer."""
+    return store_ops.latest_report(store_ops.latest_state(read_store(spark, data_dir)))
 
 
 LATEST_PREDICTION_PER_CUSTOMER_SQL = """

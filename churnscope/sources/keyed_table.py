@@ -55,99 +55,3 @@ class KeyedTable:
         merged.select(*[f.name for f in self.schema.fields]).write.mode("overwrite").parquet(
             self._version_path(version))
         return True
-
-
-class BucketedKeyedTable:
-    """A keyed current-state table that rewrites only the key buckets a merge touches.
-
-    Keys hash into ``buckets`` buckets; rows live under ``bucket=<b>/v=<n>``.
-    A merge for batch n recomputes just the buckets its updates fall in, from
-    their latest committed versions, and writes version n for those buckets
-    (dynamic partition overwrite, so a retried write replaces its own
-    partial output). A marker ``_commits/<n>`` then commits batch n; a batch
-    already committed is skipped on replay. Readers take, per bucket, the
-    newest committed version. Each key lives in one bucket, so even a reader
-    racing a merge sees every key once, either before or after it.
-    """
-
-    def __init__(self, spark: SparkSession, root: str, schema, key: list[str], buckets: int = 64):
-        self.spark = spark
-        self.root = root.rstrip("/")
-        self.schema = schema
-        self.key = key
-        self._wanted_buckets = buckets
-
-    @property
-    def buckets(self) -> int:
-        """The number of buckets the table was started with; keys stay in theirs whatever a later run asks for."""
-        fs, folder = self._fs(f"{self.root}/_buckets")
-        if not fs.exists(folder):
-            return self._wanted_buckets
-        return min(int(s.getPath().getName()) for s in fs.listStatus(folder))
-
-    def _fs(self, path: str):
-        jvm = self.spark.sparkContext._jvm
-        p = jvm.org.apache.hadoop.fs.Path(path)
-        return p.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()), p
-
-    def committed_versions(self) -> list[int]:
-        fs, commits = self._fs(f"{self.root}/_commits")
-        if not fs.exists(commits):
-            return []
-        return sorted(int(s.getPath().getName()) for s in fs.listStatus(commits))
-
-    def _current_paths(self, before: int | None = None, only: set[int] | None = None) -> list[str]:
-        committed = set(self.committed_versions())
-        fs, root = self._fs(self.root)
-        if not fs.exists(root):
-            return []
-        paths = []
-        for b in fs.listStatus(root):
-            name = b.getPath().getName()
-            if not name.startswith("kt_bucket="):
-                continue
-            bucket = int(name.split("=", 1)[1])
-            if only is not None and bucket not in only:
-                continue
-            versions = [int(v.getPath().getName().split("=", 1)[1]) for v in fs.listStatus(b.getPath())
-                        if v.getPath().getName().startswith("kt_version=")]
-            versions = [v for v in versions if v in committed and (before is None or v < before)]
-            if versions:
-                paths.append(f"{self.root}/{name}/kt_version={max(versions)}")
-        return paths
-
-    def _read(self, paths: list[str]) -> DataFrame:
-        if not paths:
-            return self.spark.createDataFrame([], self.schema)
-        return self.spark.read.schema(self.schema).parquet(*paths)
-
-    def current(self, before: int | None = None) -> DataFrame:
-        return self._read(self._current_paths(before))
-
-    def _bucket(self):
-        from pyspark.sql import functions as F
-        return F.pmod(F.xxhash64(*[F.col(k) for k in self.key]), F.lit(self.buckets))
-
-    def merge(self, updates: DataFrame, combine: Callable[[DataFrame, DataFrame], DataFrame], version: int) -> bool:
-        from pyspark.sql import functions as F
-        if version in self.committed_versions():
-            return False
-        fs, started = self._fs(f"{self.root}/_buckets/{self.buckets}")
-        if not fs.exists(started):
-            fs.create(started, True).close()
-        # The updates are staged as a written table first: the batch is computed once,
-        # and both the bucket list and the merge read the staged copy.
-        staged_path = f"{self.root}/_staging/{version}"
-        updates.select(*[f.name for f in self.schema.fields]).write.mode("overwrite").parquet(staged_path)
-        staged = self.spark.read.schema(self.schema).parquet(staged_path)
-        # At most ``buckets`` small integers reach the driver.
-        touched = {r[0] for r in staged.select(self._bucket().alias("b")).distinct().collect()}
-        if touched:
-            base = self._read(self._current_paths(before=version, only=touched))
-            merged = combine(base, staged).select(*[f.name for f in self.schema.fields])
-            (merged.withColumn("kt_bucket", self._bucket()).withColumn("kt_version", F.lit(version)).repartition("kt_bucket")
-             .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-             .partitionBy("kt_bucket", "kt_version").parquet(self.root))
-        fs, marker = self._fs(f"{self.root}/_commits/{version}")
-        fs.create(marker, True).close()
-        return True

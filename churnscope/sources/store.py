@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from churnscope import schema as S
 from churnscope.sources.tables import read_table
@@ -20,12 +20,23 @@ def read_predictions(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(S.STORE_SCHEMA).parquet(path)
 
 
-def write_batches(df: DataFrame, path: str, batch_column: str = "batch_id") -> None:
+ROWS_PER_FILE = 1_000_000
+
+
+def write_batches(df: DataFrame, path: str, batch_column: str = "batch_id", rows: int | None = None, partition_by: list[str] | None = None) -> None:
     """Write rows partitioned by batch, replacing only the batches present in ``df``.
 
     Dynamic partition overwrite makes a retried batch replace its earlier copy
     instead of adding duplicates, and leaves every other batch untouched.
+    Streams don't fit their tasks to the data by themselves, so they give the
+    number of ``rows``; a large batch is then written by many tasks, each with
+    neighbouring rows if there are further columns to partition by.
     """
-    # Rows of a batch go to as few tasks as their size needs, so a folder holds few files.
-    (df.hint("rebalance", batch_column).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-       .partitionBy(batch_column).parquet(path))
+    folders = [batch_column] + (partition_by or [])
+    if rows is None:
+        dealt = df.hint("rebalance", batch_column)
+    elif partition_by:
+        dealt = df.repartitionByRange(max(1, -(-rows // ROWS_PER_FILE)), *partition_by, F.xxhash64(*df.columns))
+    else:
+        dealt = df.repartition(max(1, -(-rows // ROWS_PER_FILE)))
+    dealt.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*folders).parquet(path)

@@ -8,20 +8,19 @@ hour. The RocksDB state store provider keeps large state off the heap.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, functions as F, types as T
+from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from churnscope import schema as S
 from churnscope.functions import messages as MF
 from churnscope.operators import messages as MO
+from churnscope.operators import offsets
 from churnscope.session import new_folder
 from churnscope.sources.keyed_table import KeyedTable
-from churnscope.sources.store import write_batches
 from churnscope.sources.tables import table_path
 from churnscope.sources.topic import read_topic_stream
-from churnscope.streaming.runner import hour_window, run_available, run_complete, run_keyed
+from churnscope.streaming.runner import batch_sink, hour_window, read_batches, run_available, run_complete, run_keyed
 
 TOPIC_TABLE = "usage_messages"
-FILES_PER_DAY = 4
 
 
 def distinct_messages(spark: SparkSession, source: str, max_files_per_trigger: int | None = None,
@@ -33,19 +32,15 @@ def distinct_messages(spark: SparkSession, source: str, max_files_per_trigger: i
 
 def land_messages(spark: SparkSession, source: str, raw: str, checkpoint: str,
                   max_files_per_trigger: int | None = None) -> DataFrame:
-    """Append each delivered message once to a raw table partitioned by day of kafka_timestamp.
+    """Append each delivered message once to a raw table partitioned by micro-batch and day of kafka_timestamp.
 
-    The file sink records committed files in its own log, so a restart neither
-    loses nor repeats a message and readers never see a half-written batch.
+    A micro-batch that runs again after a failure replaces its own folder, so
+    a restart neither loses nor repeats a message.
     """
     rows = distinct_messages(spark, source, max_files_per_trigger).select(
-        "topic", "kafka_partition", "kafka_offset", "kafka_timestamp", "value",
-        F.to_date("kafka_timestamp").alias("day"))
-    # A day's messages go to a few tasks, so a batch writes a few files a day rather than one for each task.
-    rows = rows.repartition(F.col("day"), F.pmod("kafka_offset", F.lit(FILES_PER_DAY)))
-    run_available(rows.writeStream.format("parquet").outputMode("append").option("path", raw)
-                  .partitionBy("day"), checkpoint)
-    return spark.read.schema(rows.schema).parquet(raw).select("topic", "kafka_partition", "kafka_offset", "kafka_timestamp", "value")
+        "topic", "kafka_partition", "kafka_offset", "kafka_timestamp", "value", F.to_date("kafka_timestamp").alias("day"))
+    run_available(rows.writeStream.foreachBatch(batch_sink(raw, ["day"])), checkpoint)
+    return read_batches(spark, raw, rows.schema).drop("day", "batch_id")
 
 
 def volume_hourly(spark: SparkSession, source: str, root: str, checkpoint: str,
@@ -89,47 +84,30 @@ def messages_per_customer(spark: SparkSession, source: str, root: str, checkpoin
     return run_keyed(spark, agg, ["customer_id"], root, checkpoint)
 
 
-CARRY_SCHEMA = T.StructType([T.StructField("topic", T.StringType()),
-                             T.StructField("kafka_partition", T.IntegerType()),
-                             T.StructField("carried_max", T.LongType())])
-
+def late_messages_stream(spark: SparkSession, source: str, raw: str, checkpoint: str,
+                         threshold_us: int = 3_600_000_000, max_files_per_trigger: int | None = None) -> DataFrame:
+    """Messages lagging the latest earlier offset of their partition by more than the threshold.
 
-LATE_SCHEMA = "kafka_partition int, kafka_offset long, kafka_timestamp timestamp, lateness_us long"
+    A message with a small offset may arrive after those it makes late, so the
+    stream only lands offsets and times, and the lag is found when reading.
+    """
+    rows = distinct_messages(spark, source, max_files_per_trigger).select("topic", "kafka_partition", "kafka_offset", "kafka_timestamp")
+    run_available(rows.writeStream.foreachBatch(batch_sink(raw)), checkpoint)
+    return MO.late_messages(read_batches(spark, raw, rows.schema), threshold_us)
 
 
-def late_messages_stream(spark: SparkSession, source: str, root: str, checkpoint: str,
-                         threshold_us: int = 3_600_000_000, max_files_per_trigger: int | None = None) -> DataFrame:
-    """Flag messages lagging the latest earlier offset of their partition by more than the threshold.
+def received_offsets(spark: SparkSession, source: str, root: str, checkpoint: str,
+                     max_files_per_trigger: int | None = None) -> DataFrame:
+    """Unbroken runs of received offsets, with all deliveries in them and the offsets lost before them.
 
-    Each micro-batch is checked against the per-partition maximum timestamp of
-    all earlier batches (a small carried table, one row per partition), then
-    within itself. Offsets of a topic partition arrive in increasing order
-    across micro-batches, as a partitioned log delivers them.
+    The stream remembers runs, not messages, so its memory grows with the
+    gaps. A late message closes its gap.
     """
-    carry = KeyedTable(spark, f"{root}/carried", CARRY_SCHEMA)
-    flagged_root = f"{root}/late"
-
-    def process(batch: DataFrame, batch_id: int) -> None:
-        if batch_id in carry.committed_versions():
-            return
-        batch.persist()   # read three times, and computed once
-        try:
-            late = MO.late_messages(batch, threshold_us, carried=carry.current(before=batch_id))
-            write_batches(late.withColumn("batch_id", F.lit(batch_id)), flagged_root)
-            maxima = batch.groupBy("topic", "kafka_partition").agg(F.unix_micros(F.max("kafka_timestamp")).alias("carried_max"))
-            carry.merge(maxima, lambda cur, upd: cur.unionByName(upd).groupBy("topic", "kafka_partition")
-                        .agg(F.max("carried_max").alias("carried_max")), batch_id)
-        finally:
-            batch.unpersist()
-
-    stream = distinct_messages(spark, source, max_files_per_trigger).select(
-        "topic", "kafka_partition", "kafka_offset", "kafka_timestamp")
-    run_available(stream.writeStream.foreachBatch(process), checkpoint)
-    committed = carry.committed_versions()
-    if not committed:
-        return spark.createDataFrame([], LATE_SCHEMA)
-    return (spark.read.schema(f"{LATE_SCHEMA}, batch_id long").parquet(flagged_root).where(F.col("batch_id") <= committed[-1])
-            .select("kafka_partition", "kafka_offset", "kafka_timestamp", "lateness_us"))
+    runs = KeyedTable(spark, root, offsets.RUNS)
+    stream = read_topic_stream(spark, source, max_files_per_trigger=max_files_per_trigger)
+    run_available(stream.select(*S.MESSAGE_IDENTITY).writeStream.foreachBatch(
+        lambda batch, batch_id: runs.merge(offsets.runs_of(batch), lambda current, new: offsets.merged(current.unionByName(new)), batch_id)), checkpoint)
+    return offsets.with_losses(runs.current())
 
 
 def _run(spark: SparkSession, data_dir: str, job, name: str) -> DataFrame:
@@ -165,3 +143,8 @@ def stream_messages_per_customer(spark: SparkSession, data_dir: str) -> DataFram
 def stream_late_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Messages more than an hour behind earlier offsets of their partition."""
     return _run(spark, data_dir, late_messages_stream, "late-messages")
+
+
+def stream_lost_messages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Messages that never arrived, as gaps between runs of received offsets."""
+    return _run(spark, data_dir, received_offsets, "received-offsets")

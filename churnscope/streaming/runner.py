@@ -11,10 +11,11 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession, functions as F
+from pyspark.sql import DataFrame, SparkSession, functions as F, types as T
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from churnscope.sources.keyed_table import BucketedKeyedTable, KeyedTable
+from churnscope.sources.keyed_table import KeyedTable
+from churnscope.sources.store import write_batches
 
 
 def run_available(writer: DataStreamWriter, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
@@ -30,13 +31,6 @@ def replace_all(current: DataFrame, updates: DataFrame) -> DataFrame:
     return updates
 
 
-def replace_keys(key: list[str]) -> Callable[[DataFrame, DataFrame], DataFrame]:
-    """Merge rule for keyed state: rows of updated keys replace the current ones."""
-    def combine(current: DataFrame, updates: DataFrame) -> DataFrame:
-        return current.join(updates.select(*key), key, "left_anti").unionByName(updates)
-    return combine
-
-
 def snapshot_sink(table: KeyedTable) -> Callable[[DataFrame, int], None]:
     """foreachBatch sink for complete-mode aggregates: each batch is a full snapshot."""
     def write(batch: DataFrame, batch_id: int) -> None:
@@ -44,15 +38,6 @@ def snapshot_sink(table: KeyedTable) -> Callable[[DataFrame, int], None]:
     return write
 
 
-def keyed_sink(table, key: list[str]) -> Callable[[DataFrame, int], None]:
-    """foreachBatch sink for update-mode aggregates: upsert the changed keys."""
-    combine = replace_keys(key)
-
-    def write(batch: DataFrame, batch_id: int) -> None:
-        table.merge(batch, combine, batch_id)
-    return write
-
-
 def run_complete(spark: SparkSession, aggregate: DataFrame, root: str, checkpoint: str,
                  trigger: dict | None = None) -> DataFrame:
     """Run a streaming aggregate in complete mode into a snapshot table; return its latest snapshot."""
@@ -62,19 +47,35 @@ def run_complete(spark: SparkSession, aggregate: DataFrame, root: str, checkpoin
     return table.current()
 
 
-def run_keyed(spark: SparkSession, aggregate: DataFrame, key: list[str], root: str, checkpoint: str,
-              trigger: dict | None = None, buckets: int | None = None) -> DataFrame:
-    """Run a keyed streaming aggregate in update mode, upserting into a bucketed keyed
-    table: each micro-batch rewrites only the key buckets its updated keys fall in.
+def batch_sink(path: str, partition_by: list[str] | None = None) -> Callable[[DataFrame, int], None]:
+    """foreachBatch sink that writes each micro-batch's rows into a folder of its own."""
+    def write(batch: DataFrame, batch_id: int) -> None:
+        rows = batch.withColumn("batch_id", F.lit(batch_id)).persist()   # counted, then written
+        try:
+            write_batches(rows, path, rows=rows.count(), partition_by=partition_by)
+        finally:
+            rows.unpersist()
+    return write
+
+
+def read_batches(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    """What ``batch_sink`` wrote, with its batch_id; no rows if there was no batch yet."""
+    schema = T.StructType(schema.fields + [T.StructField("batch_id", T.LongType())])
+    folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    if not folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(folder):
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(path)
+
 
-    The bucket count defaults to ``spark.sql.shuffle.partitions``, which is sized
-    to the data: a few buckets locally, thousands on a large cluster.
+def run_keyed(spark: SparkSession, aggregate: DataFrame, key: list[str], path: str, checkpoint: str, trigger: dict | None = None) -> DataFrame:
+    """Run a keyed streaming aggregate in update mode; return the newest row of each key.
+
+    A micro-batch writes only the keys it changed. Which row is the newest is
+    settled when reading, by one aggregation over what was written.
     """
-    buckets = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    table = BucketedKeyedTable(spark, root, aggregate.schema, key, buckets)
-    run_available(aggregate.writeStream.outputMode("update").foreachBatch(keyed_sink(table, key)),
-                  checkpoint, trigger)
-    return table.current()
+    run_available(aggregate.writeStream.outputMode("update").foreachBatch(batch_sink(path)), checkpoint, trigger)
+    newest = F.max_by(F.struct(*aggregate.columns), "batch_id").alias("newest")
+    return read_batches(spark, path, aggregate.schema).groupBy(*key).agg(newest).select("newest.*")
 
 
 def hour_window(ts: str):

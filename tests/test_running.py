@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from churnscope.operators.buckets import document_store_buckets, equal_count_buckets
-from churnscope.operators.running import RANGE, numbered, with_running_totals
+from churnscope.operators.running import RANGE, numbered, with_previous, with_running_totals
 
 
 @pytest.fixture(autouse=True)
@@ -36,6 +36,17 @@ def test_numbers_have_no_gaps_and_repeat(spark):
     assert {(r.g, r.text): r.n for r in again} == first
 
 
+def test_previous_rows(spark):
+    rng = random.Random(6)
+    rows = [(rng.choice(["a", "a", "a", "b", None]), k if k else None, rng.choice([None, 1, 2])) for k in rng.sample(range(900), 600)]
+    found = with_previous(spark.createDataFrame(rows, "g string, o long, x int"), ["g"], ["o"], ["o", "x"]).collect()
+    expected, last = {}, {}
+    for g, o, x in sorted(rows, key=lambda row: row[1] or 0):
+        expected[g, o] = last.get(g)
+        last[g] = (o, x)
+    assert {(r.g, r.o): r.previous and tuple(r.previous) for r in found} == expected
+
+
 def greedy(values, n, with_null):
     """Buckets of (value, leaves) pairs by walking over the distinct values."""
     order = lambda v: (v is not None, v or 0)

@@ -26,15 +26,3 @@ def test_latest_matches_sql(spark, folder):
     data_dir = os.path.join(os.environ["TEST_DATA_DIR"], folder)
     assert_same(SM.latest_prediction_per_customer(spark, data_dir), data_dir,
                 SM.LATEST_PREDICTION_PER_CUSTOMER_SQL)
-
-
-def test_merge_in_any_batches_gives_same_table(spark, sf001):
-    store = read_store(spark, sf001)
-    whole = store_ops.latest_state(store)
-    parts = store.randomSplit([0.3, 0.3, 0.4], seed=7)
-    state = store_ops.latest_state(parts[2])
-    for p in (parts[1], parts[0]):
-        state = store_ops.merge_latest(state, store_ops.latest_state(p))
-    a = store_ops.latest_report(whole)
-    b = store_ops.latest_report(state)
-    assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
