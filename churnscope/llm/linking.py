@@ -9,6 +9,11 @@ compared by short sketches, a block of items with another block at a time, and
 checked if the sketches are alike. So no link between two groups that share a bucket is lost, and
 a bucket of thousands of near copies costs thousands of comparisons.
 
+Thousands of items may be alike without being linked. If the items' full sets
+are at hand, alike items are therefore not listed in pairs: they form clusters,
+and the sets of a cluster meet in blocks, each pair of blocks in a task of its
+own, which returns links only.
+
 Tables between rounds are written to the shared run folder, so lost executors
 cost a re-run of one round at most.
 """
@@ -29,6 +34,8 @@ BROADCAST_BYTES = 16 << 20
 PAIRS_PER_ITEM = 4         # once the open pairs are that few, they are all checked
 MOST_ROUNDS = 8
 BLOCK_ITEMS = 200
+BLOCK_VALUES = 250_000      # of all sets in a block
+COLUMNS_AT_ONCE = 4096
 LEAST_MERGED = 50           # a round that links fewer than one in so many rows is followed by the last one
 
 
@@ -74,8 +81,76 @@ def components(links: DataFrame) -> DataFrame:
         before = now
 
 
-def _compare_blocks(alike: Callable[[np.ndarray, np.ndarray], np.ndarray]):
-    """Pairs (a, b) of different roots with alike sketches, from rows of two blocks of the same bucket."""
+def _connected(a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """As few pairs as connect the same ids: each id with the smallest one that it reaches."""
+    ids, place = np.unique(np.concatenate([a, b]), return_inverse=True)
+    left, right, least = place[:len(a)], place[len(a):], np.arange(len(ids))
+    while len(left):
+        low, before = np.minimum(least[left], least[right]), least.copy()
+        np.minimum.at(least, left, low)
+        np.minimum.at(least, right, low)
+        least = least[least]
+        if (least == before).all():
+            break
+    joined = least != np.arange(len(ids))
+    return np.stack([ids[least[joined]], ids[joined]])
+
+
+def common_values(one: list[np.ndarray], two: list[np.ndarray]) -> np.ndarray:
+    """How many values each set of one list shares with each of the other, as a product of 0/1 matrices."""
+    sizes = [len(values) for values in one + two]
+    values, column = np.unique(np.concatenate(one + two), return_inverse=True)
+    row = np.repeat(np.arange(len(sizes)), sizes)
+    first = row < len(one)
+    shared = np.zeros(len(values), bool)
+    shared[column[first]] = True
+    shared &= np.bincount(column[~first], minlength=len(values)) > 0
+    kept = shared[column]
+    column, row = (np.cumsum(shared) - 1)[column[kept]], row[kept]
+    order = np.argsort(column)
+    column, row = column[order], row[order]
+    total = np.zeros((len(one), len(two)), np.float32)
+    for start in range(0, int(shared.sum()), COLUMNS_AT_ONCE):
+        part = slice(*np.searchsorted(column, [start, start + COLUMNS_AT_ONCE]))
+        table = np.zeros((len(sizes), COLUMNS_AT_ONCE), np.float32)
+        table[row[part], column[part] - start] = 1
+        total += table[:len(one)] @ table[len(one):].T
+    return total.astype(np.int64)
+
+
+def _link_blocks(linked: Callable[[np.ndarray, np.ndarray, np.ndarray], np.ndarray]):
+    """Links from rows with the items (id, block, set) of one or two blocks; items of different blocks are compared if there are two."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            found = [np.zeros((2, 0), np.int64)]
+            for items in batch.column(0):
+                ids, block, sets = (items.values.field(name) for name in ("id", "block", "set"))
+                ids, block = ids.to_numpy(), block.to_numpy()
+                sets = [values.values.to_numpy() for values in sets]
+                sizes, other = np.array([len(values) for values in sets]), block != block.min()
+                one, two = (np.flatnonzero(~other), np.flatnonzero(other)) if other.any() else (np.arange(len(ids)),) * 2
+                common = common_values([sets[k] for k in one], [sets[k] for k in two])
+                left, right = np.nonzero(linked(common, sizes[one][:, None], sizes[two]))
+                found.append(_connected(ids[one[left]], ids[two[right]]))
+            pairs = np.concatenate(found, axis=1)
+            yield pa.RecordBatch.from_arrays([pa.array(pairs[0]), pa.array(pairs[1])], ["a", "b"])
+    return run
+
+
+def _links_in_clusters(alikes: DataFrame, sets: DataFrame, linked: Callable[[np.ndarray, np.ndarray, np.ndarray], np.ndarray]) -> DataFrame:
+    """Links (a, b) among all items that alike pairs connect."""
+    members = components(alikes)
+    members = members.unionByName(members.select(F.col("root").alias("id"), "root").distinct())
+    clusters = saved(members.join(sets, "id").select("id", F.col("root").alias("cluster"), "set"), "clusters")
+    blocks = clusters.groupBy("cluster").agg(F.ceil(F.sum(F.size("set")) / BLOCK_VALUES).alias("blocks"))
+    block = F.pmod(F.xxhash64("id"), F.col("blocks")).alias("block")
+    met = clusters.join(blocks, "cluster").select("cluster", "id", "set", block, F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)).alias("other"))
+    return (met.groupBy("cluster", F.least("block", "other"), F.greatest("block", "other")).agg(F.collect_list(F.struct("id", "block", "set")).alias("items"))
+            .where("size(items) > 1").select("items").mapInArrow(_link_blocks(linked), "a long, b long"))
+
+
+def _compare_blocks(alike: Callable[[np.ndarray, np.ndarray], np.ndarray], connect: bool):
+    """Pairs (a, b) of different roots with alike sketches, or pairs that connect the same ids, from rows of two blocks of the same bucket."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             sides = []
@@ -91,14 +166,15 @@ def _compare_blocks(alike: Callable[[np.ndarray, np.ndarray], np.ndarray]):
                 open_pairs = roots[one][:, None] != other_roots[two]
                 left, right = np.nonzero(open_pairs & alike(sketches[one], other_sketches[two]))
                 pair = np.stack([ids[one][left], other_ids[two][right]])
-                found.append(np.stack([pair.min(axis=0), pair.max(axis=0)]))
+                found.append(_connected(*pair) if connect else np.stack([pair.min(axis=0), pair.max(axis=0)]))
             pairs = np.unique(np.concatenate(found, axis=1), axis=1)
             yield pa.RecordBatch.from_arrays([pa.array(pairs[0]), pa.array(pairs[1])], ["a", "b"])
     return run
 
 
 def link(buckets: DataFrame, sketches: DataFrame, alike: Callable[[np.ndarray, np.ndarray], np.ndarray],
-         check: Callable[[DataFrame], DataFrame], may_link: Callable[[Column, Column], Column]) -> DataFrame:
+         check: Callable[[DataFrame], DataFrame], may_link: Callable[[Column, Column], Column], sets: DataFrame | None = None,
+         linked: Callable[[np.ndarray, np.ndarray, np.ndarray], np.ndarray] | None = None) -> DataFrame:
     """(id, root) for every item that is linked with another one; root is the smallest id of its group.
 
     buckets: bucket, id, size; only buckets with several ids matter.
@@ -106,6 +182,8 @@ def link(buckets: DataFrame, sketches: DataFrame, alike: Callable[[np.ndarray, n
     alike: says by two tables of sketches, one in each row, which pairs may be linked.
     check: gets a table of pairs (a, b) and returns those that are linked.
     may_link: says by two items' sizes whether a link is possible at all.
+    sets, linked: id and set of all items, if links depend on these alone; linked gets the
+    numbers of common values of many pairs, and the sizes of both sides.
     """
     links, labels, merged = None, None, 0
     for turn in range(MOST_ROUNDS + 1):
@@ -128,11 +206,11 @@ def link(buckets: DataFrame, sketches: DataFrame, alike: Callable[[np.ndarray, n
                            .groupBy("bucket", block).agg(F.collect_list(F.struct("id", "root", "sketch")).alias("items")), "blocks")
             other = blocks.select("bucket", F.col("block").alias("other_block"), F.col("items").alias("other_items"))
             pairs = (blocks.join(other, "bucket").where("block <= other_block").select("items", "other_items")
-                     .mapInArrow(_compare_blocks(alike), "a long, b long").distinct())
+                     .mapInArrow(_compare_blocks(alike, sets is not None), "a long, b long").distinct())
         else:
             pairs = (members.join(open_buckets, "bucket").where("root <> other_root").where(may_link(F.col("size"), F.col("other_size")))
                      .select(F.least("id", "other_id").alias("a"), F.greatest("id", "other_id").alias("b")).distinct())
-        found = saved(check(pairs), "links")
+        found = saved(_links_in_clusters(pairs, sets, linked) if last and sets is not None else check(pairs), "links")
         merged = found.count()
         if merged:
             links = found if links is None else links.union(found)

@@ -139,7 +139,8 @@ def near_duplicates(documents: DataFrame) -> DataFrame:
                 .where(100 * common >= PERCENT * (F.size("left") + F.size("right") - common)).select("a", "b"))
 
     groups = link(buckets, crowded.select("id", "sketch"), _agree, check,
-                  lambda a, b: 100 * F.least(a, b) >= PERCENT * F.greatest(a, b))
+                  lambda a, b: 100 * F.least(a, b) >= PERCENT * F.greatest(a, b), sets.withColumnRenamed("shingles", "set"),
+                  lambda common, left, right: 100 * common >= PERCENT * (left + right - common))
     rooted = (items.select("item", "first_id").join(groups, F.col("item") == F.col("id"), "left")
               .withColumn("root", F.coalesce("root", "item")))
     first = rooted.groupBy("root").agg(F.min("first_id").alias("component_id"))

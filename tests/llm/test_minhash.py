@@ -3,8 +3,10 @@
 import random
 import re
 
+import numpy as np
 import pytest
 
+from churnscope.llm import linking
 from churnscope.llm.minhash import near_duplicate_documents, near_duplicates
 
 
@@ -67,6 +69,26 @@ def test_many_near_copies_are_one_group(spark):
     assert {r.component_id for r in found.collect()} == {0}
 
 
+def test_many_near_copies_just_below_the_threshold(spark, monkeypatch):
+    """Three words changed in 200 give a similarity of 0.73, and more if changes are close together."""
+    monkeypatch.setattr(linking, "BLOCK_VALUES", 30_000)
+    rng = random.Random(12)
+    base, rows = [f"w{k}" for k in range(200)], []
+    for k in range(1000):
+        text = list(base)
+        for place in rng.sample(range(5, 195), 3):
+            text[place] = f"new{k}-{place}"
+        rows.append((k, " ".join(text)))
+    found = near_duplicates(spark.createDataFrame(rows, "doc_id long, text string"))
+    assert sorted(map(tuple, found.collect())) == expected(rows)
+
+
+def test_common_values():
+    rng = random.Random(13)
+    one, two = ([np.array(sorted(rng.sample(range(9000), rng.randint(0, 6000)))) for _ in range(n)] for n in (5, 8))
+    assert linking.common_values(one, two).tolist() == [[len({*a.tolist()} & {*b.tolist()}) for b in two] for a in one]
+
+
 def test_empty_table(spark):
     assert near_duplicates(spark.createDataFrame([], "doc_id long, text string")).count() == 0
 
