@@ -20,6 +20,8 @@ capacity by itself gets a sequence of its own.
 
 from __future__ import annotations
 
+import ctypes
+import gc
 import os
 import struct
 from collections.abc import Iterator
@@ -116,6 +118,15 @@ class _Words(dict):
         return found
 
 
+def _give_back_memory() -> None:
+    """Return what earlier jobs in this Python worker have freed to the system; workers are used again and again."""
+    gc.collect()
+    pa.default_memory_pool().release_unused()
+    trim = getattr(ctypes.CDLL(None), "malloc_trim", None)   # the GNU C library has it
+    if trim:
+        trim(0)
+
+
 def tokenized(documents: DataFrame, tokenizer_json: str, piece_tokens: int) -> DataFrame:
     """documents (doc_id, text) as pieces: doc_id, piece, start, length, ids (little-endian unsigned 32-bit).
 
@@ -126,6 +137,7 @@ def tokenized(documents: DataFrame, tokenizer_json: str, piece_tokens: int) -> D
     end, step = struct.pack("<I", END_ID), 4 * piece_tokens
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        _give_back_memory()
         ids_of = _Words(Tokenizer.from_str(sent.value)).__getitem__
         for batch in batches:
             for first in range(0, batch.num_rows, _BLOCK_ROWS):
