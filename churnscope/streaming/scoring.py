@@ -44,16 +44,17 @@ def score_batch(model: PipelineModel, batch: DataFrame, batch_id: int, store: st
                 model_version: str) -> None:
     rows = classified(batch).persist()
     try:
+        count, bad = rows.agg(F.count(F.lit(1)), F.count("reason")).first()
         rejected = rows.where(F.col("reason").isNotNull()).select(
             "topic", "kafka_partition", "kafka_offset", "kafka_timestamp", "value", "reason",
             F.lit(batch_id).alias("batch_id"))
-        write_batches(rejected, quarantine)
+        write_batches(rejected, quarantine, rows=bad)
         valid = rows.where(F.col("reason").isNull())
         # A message has the same doc_id whenever and wherever it is scored.
         doc_id = F.substring(F.md5(F.concat_ws(":", *S.MESSAGE_IDENTITY)), 1, 24)
         scored = modeling.score(model, valid, ["topic", *SCORED_COLUMNS]).withColumns({
             "doc_id": doc_id, "stored_at": F.current_timestamp(), "model_version": F.lit(model_version), "batch_id": F.lit(batch_id).cast("long")})
-        write_batches(scored.drop("topic"), store)
+        write_batches(scored.drop("topic"), store, rows=count - bad)
     finally:
         rows.unpersist()
 
