@@ -30,6 +30,20 @@ def merged(runs: DataFrame) -> DataFrame:
             .agg(F.min("first_offset").alias("first_offset"), F.max("last_offset").alias("last_offset"), F.sum("deliveries").alias("deliveries")).drop("run"))
 
 
+def in_both(some: DataFrame, others: DataFrame) -> DataFrame:
+    """The offsets (topic, kafka_partition, kafka_offset) that lie in runs of both tables; runs of the same table must not overlap.
+
+    Of two overlapping runs, the one that starts later meets the last run of the
+    other table before it, so one pass in the order of offsets finds all.
+    """
+    runs = some.select(*PARTITION, "first_offset", "last_offset", F.lit(0).alias("side")).unionByName(
+        others.select(*PARTITION, "first_offset", "last_offset", F.lit(1).alias("side")))
+    before = Window.partitionBy(*PARTITION).orderBy("first_offset", "side").rowsBetween(Window.unboundedPreceding, -1)
+    reached = [F.last(F.when(F.col("side") == side, F.col("last_offset")), ignorenulls=True).over(before) for side in (0, 1)]
+    return (runs.withColumn("reached", F.when(F.col("side") == 0, reached[1]).otherwise(reached[0])).where("reached >= first_offset")
+            .select(*PARTITION, F.explode(F.sequence("first_offset", F.least("last_offset", "reached"))).alias("kafka_offset")))
+
+
 def with_losses(runs: DataFrame) -> DataFrame:
     """Merged runs with the number of offsets missing before each; null for a partition's first run."""
     before = F.lag("last_offset").over(Window.partitionBy(*PARTITION).orderBy("first_offset"))

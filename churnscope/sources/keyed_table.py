@@ -25,31 +25,31 @@ class KeyedTable:
         p = jvm.org.apache.hadoop.fs.Path(path)
         return p.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()), p
 
-    def committed_versions(self) -> list[int]:
+    def is_committed(self, version: int) -> bool:
+        fs, marker = self._fs_path(f"{self._version_path(version)}/_SUCCESS")
+        return fs.exists(marker)
+
+    def newest_version(self, before: int | None = None) -> int | None:
+        """The highest committed version, below ``before`` when given."""
         fs, root = self._fs_path(self.root)
-        if not fs.exists(root):
-            return []
-        versions = []
-        for status in fs.listStatus(root):
-            name = status.getPath().getName()
-            if name.startswith("v=") and fs.exists(status.getPath().suffix("/_SUCCESS")):
-                versions.append(int(name[2:]))
-        return sorted(versions)
+        names = [status.getPath().getName() for status in fs.listStatus(root)] if fs.exists(root) else []
+        versions = sorted((int(name[2:]) for name in names if name.startswith("v=")), reverse=True)
+        return next((v for v in versions if (before is None or v < before) and self.is_committed(v)), None)
 
     def _version_path(self, version: int) -> str:
         return f"{self.root}/v={version}"
 
     def current(self, before: int | None = None) -> DataFrame:
         """Latest committed version (below ``before`` when given), or an empty table."""
-        versions = [v for v in self.committed_versions() if before is None or v < before]
-        if not versions:
+        version = self.newest_version(before)
+        if version is None:
             return self.spark.createDataFrame([], self.schema)
-        return self.spark.read.schema(self.schema).parquet(self._version_path(versions[-1]))
+        return self.spark.read.schema(self.schema).parquet(self._version_path(version))
 
     def merge(self, updates: DataFrame, combine: Callable[[DataFrame, DataFrame], DataFrame], version: int) -> bool:
         """Write version ``version`` = combine(previous version, updates). Returns False
         when that version is already committed (a replayed batch)."""
-        if version in self.committed_versions():
+        if self.is_committed(version):
             return False
         merged = combine(self.current(before=version), updates)
         merged.select(*[f.name for f in self.schema.fields]).write.mode("overwrite").parquet(

@@ -1,9 +1,9 @@
 """Streams over the scoring topic: landing, monitoring and per-customer activity.
 
-Every job first drops repeat deliveries by message identity (topic,
-partition, offset) in the checkpointed state store. Lateness is unbounded,
-so no watermark evicts that state; a late message still counts in its own
-hour. The RocksDB state store provider keeps large state off the heap.
+Every job takes each message once, known by topic, partition and offset,
+whatever the delay between repeat deliveries. Counts are written in parts, one
+for each micro-batch, and added up when reading; a late message still counts
+in its own hour.
 """
 
 from __future__ import annotations
@@ -18,18 +18,12 @@ from churnscope.session import new_folder
 from churnscope.sources.keyed_table import KeyedTable
 from churnscope.sources.tables import table_path
 from churnscope.sources.topic import read_topic_stream
-from churnscope.streaming.runner import batch_sink, hour_window, read_batches, run_available, run_complete, run_keyed
+from churnscope.streaming.deliveries import run_new_messages
+from churnscope.streaming.runner import hour_window, run_available
 
 TOPIC_TABLE = "usage_messages"
 
 
-def distinct_messages(spark: SparkSession, source: str, max_files_per_trigger: int | None = None,
-                      transport: str = "table") -> DataFrame:
-    """The topic stream with each message identity once, whatever the delay between repeat deliveries."""
-    stream = read_topic_stream(spark, source, transport, max_files_per_trigger=max_files_per_trigger)
-    return stream.dropDuplicates(S.MESSAGE_IDENTITY)
-
-
 def land_messages(spark: SparkSession, source: str, raw: str, checkpoint: str,
                   max_files_per_trigger: int | None = None) -> DataFrame:
     """Append each delivered message once to a raw table partitioned by micro-batch and day of kafka_timestamp.
@@ -37,51 +31,45 @@ def land_messages(spark: SparkSession, source: str, raw: str, checkpoint: str,
     A micro-batch that runs again after a failure replaces its own folder, so
     a restart neither loses nor repeats a message.
     """
-    rows = distinct_messages(spark, source, max_files_per_trigger).select(
-        "topic", "kafka_partition", "kafka_offset", "kafka_timestamp", "value", F.to_date("kafka_timestamp").alias("day"))
-    run_available(rows.writeStream.foreachBatch(batch_sink(raw, ["day"])), checkpoint)
-    return read_batches(spark, raw, rows.schema).drop("day", "batch_id")
+    rows = lambda messages: messages.select("topic", "kafka_partition", "kafka_offset", "kafka_timestamp", "value", F.to_date("kafka_timestamp").alias("day"))
+    return run_new_messages(spark, source, rows, raw, checkpoint, max_files_per_trigger, ["day"]).drop("day", "batch_id")
 
 
 def volume_hourly(spark: SparkSession, source: str, root: str, checkpoint: str,
                   max_files_per_trigger: int | None = None) -> DataFrame:
-    valid = F.col("reason").isNull()
-    agg = (MF.with_reason(distinct_messages(spark, source, max_files_per_trigger))
-           .groupBy(hour_window("kafka_timestamp").alias("window_start"))
-           .agg(F.count(F.lit(1)).alias("messages"), F.count_if(valid).alias("valid")))
-    return run_complete(spark, agg, root, checkpoint)
+    counts = lambda messages: (MF.with_reason(messages).groupBy(hour_window("kafka_timestamp").alias("window_start"))
+                               .agg(F.count(F.lit(1)).alias("messages"), F.count_if(F.col("reason").isNull()).alias("valid")))
+    parts = run_new_messages(spark, source, counts, root, checkpoint, max_files_per_trigger)
+    return parts.groupBy("window_start").agg(F.sum("messages").alias("messages"), F.sum("valid").alias("valid"))
 
 
 def quarantine_counts_hourly(spark: SparkSession, source: str, root: str, checkpoint: str,
                              max_files_per_trigger: int | None = None) -> DataFrame:
-    rejected = (MF.with_reason(distinct_messages(spark, source, max_files_per_trigger))
-                .where(F.col("reason").isNotNull()))
-    agg = (rejected.groupBy(hour_window("kafka_timestamp").alias("window_start"), "reason")
-           .agg(F.count(F.lit(1)).alias("rejected")))
-    return run_complete(spark, agg, root, checkpoint)
+    counts = lambda messages: (MF.with_reason(messages).where(F.col("reason").isNotNull())
+                               .groupBy(hour_window("kafka_timestamp").alias("window_start"), "reason").agg(F.count(F.lit(1)).alias("rejected")))
+    parts = run_new_messages(spark, source, counts, root, checkpoint, max_files_per_trigger)
+    return parts.groupBy("window_start", "reason").agg(F.sum("rejected").alias("rejected"))
 
 
 def quarantine_reasons_detail(spark: SparkSession, source: str, root: str, checkpoint: str,
                               max_files_per_trigger: int | None = None) -> DataFrame:
-    faults = MF.with_fields_at_fault(distinct_messages(spark, source, max_files_per_trigger), [])
-    return run_complete(spark, faults.groupBy("field").agg(F.count(F.lit(1)).alias("rejected")), root, checkpoint)
+    counts = lambda messages: MF.with_fields_at_fault(messages, []).groupBy("field").agg(F.count(F.lit(1)).alias("rejected"))
+    parts = run_new_messages(spark, source, counts, root, checkpoint, max_files_per_trigger)
+    return parts.groupBy("field").agg(F.sum("rejected").alias("rejected"))
 
 
 def messages_per_customer(spark: SparkSession, source: str, root: str, checkpoint: str,
                           max_files_per_trigger: int | None = None) -> DataFrame:
     """Valid messages, first and last producer time per customer.
 
-    The streaming aggregate combines partial counts inside each task before
-    the state-store shuffle, so a customer sending a large share of all
-    messages does not overload one task.
+    Counts are combined inside each task before any shuffle, so a customer
+    sending a large share of all messages does not overload one task.
     """
-    stream = distinct_messages(spark, source, max_files_per_trigger)
-    decoded = MF.with_reason_and_fields(stream, ["kafka_timestamp"])
-    agg = (decoded.where(F.col("reason").isNull() & F.col("customer_id").isNotNull())
-           .groupBy("customer_id")
-           .agg(F.count(F.lit(1)).alias("messages"), F.min("kafka_timestamp").alias("first_seen"),
-                F.max("kafka_timestamp").alias("last_seen")))
-    return run_keyed(spark, agg, ["customer_id"], root, checkpoint)
+    counts = lambda messages: (MF.with_reason_and_fields(messages, ["kafka_timestamp"]).where(F.col("reason").isNull() & F.col("customer_id").isNotNull())
+                               .groupBy("customer_id").agg(F.count(F.lit(1)).alias("messages"), F.min("kafka_timestamp").alias("first_seen"),
+                                                           F.max("kafka_timestamp").alias("last_seen")))
+    parts = run_new_messages(spark, source, counts, root, checkpoint, max_files_per_trigger)
+    return parts.groupBy("customer_id").agg(F.sum("messages").alias("messages"), F.min("first_seen").alias("first_seen"), F.max("last_seen").alias("last_seen"))
 
 
 def late_messages_stream(spark: SparkSession, source: str, raw: str, checkpoint: str,
@@ -91,9 +79,8 @@ def late_messages_stream(spark: SparkSession, source: str, raw: str, checkpoint:
     A message with a small offset may arrive after those it makes late, so the
     stream only lands offsets and times, and the lag is found when reading.
     """
-    rows = distinct_messages(spark, source, max_files_per_trigger).select("topic", "kafka_partition", "kafka_offset", "kafka_timestamp")
-    run_available(rows.writeStream.foreachBatch(batch_sink(raw)), checkpoint)
-    return MO.late_messages(read_batches(spark, raw, rows.schema), threshold_us)
+    times = lambda messages: messages.select("topic", "kafka_partition", "kafka_offset", "kafka_timestamp")
+    return MO.late_messages(run_new_messages(spark, source, times, raw, checkpoint, max_files_per_trigger), threshold_us)
 
 
 def received_offsets(spark: SparkSession, source: str, root: str, checkpoint: str,

@@ -1,7 +1,6 @@
 """Scoring the message stream with the saved model.
 
-Each message identity is handled once (state-store de-duplication), payloads
-are validated and typed, bad messages go to a quarantine folder with their
+Each message is handled once, however often it is delivered; payloads are validated and typed, bad messages go to a quarantine folder with their
 reason and payload, and good ones are scored on their raw attributes by the
 whole saved pipeline (incoming pre-scaled features are ignored, so nothing is
 scaled twice). Both writes replace the folder of their micro-batch id, so a
@@ -22,8 +21,8 @@ from churnscope.session import new_folder
 from churnscope.sources.registry import Deployed, ModelRegistry
 from churnscope.sources.store import write_batches
 from churnscope.sources.tables import table_path
-from churnscope.streaming.message_streams import TOPIC_TABLE, distinct_messages, land_messages
-from churnscope.streaming.runner import run_available, run_complete
+from churnscope.streaming.deliveries import run_new_messages, run_once_each
+from churnscope.streaming.message_streams import TOPIC_TABLE, land_messages
 
 SCORED_COLUMNS = ["kafka_partition", "kafka_offset", "customer_id"] + S.ATTRIBUTES + [S.LABEL_INDEX]
 
@@ -68,9 +67,8 @@ def score_stream(spark: SparkSession, source: str, model_path: str, store: str,
     """
     model_version = model_version or model_path.rstrip("/").rpartition("/")[2]
     model = modeling.load_model(model_path)   # loaded once, before the stream starts
-    stream = distinct_messages(spark, source, max_files_per_trigger, transport)
-    run_available(stream.writeStream.foreachBatch(
-        lambda batch, batch_id: score_batch(model, batch, batch_id, store, quarantine, model_version)), checkpoint)
+    run_once_each(spark, source, lambda batch, batch_id: score_batch(model, batch, batch_id, store, quarantine, model_version),
+                  checkpoint, max_files_per_trigger, transport)
     return read_scored(spark, store).select(*SCORED_COLUMNS, "prediction", "probability")
 
 
@@ -78,11 +76,13 @@ def live_churn_by_state(spark: SparkSession, source: str, model_path: str, root:
                         max_files_per_trigger: int | None = None) -> DataFrame:
     """Score the stream and keep messages, leavers and leaving rate per state, without the store."""
     model = modeling.load_model(model_path)
-    rows = classified(distinct_messages(spark, source, max_files_per_trigger)).where(F.col("reason").isNull())
-    scored = model.transform(rows.select("state", *S.FEATURES))
-    agg = scored.groupBy("state").agg(F.count(F.lit(1)).alias("messages"),
-                                      F.count_if(F.col("prediction") == F.lit(1.0)).alias("leavers"))
-    counts = run_complete(spark, agg, root, checkpoint)
+
+    def counts_of(messages: DataFrame) -> DataFrame:
+        scored = model.transform(classified(messages).where(F.col("reason").isNull()).select("state", *S.FEATURES))
+        return scored.groupBy("state").agg(F.count(F.lit(1)).alias("messages"), F.count_if(F.col("prediction") == F.lit(1.0)).alias("leavers"))
+
+    parts = run_new_messages(spark, source, counts_of, root, checkpoint, max_files_per_trigger)
+    counts = parts.groupBy("state").agg(F.sum("messages").alias("messages"), F.sum("leavers").alias("leavers"))
     return counts.select("state", "messages", "leavers", percent("leavers", "messages").alias("churn_rate"))
 
 
@@ -106,8 +106,7 @@ def score_stream_with_deployment(spark: SparkSession, source: str, registry: Mod
         if after_batch is not None:
             after_batch(batch_id)
 
-    stream = distinct_messages(spark, source, max_files_per_trigger)
-    run_available(stream.writeStream.foreachBatch(process), checkpoint)
+    run_once_each(spark, source, process, checkpoint, max_files_per_trigger)
     return read_scored(spark, store).select("kafka_partition", "kafka_offset", "customer_id", S.LABEL_INDEX, "model_version",
                                             "prediction", "probability", "batch_id")
 
@@ -120,7 +119,7 @@ def score_message_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_live_churn_by_state(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Live per-state leaving rate of scored messages, kept in streaming state."""
+    """Live per-state leaving rate of scored messages."""
     model = trained_churn_model(spark, data_dir)
     return live_churn_by_state(spark, table_path(data_dir, TOPIC_TABLE), model.path,
                                new_folder(spark, "live-state-result"), new_folder(spark, "live-state-checkpoint"))

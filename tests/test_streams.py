@@ -13,6 +13,7 @@ from churnscope.sources.store import read_store
 from churnscope.streaming import message_streams as MS
 from churnscope.streaming import scoring as SC
 from churnscope.streaming import store_streams as SS
+from churnscope.streaming.deliveries import run_once_each
 from tests.compare import assert_same, bag
 
 
@@ -148,7 +149,6 @@ def test_scoring_stream_equals_batch_scoring(spark, sf001):
 def test_failure_after_write_then_restart_stores_each_row_once(spark, sf001):
     from churnscope.operators import modeling
     from churnscope.plans.models import trained_churn_model
-    from churnscope.streaming.runner import run_available
     model_path = trained_churn_model(spark, sf001).path
     model = modeling.load_model(model_path)
     topic = spark.read.parquet(os.path.join(sf001, "usage_messages.parquet"))
@@ -162,9 +162,8 @@ def test_failure_after_write_then_restart_stores_each_row_once(spark, sf001):
             failed.append(batch_id)
             raise RuntimeError("simulated failure after the batch was written")
 
-    stream = MS.distinct_messages(spark, src, max_files_per_trigger=1)
     with pytest.raises(Exception):
-        run_available(stream.writeStream.foreachBatch(write_then_fail_once), ck)
+        run_once_each(spark, src, write_then_fail_once, ck, max_files_per_trigger=1)
     restarted = SC.score_stream(spark, src, model_path, store, quarantine, ck, max_files_per_trigger=1)
     expected = modeling.score(model, MO.valid_decoded(topic), SC.SCORED_COLUMNS)
     assert failed == [0]
@@ -185,3 +184,9 @@ def test_model_swap_scores_each_message_once_by_one_model(spark, sf0001):
     assert by_batch[min(by_batch)] == {"random_forest"}
     if len(by_batch) > 1:
         assert by_batch[max(by_batch)] == {"gbt"}
+
+
+def test_live_leaving_rate_equals_the_store(spark, sf0001):
+    live = {r["state"]: (r["messages"], r["leavers"]) for r in SC.stream_live_churn_by_state(spark, sf0001).collect()}
+    scored = SC.score_message_stream(spark, sf0001).groupBy("state").agg(F.count(F.lit(1)), F.count_if(F.col("prediction") == 1.0))
+    assert live == {r[0]: (r[1], r[2]) for r in scored.collect()}
