@@ -136,7 +136,8 @@ def leaks(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
 def without_leaks(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
     """The documents that hold no benchmark passage, with all their columns."""
     leaked = saved(leaks(documents, benchmark).select(F.col("text_key").alias("leaked_key")).distinct(), "leaked")
-    return documents.join(sized(leaked), F.xxhash64("text") == F.col("leaked_key"), "left_anti")
+    whole = documents.select(F.struct("*").alias("document"))   # its columns may have any names
+    return whole.join(sized(leaked), F.xxhash64("document.text") == F.col("leaked_key"), "left_anti").select("document.*")
 
 
 def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -192,12 +192,13 @@ def without_repeated_lines(documents: DataFrame) -> DataFrame:
     """The documents with only the first line of each class; those left without a word by it are dropped."""
     gone = (line_classes(documents).where("not kept").groupBy("doc_id", "text_key").agg(F.collect_set("line").alias("gone_lines"))
             .select(F.col("doc_id").alias("gone_id"), F.col("text_key").alias("gone_key"), "gone_lines"))
-    parts = F.split("text", "\n")
+    whole = documents.select(F.struct("*").alias("document"))   # its columns may have any names
+    parts = F.split("document.text", "\n")
     left = F.array_except(F.sequence(F.lit(0), F.size(parts) - 1), "gone_lines")
-    text = F.when(F.col("gone_lines").isNull(), F.col("text")).otherwise(F.array_join(F.transform(left, lambda i: F.get(parts, i)), "\n"))
-    return (documents.join(gone, (F.xxhash64("text") == F.col("gone_key")) & F.col("doc_id").cast("long").eqNullSafe(F.col("gone_id")), "left")
+    text = F.when(F.col("gone_lines").isNull(), F.col("document.text")).otherwise(F.array_join(F.transform(left, lambda i: F.get(parts, i)), "\n"))
+    return (whole.join(gone, (F.xxhash64("document.text") == F.col("gone_key")) & F.col("document.doc_id").cast("long").eqNullSafe(F.col("gone_id")), "left")
             .withColumn("text", text).where(F.col("gone_lines").isNull() | F.col("text").rlike(r"[^\x20\x09-\x0D]"))
-            .select(*documents.columns))
+            .select(*(F.col("text") if name == "text" else F.col("document")[name].alias(name) for name in documents.columns)))
 
 
 def repeated_lines(spark: SparkSession, data_dir: str) -> DataFrame:

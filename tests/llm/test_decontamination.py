@@ -42,6 +42,12 @@ def test_planted_passages(spark, tables):
     assert kept.columns == documents.columns and kept.count() == documents.count() - len({i for i, _ in held}) - 1
 
 
+def test_further_columns_of_any_name(spark, tables):
+    items = spark.createDataFrame(tables[1], ITEMS)
+    documents = spark.createDataFrame([("a", "b", 1, "clean"), ("c", "d", 2, tables[1][0][1])], ["leaked_key", "document", "doc_id", "text"])
+    assert list(map(tuple, without_leaks(documents, items).collect())) == [("a", "b", 1, "clean")]
+
+
 def test_empty_tables(spark, tables):
     none, items = spark.createDataFrame([], DOCUMENTS), spark.createDataFrame(tables[1], ITEMS)
     assert leaks(none, items).count() == 0

@@ -91,6 +91,13 @@ def test_repeats_leave_the_texts(spark):
     assert sorted(map(tuple, found.collect())) == [rows[0], (2, "second text\n", "b"), rows[3], rows[4]]
 
 
+def test_further_columns_of_any_name(spark):
+    columns = ["gone_id", "gone_key", "gone_lines", "document", "text", "doc_id"]
+    rows = [("a", "b", "c", "d", "a line that stands in two documents", k) for k in (1, 2)]
+    found = without_repeated_lines(spark.createDataFrame(rows, columns))
+    assert found.columns == columns and list(map(tuple, found.collect())) == rows[:1]
+
+
 def test_empty_table(spark):
     assert line_classes(spark.createDataFrame([], SCHEMA)).count() == 0
     assert without_repeated_lines(spark.createDataFrame([], SCHEMA)).count() == 0
