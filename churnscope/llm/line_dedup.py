@@ -3,7 +3,9 @@
 A line is what newlines separate; white space and case count. Lines of at
 least ``MIN_CHARS`` characters belong to one class if steps of at most
 ``EDITS`` insertions, deletions or substitutions lead from one to the other.
-Shorter ones say too little to be called repeats and always stay.
+Between two lines of at least ``MIN_WORDS`` words each, an edit concerns a whole
+word, whatever its length; otherwise it concerns a character.
+Lines below ``MIN_CHARS`` say too little to be called repeats and always stay.
 
 Of two lines within EDITS edits, the shorter one, cut into EDITS + 1 segments,
 has at least one segment that the other holds unchanged, shifted by no more
@@ -11,6 +13,8 @@ than the edits before and after it can shift it. So every line is listed
 under its own segments and under the substrings where a segment of an equally
 long or slightly shorter line could lie; lines listed together are compared
 by an edit distance whose bit vectors cover just the diagonals within reach.
+This works alike on words and on characters; lines with about ``MIN_WORDS`` words
+are listed in both ways, as they may meet lines of either sort.
 
 Defined results: a null text has one empty line. The first line of a class
 stays: that of the smallest doc_id (null first), then of the smallest text
@@ -22,6 +26,7 @@ and ignored otherwise.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from zlib import crc32
 
 import numpy as np
 import pyarrow as pa
@@ -34,6 +39,8 @@ from churnscope.sources.tables import read_table
 
 EDITS = 2
 MIN_CHARS = 20
+MIN_WORDS = 25
+_KINDS = 64   # of characters or words, counted in a sketch
 _TOP = np.uint64(1 << 63)
 _ONE = np.uint64(1)
 
@@ -53,8 +60,8 @@ def segment_keys(hashes: RunHashes, starts: np.ndarray, sizes: np.ndarray, edits
     return np.stack(keys, axis=1)
 
 
-def within_edits(left: list[str], right: list[str], edits: int) -> np.ndarray:
-    """For each pair of strings, each longer than that number, whether so many edits lead from one to the other.
+def within_edits(left: list[np.ndarray], right: list[np.ndarray], edits: int) -> np.ndarray:
+    """For each pair of sequences of numbers, each longer than ``edits``, whether so many edits lead from one to the other.
 
     Column j of all distance matrices is worked on at once. Bit 63 - k of a
     vector stands for row j + edits - k, so the vectors slide down with j and
@@ -63,8 +70,8 @@ def within_edits(left: list[str], right: list[str], edits: int) -> np.ndarray:
     if not left:
         return np.zeros(0, bool)
     order = np.argsort([-len(text) for text in right], kind="stable")
-    rows, row_starts, row_sizes = _code_points([left[i] for i in order], edits)
-    columns, column_starts, column_sizes = _code_points([right[i] for i in order], edits)
+    rows, row_starts, row_sizes = _end_to_end([left[i] for i in order], edits)
+    columns, column_starts, column_sizes = _end_to_end([right[i] for i in order], edits)
     distance = np.full(len(left), edits, np.int64)
     up = np.full(len(left), ~((1 << (63 - edits)) - 1) & ((1 << 64) - 1), np.uint64)   # rows where the distance grows downwards
     down = np.zeros(len(left), np.uint64)
@@ -92,15 +99,31 @@ def within_edits(left: list[str], right: list[str], edits: int) -> np.ndarray:
     return out
 
 
-def _code_points(texts: list[str], gap: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """All texts in one array with gaps that equal no character, and each text's start and length."""
-    sizes = np.array([len(text) for text in texts])
-    codes = np.full(sizes.sum() + gap * (len(texts) + 1), 0xFFFFFFFF, np.uint32)
+def _end_to_end(sequences: list[np.ndarray], gap: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """All sequences in one array with gaps that equal no number in them, and each one's start and length."""
+    sizes = np.array([len(sequence) for sequence in sequences])
+    codes = np.full(sizes.sum() + gap * (len(sequences) + 1), 0xFFFFFFFF, np.uint32)
     starts = np.cumsum(sizes + gap) - sizes
-    codes[np.arange(sizes.sum()) + np.repeat(starts - np.cumsum(sizes) + sizes, sizes)] = np.frombuffer("".join(texts).encode("utf-32-le"), np.uint32)
+    codes[np.arange(sizes.sum()) + np.repeat(starts - np.cumsum(sizes) + sizes, sizes)] = np.concatenate(sequences)
     return codes, starts, sizes
 
 
+def characters(line: str) -> np.ndarray:
+    return np.frombuffer(line.encode("utf-32-le"), np.uint32)
+
+
+def same_line(left: list[str], right: list[str]) -> np.ndarray:
+    """Which pairs of lines are within EDITS, by words if both have enough of them and by characters otherwise."""
+    numbers: dict[bytes, int] = {}
+    words = [[[numbers.setdefault(word, len(numbers)) for word in line.encode().split()] for line in lines] for lines in (left, right)]
+    long = np.array([min(len(a), len(b)) >= MIN_WORDS for a, b in zip(*words)], bool)
+    out = np.zeros(len(left), bool)
+    for chosen, sequences in ((np.flatnonzero(long), [[np.array(line, np.uint32) for line in lines] for lines in words]),
+                              (np.flatnonzero(~long), [[characters(line) for line in lines] for lines in (left, right)])):
+        out[chosen] = within_edits(*([side[k] for k in chosen] for side in sequences), EDITS)
+    return out
+
+
 def _lines(chunk: Chunk) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
     """The chunk's code points, where its lines start and end, and how many lines each text has."""
     codes, bounds = chunk.code_points
@@ -110,6 +133,26 @@ def _lines(chunk: Chunk) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray
     return codes, starts, ends, 1 + np.diff(np.searchsorted(breaks, bounds))
 
 
+def _words(codes: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Where the words of all lines start and end; none reaches into another line."""
+    inside = np.concatenate([[False], (codes != 0x20) & ((codes < 0x09) | (codes > 0x0D)), [False]])
+    begins, stops = inside[1:] & ~inside[:-1], inside[:-1] & ~inside[1:]   # texts follow each other without a space
+    begins[starts], stops[ends] = inside[1:][starts], inside[:-1][ends]
+    return np.flatnonzero(begins), np.flatnonzero(stops)
+
+
+def _all_keys(codes: np.ndarray, hashes: RunHashes, starts: np.ndarray, ends: np.ndarray, chosen: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Bucket numbers of the chosen lines, end to end, and how many each line has."""
+    word_starts, word_ends = _words(codes, starts, ends)
+    first, last = np.searchsorted(word_starts, starts), np.searchsorted(word_starts, ends)
+    # A character edit makes one word more at most, so a line of few words may be near one with up to EDITS more.
+    by_words, by_letters = np.flatnonzero(chosen & (last - first >= MIN_WORDS)), np.flatnonzero(chosen & (last - first < MIN_WORDS + EDITS))
+    found = [segment_keys(hashes, starts[by_letters], (ends - starts)[by_letters], EDITS)]
+    found.append(mix(segment_keys(RunHashes(hashes.of(word_starts, word_ends)), first[by_words], (last - first)[by_words], EDITS)))
+    line = np.concatenate([np.repeat(own, keys.shape[1]) for own, keys in zip((by_letters, by_words), found)])
+    return np.concatenate([keys.ravel() for keys in found])[np.argsort(line, kind="stable")], np.bincount(line, minlength=len(starts))
+
+
 def _list_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """doc_id, text_key, line, id, size and, once in a chunk for each long line, its bucket numbers."""
     for batch in batches:
@@ -120,13 +163,13 @@ def _list_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             first = np.zeros(len(ids), bool)
             first[np.unique(ids, return_index=True)[1]] = True
             first &= sizes >= MIN_CHARS
-            keys = segment_keys(hashes, starts[first], sizes[first], EDITS)
-            offsets = np.concatenate([[0], np.cumsum(first * keys.shape[1])]).astype(np.int32)
+            keys, listed = _all_keys(codes, hashes, starts, ends, first)
+            offsets = np.concatenate([[0], np.cumsum(listed)]).astype(np.int32)
             row = pa.array(np.repeat(np.arange(chunk.first, chunk.last), counts))
             number = np.arange(len(ids)) - np.repeat(np.cumsum(counts) - counts, counts)
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0).take(row), batch.column(1).take(row), pa.array(number.astype(np.int32)), pa.array(signed(ids)),
-                 pa.array(sizes.astype(np.int32)), pa.ListArray.from_arrays(pa.array(offsets), pa.array(signed(keys.ravel())))],
+                 pa.array(sizes.astype(np.int32)), pa.ListArray.from_arrays(pa.array(offsets), pa.array(signed(keys)))],
                 ["doc_id", "text_key", "line", "id", "size", "keys"])
 
 
@@ -143,23 +186,27 @@ def _line_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 ["id", "line"])
 
 
-def _count_letters(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """id and sketch: how often characters of each of 64 kinds occur; an edit changes two counts by one at most."""
+def _count_kinds(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """id and sketch: how often characters and words of each kind occur, and whether there are MIN_WORDS; an edit changes two counts by one at most."""
     for batch in batches:
-        sketches = [np.minimum(np.bincount(np.frombuffer(line.encode("utf-32-le"), np.uint32) % 64, minlength=64), 255).astype(np.uint8).tobytes()
-                    for line in batch.column(1).to_pylist()]
+        sketches = []
+        for line in batch.column(1).to_pylist():
+            words = line.encode().split()
+            counts = [np.bincount(kinds % _KINDS, minlength=_KINDS) for kinds in (characters(line), np.array([crc32(word) for word in words], np.int64))]
+            sketches.append(np.minimum(np.concatenate([*counts, [len(words) >= MIN_WORDS]]), 255).astype(np.uint8).tobytes())
         yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(sketches, pa.binary())], ["id", "sketch"])
 
 
 def _close(left: np.ndarray, right: np.ndarray) -> np.ndarray:
     """Which sketches of one table are near enough to which of the other for their lines to be within EDITS."""
-    right = right.astype(np.int16)
-    return np.stack([np.abs(right - sketch).sum(axis=1) <= 2 * EDITS for sketch in left])
+    letters, words, long = right[:, :_KINDS].astype(np.int16), right[:, _KINDS:-1].astype(np.int16), right[:, -1] > 0
+    return np.stack([np.where(long & (sketch[-1] > 0), np.abs(words - sketch[_KINDS:-1]).sum(axis=1), np.abs(letters - sketch[:_KINDS]).sum(axis=1)) <= 2 * EDITS
+                     for sketch in left])
 
 
 def _near(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        near = within_edits(batch.column(2).to_pylist(), batch.column(3).to_pylist(), EDITS)
+        near = same_line(batch.column(2).to_pylist(), batch.column(3).to_pylist())
         yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1)], ["a", "b"]).filter(pa.array(near))
 
 
@@ -177,8 +224,8 @@ def line_classes(documents: DataFrame) -> DataFrame:
                 .join(contents.select(F.col("id").alias("b"), F.col("line").alias("right")), "b")
                 .select("a", "b", "left", "right").mapInArrow(_near, "a long, b long"))
 
-    sketches = saved(contents.mapInArrow(_count_letters, "id long, sketch binary"), "sketches")
-    groups = link(buckets, sketches, _close, check, lambda a, b: F.abs(a - b) <= EDITS)
+    sketches = saved(contents.mapInArrow(_count_kinds, "id long, sketch binary"), "sketches")
+    groups = link(buckets, sketches, _close, check, lambda a, b: F.lit(True))   # a bucket's lines have about the same length
     place = F.struct("doc_id", "text_key", "line")
     long_lines = (lines.drop("keys").join(sized(groups), "id", "left")
                   .withColumn("class_id", F.when(F.col("size") >= MIN_CHARS, F.coalesce("root", "id"))))

@@ -4,7 +4,7 @@ import random
 
 import pytest
 
-from churnscope.llm.line_dedup import MIN_CHARS, line_classes, within_edits, without_repeated_lines
+from churnscope.llm.line_dedup import MIN_CHARS, MIN_WORDS, characters, line_classes, within_edits, without_repeated_lines
 
 SCHEMA = "doc_id long, text string, line string"
 
@@ -32,7 +32,7 @@ def test_edit_distance(edits):
     rng = random.Random(edits)
     left = ["".join(rng.choices("abé", k=rng.randint(8, 40))) for _ in range(1500)]
     right = [edited(rng, text, rng.randint(0, 4)) for text in left]
-    assert within_edits(left, right, edits).tolist() == [distance(a, b) <= edits for a, b in zip(left, right)]
+    assert within_edits(*([characters(text) for text in texts] for texts in (left, right)), edits).tolist() == [distance(a, b) <= edits for a, b in zip(left, right)]
 
 
 @pytest.fixture(scope="module")
@@ -40,10 +40,25 @@ def documents():
     """Made-up texts of a few lines, many of them repeated with up to three edits, and odd rows."""
     rng = random.Random(8)
     pool = ["".join(rng.choices("abcdefgh é", k=rng.randint(5, 60))) for _ in range(60)]
-    texts = ["\n".join(edited(rng, rng.choice(pool), rng.randint(0, 3)) for _ in range(rng.randint(1, 6))) for _ in range(80)]
+    for _ in range(12):   # lines around the number of words from which whole words are compared
+        words = rng.choices(["one", "three", "eleven", "é", "of"], k=MIN_WORDS + rng.randint(-2, 6))
+        for _ in range(5):
+            copy = list(words)
+            for _ in range(rng.randint(0, 3)):
+                at = rng.randrange(len(copy))
+                copy[at:at + rng.randint(0, 1)] = rng.choice([[], ["replacement"], ["two", "more"]])
+            pool.append(" ".join(copy))
+    texts = ["\n".join(edited(rng, rng.choice(pool), rng.randint(0, 3)) for _ in range(rng.randint(1, 6))) for _ in range(110)]
     return [*enumerate(texts), (3, texts[3]), (200, texts[3]), (201, None), (202, ""), (203, "\n \n"), (204, "word\n" * 30), (None, texts[5])]
 
 
+def alike(a, b):
+    words = a.split(), b.split()
+    if min(map(len, words)) >= MIN_WORDS:
+        a, b = words
+    return abs(len(a) - len(b)) <= 2 and distance(a, b) <= 2
+
+
 def kept_lines(rows):
     """(doc_id, text) -> numbers of the lines that stay."""
     rank = lambda i: (i is not None, i or 0)
@@ -58,7 +73,7 @@ def kept_lines(rows):
 
     for x in long:
         for y in long:
-            if abs(len(x[3]) - len(y[3])) <= 2 and find(x) != find(y) and distance(x[3], y[3]) <= 2:
+            if find(x) != find(y) and alike(x[3], y[3]):
                 group[find(x)] = find(y)
     first = {}
     for x in long:
