@@ -18,7 +18,7 @@ from churnscope.sources.tables import written
 RANGE = "range_number"
 
 
-def _in_ranges(df: DataFrame, by: list[str], order: list[str]) -> DataFrame:
+def in_ranges(df: DataFrame, by: list[str], order: list[str]) -> DataFrame:
     """The rows with the number of the range they fall in, written down so that it stays the same in every later use."""
     return written(df.repartitionByRange(*by, *order).withColumn(RANGE, F.spark_partition_id()), "ranges")
 
@@ -45,16 +45,32 @@ def with_running_totals(df: DataFrame, by: list[str], order: list[str], totals:
         earlier = order_of_ranges.rowsBetween(Window.unboundedPreceding, -1)
         return {f"_before_{name}": F.coalesce(F.sum(f"_own_{name}").over(earlier), F.lit(0)) for name in totals}
 
-    rows = _joined(_in_ranges(plain, by, order), by, [F.sum(name).alias(f"_own_{name}") for name in totals], before)
+    rows = _joined(in_ranges(plain, by, order), by, [F.sum(name).alias(f"_own_{name}") for name in totals], before)
     within = Window.partitionBy(*by, RANGE).orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
     running = {name: F.col(f"_before_{name}") + F.sum(name).over(within) for name in totals}
     return rows.withColumns(running).select(*plain.columns, RANGE)
 
 
+def with_running_product(ranged: DataFrame, by: list[str], order: list[str], factor: Column, name: str) -> DataFrame:
+    """``ranged`` with the product of ``factor`` over the rows up to and including its own.
+
+    ``ranged`` has the ranges that with_running_totals gave it, in the same order. Factors lie
+    between 0 and 1 and rows of a group differ in ``order``; so the product never rises.
+    """
+    within = Window.partitionBy(*by, RANGE).orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    rows = ranged.withColumn(name, F.product(factor).over(within))
+
+    def before(order_of_ranges: WindowSpec) -> dict[str, Column]:
+        earlier = order_of_ranges.rowsBetween(Window.unboundedPreceding, -1)
+        return {"_before": F.coalesce(F.product("_last").over(earlier), F.lit(1.0))}
+
+    return _joined(rows, by, [F.min(name).alias("_last")], before).withColumn(name, F.col("_before") * F.col(name)).select(*rows.columns)
+
+
 def with_previous(df: DataFrame, by: list[str], order: list[str], columns: list[str], name: str = "previous") -> DataFrame:
     """``df`` with a struct of the ``columns`` of the row before, in its group; null for the first one."""
     own = F.struct(*columns)
-    rows = _joined(_in_ranges(df, by, order), by, [F.max_by(own, F.struct(*order)).alias("_last")], lambda ranges: {"_carried": F.lag("_last").over(ranges)})
+    rows = _joined(in_ranges(df, by, order), by, [F.max_by(own, F.struct(*order)).alias("_last")], lambda ranges: {"_carried": F.lag("_last").over(ranges)})
     within = Window.partitionBy(*by, RANGE).orderBy(*order)
     return rows.withColumn(name, F.coalesce(F.lag(own).over(within), "_carried")).select(*df.columns, name)
 

@@ -24,8 +24,8 @@ def dedupe_retried_batches(store: DataFrame) -> DataFrame:
                          else F.col(c) for c in store.columns])
 
 
-def latest_state(store: DataFrame) -> DataFrame:
-    """Per customer: the latest stored row (by stored_at, then doc_id) and the row count.
+def latest_state(store: DataFrame, further: list[str] = []) -> DataFrame:
+    """Per customer: the latest stored row (by stored_at, then doc_id), with any further columns, and the row count.
 
     max over a struct orders by its fields left to right. It is a partial
     aggregate, so a customer with a large share of all rows is reduced inside
@@ -33,7 +33,7 @@ def latest_state(store: DataFrame) -> DataFrame:
     """
     return (store.where(F.col("customer_id").isNotNull())
             .groupBy("customer_id")
-            .agg(F.max(F.struct(*LATEST_FIELDS)).alias("latest"), F.count(F.lit(1)).alias("scorings")))
+            .agg(F.max(F.struct(*LATEST_FIELDS, *further)).alias("latest"), F.count(F.lit(1)).alias("scorings")))
 
 
 def latest_report(state: DataFrame, with_probability: bool = True) -> DataFrame:
