@@ -5,7 +5,8 @@ least ``MIN_CHARS`` characters belong to one class if steps of at most
 ``EDITS`` insertions, deletions or substitutions lead from one to the other.
 Between two lines of at least ``MIN_WORDS`` words each, an edit concerns a whole
 word, whatever its length; otherwise it concerns a character.
-Lines below ``MIN_CHARS`` say too little to be called repeats and always stay.
+A shorter line says too little to be near another one: only equal ones are a
+class, and documents keep them. An empty line has no class.
 
 Of two lines within EDITS edits, the shorter one, cut into EDITS + 1 segments,
 has at least one segment that the other holds unchanged, shifted by no more
@@ -211,7 +212,7 @@ def _near(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def line_classes(documents: DataFrame) -> DataFrame:
-    """documents (doc_id, text) as lines: doc_id, text_key, line (from 0), class_id (null for short lines) and kept."""
+    """documents (doc_id, text) as lines: doc_id, text_key, line (from 0), n_chars, class_id (null for empty lines) and kept."""
     texts = documents.select(F.col("doc_id").cast("long"), F.xxhash64("text").alias("text_key"), "text")
     lines = saved(texts.mapInArrow(_list_lines, "doc_id long, text_key long, line int, id long, size int, keys array<long>"), "lines")
     buckets = shared_buckets(lines.select("id", "size", F.explode("keys").alias("bucket")))
@@ -227,17 +228,17 @@ def line_classes(documents: DataFrame) -> DataFrame:
     sketches = saved(contents.mapInArrow(_count_kinds, "id long, sketch binary"), "sketches")
     groups = link(buckets, sketches, _close, check, lambda a, b: F.lit(True))   # a bucket's lines have about the same length
     place = F.struct("doc_id", "text_key", "line")
-    long_lines = (lines.drop("keys").join(sized(groups), "id", "left")
-                  .withColumn("class_id", F.when(F.col("size") >= MIN_CHARS, F.coalesce("root", "id"))))
-    repeated = saved(long_lines.where("class_id is not null").groupBy("class_id").agg(F.count("*").alias("n"), F.min(place).alias("first"))
+    classed = (lines.drop("keys").join(sized(groups), "id", "left")
+               .withColumn("class_id", F.when(F.col("size") > 0, F.coalesce("root", "id"))))
+    repeated = saved(classed.where("class_id is not null").groupBy("class_id").agg(F.count("*").alias("n"), F.min(place).alias("first"))
                      .where("n > 1").drop("n"), "repeated")
-    return (long_lines.join(sized(repeated), "class_id", "left")
-            .select("doc_id", "text_key", "line", "class_id", (F.col("first").isNull() | F.col("first").eqNullSafe(place)).alias("kept")))
+    return (classed.join(sized(repeated), "class_id", "left")
+            .select("doc_id", "text_key", "line", F.col("size").alias("n_chars"), "class_id", (F.col("first").isNull() | F.col("first").eqNullSafe(place)).alias("kept")))
 
 
 def without_repeated_lines(documents: DataFrame) -> DataFrame:
-    """The documents with only the first line of each class; those left without a word by it are dropped."""
-    gone = (line_classes(documents).where("not kept").groupBy("doc_id", "text_key").agg(F.collect_set("line").alias("gone_lines"))
+    """The documents with only the first line of each class of lines with at least MIN_CHARS characters; those left without a word by it are dropped."""
+    gone = (line_classes(documents).where(~F.col("kept") & (F.col("n_chars") >= MIN_CHARS)).groupBy("doc_id", "text_key").agg(F.collect_set("line").alias("gone_lines"))
             .select(F.col("doc_id").alias("gone_id"), F.col("text_key").alias("gone_key"), "gone_lines"))
     whole = documents.select(F.struct("*").alias("document"))   # its columns may have any names
     parts = F.split("document.text", "\n")

@@ -53,51 +53,58 @@ def documents():
 
 
 def alike(a, b):
+    if min(len(a), len(b)) < MIN_CHARS:
+        return a == b
     words = a.split(), b.split()
     if min(map(len, words)) >= MIN_WORDS:
         a, b = words
     return abs(len(a) - len(b)) <= 2 and distance(a, b) <= 2
 
 
-def kept_lines(rows):
-    """(doc_id, text) -> numbers of the lines that stay."""
-    rank = lambda i: (i is not None, i or 0)
+def plain_classes(rows):
+    """The lines of each class, as (doc_id, text, number, line), by comparing all pairs."""
     lines = [(i, t, k, line) for i, t in set(rows) for k, line in enumerate((t or "").split("\n"))]
-    long = [x for x in lines if len(x[3]) >= MIN_CHARS]
-    group = {x: x for x in long}
+    lines = [x for x in lines if x[3]]
+    group = {x: x for x in lines}
 
     def find(x):
         while group[x] != x:
             x = group[x]
         return x
 
-    for x in long:
-        for y in long:
+    for x in lines:
+        for y in lines:
             if find(x) != find(y) and alike(x[3], y[3]):
                 group[find(x)] = find(y)
-    first = {}
-    for x in long:
-        first.setdefault(find(x), []).append(x)
-    least = {k: min(rank(x[0]) for x in own) for k, own in first.items()}
-    return {(x[0], x[1], x[2]) for x in lines if len(x[3]) < MIN_CHARS}, {k: (least[k], own) for k, own in first.items()}
+    classes = {}
+    for x in lines:
+        classes.setdefault(find(x), []).append(x)
+    return classes
 
 
 def test_classes_match_all_pairs(spark, documents):
     found = line_classes(spark.createDataFrame([(*row, "x") for row in documents], SCHEMA)).collect()
-    short, classes = kept_lines(documents)
+    classes = plain_classes(documents)
     assert len(found) == sum(len((t or "").split("\n")) for _, t in documents)
-    assert sum(r.class_id is None for r in found) == sum(len(line) < MIN_CHARS for _, t in documents for line in (t or "").split("\n"))
+    assert sum(r.class_id is None for r in found) == sum(not line for _, t in documents for line in (t or "").split("\n"))
     assert all(r.kept for r in found if r.class_id is None)
     sizes = {}
     for r in found:
         if r.class_id is not None:
             sizes.setdefault(r.class_id, set()).add((r.doc_id, r.text_key, r.line))
-    assert sorted(map(len, sizes.values())) == sorted(len(own) for _, own in classes.values())
+    assert sorted(map(len, sizes.values())) == sorted(map(len, classes.values()))
     for own in sizes.values():
         kept = {(r.doc_id, r.text_key, r.line) for r in found if r.kept} & own
         assert len(kept) == 1 and (next(iter(kept))[0] is None or next(iter(kept))[0] == min(i for i, *_ in own if i is not None) and None not in {i for i, *_ in own})
 
 
+def test_short_repeats_are_reported_and_stay(spark):
+    rows = [(1, "yes\nno", "a"), (2, "yes\nnot", "b")]
+    documents = spark.createDataFrame(rows, SCHEMA)
+    assert sorted((r.doc_id, r.line, r.kept) for r in line_classes(documents).collect()) == [(1, 0, True), (1, 1, True), (2, 0, False), (2, 1, True)]
+    assert sorted(map(tuple, without_repeated_lines(documents).collect())) == rows
+
+
 def test_repeats_leave_the_texts(spark):
     footer = "All rights reserved by nobody, page {} of 9"
     rows = [(1, "first text\n" + footer.format(1), "a"), (2, footer.format(2) + "\nsecond text\n", "b"), (3, footer.format(3), "c"), (4, None, "d"), (5, "", "e")]
