@@ -15,8 +15,9 @@ benchmark. A larger benchmark fills the tables and more places take part; the
 result stays the same.
 
 Words are separated by white space; A-Z count as a-z. Defined results: null
-and empty texts hold nothing. An item of fewer than seven words is too short
-to be told from chance and is found nowhere. Rows of equal id and text are one
+and empty texts hold nothing. An item of fewer than ``LEAST_WORDS`` words is found
+where all of it stands unchanged; as that may well be chance, ``without_leaks`` keeps
+such documents. Rows of equal id and text are one
 document, and of equal item_id and text one item. Further columns are ignored,
 or kept by ``without_leaks``.
 """
@@ -27,7 +28,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from churnscope.llm.linking import saved, sized
@@ -36,6 +37,7 @@ from churnscope.sources.tables import read_table
 
 MASKS = ("1011111", "111001011", "110111001", "11111001")
 LEAST_EQUAL = 10
+LEAST_WORDS = 7   # the shortest mask
 TABLE_BITS = 22
 _FACTOR = np.uint64(0xD6E8FEB86659FD93)
 
@@ -52,22 +54,28 @@ def _masked(words: np.ndarray, mask: str) -> np.ndarray:
     return mix(total)
 
 
-def _seeds(chunk: Chunk, likely=None) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Hashes that pass likely, the texts they are in, and their word positions there."""
-    found = []
-    for mask in MASKS:
+def _seeds(chunk: Chunk, likely=None, short=range(1, LEAST_WORDS)) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Hashes that pass likely, the texts they are in, and their word positions there.
+
+    Without likely, the texts are items. Short ones are hashed whole; texts to search
+    are hashed at every place for each length in short.
+    """
+    found, counts = [], np.diff(chunk.word_bounds)
+    for mask in [*MASKS, *("1" * size for size in short)]:
         hashes = _masked(chunk.words, mask)
         place = np.arange(len(hashes)) if likely is None else np.flatnonzero(likely(hashes))
         text = np.searchsorted(chunk.word_bounds, place, side="right") - 1
         inside = place + len(mask) <= chunk.word_bounds[text + 1]
+        if likely is None and len(mask) < LEAST_WORDS:
+            inside &= counts[text] == len(mask)
         found.append((hashes[place[inside]], text[inside], place[inside] - chunk.word_bounds[text[inside]]))
     return tuple(np.concatenate(column) for column in zip(*found))
 
 
-def _hash_places(batches: Iterator[pa.RecordBatch], likely=None) -> Iterator[pa.RecordBatch]:
+def _hash_places(batches: Iterator[pa.RecordBatch], *search) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for chunk in chunks(batch.column(1)):
-            hashes, text, place = _seeds(chunk, likely)
+            hashes, text, place = _seeds(chunk, *search)
             yield pa.RecordBatch.from_arrays(
                 [pa.array(signed(hashes)), batch.column(0).take(pa.array(chunk.first + text)), pa.array(place)], ["seed", "key", "place"])
 
@@ -101,6 +109,10 @@ def _confirm(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                                          ["doc_id", "text_key", "item_id", "start", "words", "equal_words"])
 
 
+def _word_count(text: str) -> Column:
+    return F.size(F.regexp_extract_all(text, F.lit(r"[^\x20\x09-\x0D]+"), F.lit(0)))
+
+
 def leaks(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
     """A row for each document and benchmark item in it: doc_id, text_key, item_id, first word, words and equal words."""
     context = documents.sparkSession.sparkContext
@@ -112,6 +124,7 @@ def leaks(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
         table[seeds.select(slot.alias("slot")).distinct().toArrow()["slot"].to_numpy()] = True   # never more than the table has slots
         tables.append(table)
     sent = context.broadcast(tables)
+    short = [size for size, in benchmark.select(_word_count("text").alias("size")).where(F.col("size").between(1, LEAST_WORDS - 1)).distinct().collect()]
 
     def places(batches):
         high, low = sent.value
@@ -120,7 +133,7 @@ def leaks(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
             passed = high[hashes >> np.uint64(64 - TABLE_BITS)]
             passed[passed] = low[hashes[passed] & np.uint64((1 << TABLE_BITS) - 1)]
             return passed
-        return _hash_places(batches, likely)
+        return _hash_places(batches, likely, short)
 
     texts = documents.select(F.col("doc_id").cast("long"), F.xxhash64("text").alias("text_key"), F.col("text").cast("binary").alias("text"))
     hits = saved(documents.select(F.xxhash64("text"), "text").mapInArrow(places, "seed long, key long, place long")
@@ -134,8 +147,9 @@ def leaks(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
 
 
 def without_leaks(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
-    """The documents that hold no benchmark passage, with all their columns."""
-    leaked = saved(leaks(documents, benchmark).select(F.col("text_key").alias("leaked_key")).distinct(), "leaked")
+    """The documents that hold no benchmark passage of LEAST_WORDS words or more, with all their columns."""
+    long = benchmark.where(_word_count("text") >= LEAST_WORDS)
+    leaked = saved(leaks(documents, long).select(F.col("text_key").alias("leaked_key")).distinct(), "leaked")
     whole = documents.select(F.struct("*").alias("document"))   # its columns may have any names
     return whole.join(sized(leaked), F.xxhash64("document.text") == F.col("leaked_key"), "left_anti").select("document.*")
 

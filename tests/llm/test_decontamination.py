@@ -42,6 +42,15 @@ def test_planted_passages(spark, tables):
     assert kept.columns == documents.columns and kept.count() == documents.count() - len({i for i, _ in held}) - 1
 
 
+def test_short_items_are_found_unchanged_and_never_drop_a_document(spark):
+    items = spark.createDataFrame([(1, "Paris", 0), (2, "the  capital of France", 0), (3, "a b c d e f", 0), (4, " ", 0)], ITEMS)
+    texts = ["It is paris", "The capital of\nFrance is Paris", "the capital of all France", "a b c d e", "x a b c d e f g", "parish", "France"]
+    documents = spark.createDataFrame([(k, text, 0) for k, text in enumerate(texts)], DOCUMENTS)
+    found = sorted((r.doc_id, r.item_id, r.start, r.words, r.equal_words) for r in leaks(documents, items).collect())
+    assert found == [(0, 1, 2, 1, 1), (1, 1, 5, 1, 1), (1, 2, 0, 4, 4), (4, 3, 1, 6, 6)]
+    assert without_leaks(documents, items).count() == len(texts)
+
+
 def test_further_columns_of_any_name(spark, tables):
     items = spark.createDataFrame(tables[1], ITEMS)
     documents = spark.createDataFrame([("a", "b", 1, "clean"), ("c", "d", 2, tables[1][0][1])], ["leaked_key", "document", "doc_id", "text"])
