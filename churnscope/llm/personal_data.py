@@ -10,10 +10,9 @@ strict patterns found: each such span, rewritten in one of the other ways, is
 an example of personal data, and the proposals of ordinary text are examples of
 the opposite. Proposals that may well be personal data are no examples: those
 that are in the usual form once the disguise is undone, and numbers laid out
-like a phone number without its country code. Both sorts of examples are taken
-in the order of a hash and number at most ``MOST_EXAMPLES``. On a fifth of them,
-the lowest threshold is chosen for each kind of data at which
-``LEAST_PRECISION`` of the accepted examples are personal data.
+like a phone number without its country code. The trees learn from four fifths
+of all examples. On the other fifth, the lowest threshold is chosen for each kind
+of data at which ``LEAST_PRECISION`` of the accepted examples are personal data.
 
 Spans are counted in code points, ends are exclusive. Defined results: a null
 text is empty and holds no span. Repeated rows are judged each; further
@@ -33,11 +32,10 @@ from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from churnscope.llm.linking import saved
+from churnscope.llm.linking import saved, sized
 from churnscope.sources.tables import read_table
 
 KINDS = ("email", "ip", "card", "phone")
-MOST_EXAMPLES = 10_000
 LEAST_PRECISION = 0.98
 _NAME = frozenset("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789._%+-")
 _HOST = re.compile(r"[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+")
@@ -146,15 +144,14 @@ def _find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def _accepted(found: DataFrame) -> DataFrame | None:
     """row and span of the proposals that the trees take for personal data."""
     def examples(spans: DataFrame, label: float) -> DataFrame:
-        return (spans.select("span.kind", "span.features", F.lit(label).alias("label"), F.xxhash64("row", "span.start", "span.kind").alias("order"))
-                .orderBy("order").limit(MOST_EXAMPLES))
+        return spans.select("span.kind", "span.features", F.lit(label).alias("label"), F.xxhash64("row", "span.start", "span.kind").alias("order"))
 
     spans = lambda column: found.select("row", F.explode(column).alias("span"))
     layout = lambda features: F.concat_ws(" ", *(F.get(features, F.lit(k)).cast("string") for k in _LAYOUT)).alias("layout")
-    right = saved(examples(spans("rewritten"), 1.0), "right")
-    phones = right.where(F.col("kind") == KINDS.index("phone")).select("kind", layout("features")).distinct()   # at most MOST_EXAMPLES rows
+    right = examples(spans("rewritten"), 1.0)
+    phones = saved(right.where(F.col("kind") == KINDS.index("phone")).select("kind", layout("features")).distinct(), "phone-layouts")
     wrong = (spans("proposed").where("not span.disguised").select("*", "span.kind", layout("span.features"))
-             .join(F.broadcast(phones), ["kind", "layout"], "left_anti"))
+             .join(sized(phones, 100), ["kind", "layout"], "left_anti"))
     both = saved(right.union(examples(wrong, 0.0)).withColumn("features", array_to_vector("features")), "examples")
     fitted, judged = both.where("order % 5 <> 0"), both.where("order % 5 = 0")
     if fitted.where("label = 1").isEmpty():

@@ -6,6 +6,7 @@ import re
 import time
 
 import pytest
+from pyspark.ml.classification import GBTClassifier
 
 from churnscope.llm.personal_data import KINDS, _apart, personal_data, personal_data_report, strict_spans
 
@@ -68,6 +69,14 @@ def test_much_disguised_data_is_no_counterexample(spark):
         assert sorted(tuple(span)[:3] for span in found[doc_id].added) == wanted
 
 
+def test_trees_learn_from_all_examples(spark, monkeypatch):
+    fit, learnt = GBTClassifier.fit, []
+    monkeypatch.setattr(GBTClassifier, "fit", lambda self, examples: learnt.append(examples.count()) or fit(self, examples))
+    rows = [(k, f"part {1000 + k}-{100000 + k}-{9000 - k} " + " ".join(f"name{k}.{i}@mail.example.org" for i in range(300))) for k in range(50)]
+    personal_data(spark.createDataFrame(rows, "doc_id long, text string"))
+    assert 11_500 < learnt[0] < 12_500   # four fifths of 15,050
+
+
 def test_empty_table(spark):
     assert personal_data(spark.createDataFrame([], "doc_id long, text string")).count() == 0
 
