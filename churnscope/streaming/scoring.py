@@ -88,7 +88,7 @@ def live_churn_by_state(spark: SparkSession, source: str, model_path: str, root:
 
 def score_stream_with_deployment(spark: SparkSession, source: str, registry: ModelRegistry, store: str,
                                  quarantine: str, checkpoint: str, max_files_per_trigger: int | None = None,
-                                 after_batch=None) -> DataFrame:
+                                 after_batch=None, spread: bool = True) -> DataFrame:
     """Score with whichever model is deployed when each micro-batch starts.
 
     A deployment, also one by another application, takes effect between
@@ -106,7 +106,7 @@ def score_stream_with_deployment(spark: SparkSession, source: str, registry: Mod
         if after_batch is not None:
             after_batch(batch_id)
 
-    run_once_each(spark, source, process, checkpoint, max_files_per_trigger)
+    run_once_each(spark, source, process, checkpoint, max_files_per_trigger, spread=spread)
     return read_scored(spark, store).select("kafka_partition", "kafka_offset", "customer_id", S.LABEL_INDEX, "model_version",
                                             "prediction", "probability", "batch_id")
 
@@ -147,7 +147,8 @@ def stream_score_with_model_swap(spark: SparkSession, data_dir: str) -> DataFram
     files_per_batch = max(1, -(-len(spark.read.parquet(raw).inputFiles()) // 3))
     scored = score_stream_with_deployment(spark, raw, registry, new_folder(spark, "store"),
                                           new_folder(spark, "quarantine"), new_folder(spark, "swap-checkpoint"),
-                                          max_files_per_trigger=files_per_batch, after_batch=roll_out)
+                                          max_files_per_trigger=files_per_batch, after_batch=roll_out,
+                                          spread=False)   # the raw table has a file for each day at least
     return scored.drop(S.LABEL_INDEX)
 
 
