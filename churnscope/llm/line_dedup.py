@@ -34,13 +34,16 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from churnscope.llm.linking import link, saved, shared_buckets, sized
-from churnscope.llm.words import Chunk, RunHashes, chunks, mix, signed
+from churnscope.llm.linking import Sides, least_reached, link, saved, sized
+from churnscope.llm.words import Chunk, RunHashes, chunks, give_back_memory, mix, signed
 from churnscope.sources.tables import read_table
 
 EDITS = 2
 MIN_CHARS = 20
 MIN_WORDS = 25
+PARTS = 2048   # of all bucket numbers; one part is sorted at a time
+PAIRS_AT_ONCE = 4096
+_ENTRY = np.dtype([("key", "<u4"), ("id", "<i8")])
 _KINDS = 64   # of characters or words, counted in a sketch
 _TOP = np.uint64(1 << 63)
 _ONE = np.uint64(1)
@@ -115,13 +118,21 @@ def characters(line: str) -> np.ndarray:
 
 def same_line(left: list[str], right: list[str]) -> np.ndarray:
     """Which pairs of lines are within EDITS, by words if both have enough of them and by characters otherwise."""
+    return _same(*_sequences(left + right), np.arange(len(left)), np.arange(len(left), 2 * len(left)))
+
+
+def _sequences(lines: list[str]) -> tuple[list[np.ndarray], list[np.ndarray]]:
+    """Every line as numbers of its words and as code points."""
     numbers: dict[bytes, int] = {}
-    words = [[[numbers.setdefault(word, len(numbers)) for word in line.encode().split()] for line in lines] for lines in (left, right)]
-    long = np.array([min(len(a), len(b)) >= MIN_WORDS for a, b in zip(*words)], bool)
+    return [np.array([numbers.setdefault(word, len(numbers)) for word in line.encode().split()], np.uint32) for line in lines], [characters(line) for line in lines]
+
+
+def _same(words: list[np.ndarray], letters: list[np.ndarray], left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    enough = np.array([len(line) >= MIN_WORDS for line in words], bool)
+    long = enough[left] & enough[right]
     out = np.zeros(len(left), bool)
-    for chosen, sequences in ((np.flatnonzero(long), [[np.array(line, np.uint32) for line in lines] for lines in words]),
-                              (np.flatnonzero(~long), [[characters(line) for line in lines] for lines in (left, right)])):
-        out[chosen] = within_edits(*([side[k] for k in chosen] for side in sequences), EDITS)
+    for chosen, sequences in ((np.flatnonzero(long), words), (np.flatnonzero(~long), letters)):
+        out[chosen] = within_edits([sequences[k] for k in left[chosen]], [sequences[k] for k in right[chosen]], EDITS)
     return out
 
 
@@ -155,27 +166,81 @@ def _all_keys(codes: np.ndarray, hashes: RunHashes, starts: np.ndarray, ends: np
 
 
 def _list_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """doc_id, text_key, line, id, size and, once in a chunk for each long line, its bucket numbers."""
+    """doc_id, text_key, line, id and size of every line."""
+    give_back_memory()
     for batch in batches:
         for chunk in chunks(batch.column(2)):
             codes, starts, ends, counts = _lines(chunk)
-            hashes = RunHashes(codes)
-            ids, sizes = hashes.of(starts, ends), ends - starts
-            first = np.zeros(len(ids), bool)
-            first[np.unique(ids, return_index=True)[1]] = True
-            first &= sizes >= MIN_CHARS
-            keys, listed = _all_keys(codes, hashes, starts, ends, first)
-            offsets = np.concatenate([[0], np.cumsum(listed)]).astype(np.int32)
+            ids = RunHashes(codes).of(starts, ends)
             row = pa.array(np.repeat(np.arange(chunk.first, chunk.last), counts))
             number = np.arange(len(ids)) - np.repeat(np.cumsum(counts) - counts, counts)
             yield pa.RecordBatch.from_arrays(
-                [batch.column(0).take(row), batch.column(1).take(row), pa.array(number.astype(np.int32)), pa.array(signed(ids)),
-                 pa.array(sizes.astype(np.int32)), pa.ListArray.from_arrays(pa.array(offsets), pa.array(signed(keys)))],
-                ["doc_id", "text_key", "line", "id", "size", "keys"])
+                [batch.column(0).take(row), batch.column(1).take(row), pa.array(number.astype(np.int32)), pa.array(signed(ids)), pa.array((ends - starts).astype(np.int32))],
+                ["doc_id", "text_key", "line", "id", "size"])
+
+
+def _list_entries(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """part and entries: bucket numbers with the ids of the long lines listed there, each line once in a chunk."""
+    give_back_memory()
+    for batch in batches:
+        for chunk in chunks(batch.column(0)):
+            codes, starts, ends, _ = _lines(chunk)
+            hashes = RunHashes(codes)
+            ids, first = hashes.of(starts, ends), np.zeros(len(starts), bool)
+            first[np.unique(ids, return_index=True)[1]] = True
+            keys, listed = _all_keys(codes, hashes, starts, ends, first & (ends - starts >= MIN_CHARS))
+            part = (keys % np.uint64(PARTS)).astype(np.uint16)
+            order = np.argsort(part, kind="stable")
+            entries = np.empty(len(keys), _ENTRY)
+            entries["key"], entries["id"] = (keys >> np.uint64(32))[order], np.repeat(signed(ids), listed)[order]
+            counts = np.bincount(part, minlength=PARTS)
+            filled = np.flatnonzero(counts)
+            offsets = np.concatenate([[0], np.cumsum(counts[filled])]) * _ENTRY.itemsize
+            packed = pa.Array.from_buffers(pa.binary(), len(filled), [None, pa.py_buffer(offsets.astype(np.int32)), pa.py_buffer(entries.tobytes())])
+            yield pa.RecordBatch.from_arrays([pa.array(filled.astype(np.int32)), packed], ["part", "entries"])
+
+
+def _several(entries: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Bucket numbers and ids of all buckets with several ids; buckets with the same ids get the same number."""
+    entries = entries[np.argsort(entries["key"], kind="stable")]
+    keys = entries["key"]
+    again = keys[1:] == keys[:-1]
+    entries = entries[np.concatenate([again, [False]]) | np.concatenate([[False], again])]
+    entries = entries[np.lexsort((entries["id"], entries["key"]))]
+    keys, ids = entries["key"], entries["id"]
+    new = np.ones(len(keys), bool)
+    new[1:] = (keys[1:] != keys[:-1]) | (ids[1:] != ids[:-1])
+    keys, ids = keys[new], ids[new]
+    if not len(keys):
+        return ids, ids
+    starts = np.flatnonzero(np.concatenate([[True], keys[1:] != keys[:-1]]))
+    sizes = np.diff(np.concatenate([starts, [len(keys)]]))
+    number = mix(np.add.reduceat(mix(ids.view(np.uint64)), starts) + sizes.astype(np.uint64))
+    several = np.repeat(sizes > 1, sizes)
+    return signed(np.repeat(number, sizes)[several]), ids[several]
+
+
+def _shared_entries(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """bucket and id from rows (part, entries) in the order of their parts."""
+    held, now = [], None
+
+    def found() -> pa.RecordBatch:
+        return pa.RecordBatch.from_arrays([pa.array(column) for column in _several(np.concatenate(held))], ["bucket", "id"])
+
+    for batch in batches:
+        for part, entries in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
+            if part != now and held:
+                yield found()
+                held = []
+            now = part
+            held.append(np.frombuffer(entries, _ENTRY))
+    if held:
+        yield found()
 
 
 def _line_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """id and line of all long lines, once in a chunk."""
+    give_back_memory()
     for batch in batches:
         for chunk in chunks(batch.column(0)):
             codes, starts, ends, _ = _lines(chunk)
@@ -187,15 +252,16 @@ def _line_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 ["id", "line"])
 
 
+def _sketch(line: str) -> bytes:
+    """How often characters and words of each kind occur, and whether there are MIN_WORDS; an edit changes two counts by one at most."""
+    words = line.encode().split()
+    counts = [np.bincount(kinds % _KINDS, minlength=_KINDS) for kinds in (characters(line), np.array([crc32(word) for word in words], np.int64))]
+    return np.minimum(np.concatenate([*counts, [len(words) >= MIN_WORDS]]), 255).astype(np.uint8).tobytes()
+
+
 def _count_kinds(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """id and sketch: how often characters and words of each kind occur, and whether there are MIN_WORDS; an edit changes two counts by one at most."""
     for batch in batches:
-        sketches = []
-        for line in batch.column(1).to_pylist():
-            words = line.encode().split()
-            counts = [np.bincount(kinds % _KINDS, minlength=_KINDS) for kinds in (characters(line), np.array([crc32(word) for word in words], np.int64))]
-            sketches.append(np.minimum(np.concatenate([*counts, [len(words) >= MIN_WORDS]]), 255).astype(np.uint8).tobytes())
-        yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(sketches, pa.binary())], ["id", "sketch"])
+        yield pa.RecordBatch.from_arrays([batch.column(0), pa.array([_sketch(line) for line in batch.column(1).to_pylist()], pa.binary())], ["id", "sketch"])
 
 
 def _close(left: np.ndarray, right: np.ndarray) -> np.ndarray:
@@ -205,6 +271,29 @@ def _close(left: np.ndarray, right: np.ndarray) -> np.ndarray:
                      for sketch in left])
 
 
+def _linked(contents: pa.Array, sides: Sides) -> tuple[np.ndarray, np.ndarray]:
+    """The places of as many lines within EDITS as connect all that are; lines that are connected already are not compared."""
+    lines = contents.to_pylist()
+    sketches = np.frombuffer(b"".join(map(_sketch, lines)), np.uint8).reshape(max(len(lines), 1), -1)
+    sequences, found, waiting, n = _sequences(lines), np.zeros((2, 0), np.int64), [], 0
+    for number, (one, two) in enumerate(sides, 1):
+        left, right = np.nonzero(_close(sketches[one], sketches[two]))
+        pairs = np.stack([one[left], two[right]])
+        waiting.append(pairs[:, pairs[0] < pairs[1]] if one is two else pairs)
+        n += waiting[-1].shape[1]
+        if n < PAIRS_AT_ONCE and number < len(sides):
+            continue   # few pairs take as long as many
+        open_pairs, waiting, n = np.concatenate(waiting, axis=1), [], 0
+        while open_pairs.shape[1]:
+            now = open_pairs[:, :PAIRS_AT_ONCE]
+            found = np.concatenate([found, now[:, _same(*sequences, *now)]], axis=1)
+            open_pairs = open_pairs[:, PAIRS_AT_ONCE:]
+            if open_pairs.shape[1]:
+                root = least_reached(*found, len(lines))
+                open_pairs = open_pairs[:, root[open_pairs[0]] != root[open_pairs[1]]]
+    return tuple(found)
+
+
 def _near(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         near = same_line(batch.column(2).to_pylist(), batch.column(3).to_pylist())
@@ -214,8 +303,9 @@ def _near(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def line_classes(documents: DataFrame) -> DataFrame:
     """documents (doc_id, text) as lines: doc_id, text_key, line (from 0), n_chars, class_id (null for empty lines) and kept."""
     texts = documents.select(F.col("doc_id").cast("long"), F.xxhash64("text").alias("text_key"), "text")
-    lines = saved(texts.mapInArrow(_list_lines, "doc_id long, text_key long, line int, id long, size int, keys array<long>"), "lines")
-    buckets = shared_buckets(lines.select("id", "size", F.explode("keys").alias("bucket")))
+    lines = saved(texts.mapInArrow(_list_lines, "doc_id long, text_key long, line int, id long, size int"), "lines")
+    entries = texts.select("text").mapInArrow(_list_entries, "part int, entries binary").repartition("part").sortWithinPartitions("part")
+    buckets = saved(entries.mapInArrow(_shared_entries, "bucket long, id long").distinct().withColumn("size", F.lit(0)), "buckets")
     wanted = saved(buckets.select("id").distinct(), "wanted")
     contents = saved(texts.select("text").mapInArrow(_line_texts, "id long, line string").join(sized(wanted), "id")
                      .groupBy("id").agg(F.any_value("line").alias("line")), "contents")
@@ -226,9 +316,10 @@ def line_classes(documents: DataFrame) -> DataFrame:
                 .select("a", "b", "left", "right").mapInArrow(_near, "a long, b long"))
 
     sketches = saved(contents.mapInArrow(_count_kinds, "id long, sketch binary"), "sketches")
-    groups = link(buckets, sketches, _close, check, lambda a, b: F.lit(True))   # a bucket's lines have about the same length
+    groups = link(buckets, sketches, _close, check, lambda a, b: F.lit(True),   # a bucket's lines have about the same length
+                  contents.withColumnRenamed("line", "content"), _linked)
     place = F.struct("doc_id", "text_key", "line")
-    classed = (lines.drop("keys").join(sized(groups), "id", "left")
+    classed = (lines.join(sized(groups), "id", "left")
                .withColumn("class_id", F.when(F.col("size") > 0, F.coalesce("root", "id"))))
     repeated = saved(classed.where("class_id is not null").groupBy("class_id").agg(F.count("*").alias("n"), F.min(place).alias("first"))
                      .where("n > 1").drop("n"), "repeated")

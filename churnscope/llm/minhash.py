@@ -27,8 +27,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from churnscope.llm.linking import link, saved, shared_buckets, sized
-from churnscope.llm.words import chunks, mix, signed
+from churnscope.llm.linking import Sides, common_values, link, saved, shared_buckets, sized
+from churnscope.llm.words import chunks, give_back_memory, mix, signed
 from churnscope.sources.tables import read_table
 
 SHINGLE_WORDS = 5
@@ -59,6 +59,7 @@ def signatures(shingles: np.ndarray, starts: np.ndarray, size: int) -> np.ndarra
 
 def _sets(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
     """For each chunk: its ids, every text's sorted distinct shingles, all shingles and their bounds."""
+    give_back_memory()
     for batch in batches:
         for chunk in chunks(batch.column(1)):
             shingles, bounds = chunk.shingles(SHINGLE_WORDS)
@@ -116,6 +117,17 @@ def _alike(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield batch.select([0, 1]).filter(pa.array((left == right).sum(axis=1) >= LEAST_AGREEMENT))
 
 
+def _linked(contents: pa.Array, sides: Sides) -> tuple[np.ndarray, np.ndarray]:
+    """The places of all sets that are similar enough for a link."""
+    sets, found = [values.values.to_numpy() for values in contents], [np.zeros((2, 0), np.int64)]
+    sizes = np.array([len(values) for values in sets])
+    for one, two in sides:
+        common = common_values([sets[k] for k in one], [sets[k] for k in two])
+        left, right = np.nonzero(100 * common >= PERCENT * (sizes[one][:, None] + sizes[two] - common))
+        found.append(np.stack([one[left], two[right]]))
+    return tuple(np.concatenate(found, axis=1))
+
+
 def near_duplicates(documents: DataFrame) -> DataFrame:
     """documents (doc_id, text) as doc_id, n_shingles, component_id (smallest doc_id reachable) and kept."""
     texts = documents.select(F.col("doc_id").cast("long"), "text")
@@ -139,8 +151,7 @@ def near_duplicates(documents: DataFrame) -> DataFrame:
                 .where(100 * common >= PERCENT * (F.size("left") + F.size("right") - common)).select("a", "b"))
 
     groups = link(buckets, crowded.select("id", "sketch"), _agree, check,
-                  lambda a, b: 100 * F.least(a, b) >= PERCENT * F.greatest(a, b), sets.withColumnRenamed("shingles", "set"),
-                  lambda common, left, right: 100 * common >= PERCENT * (left + right - common))
+                  lambda a, b: 100 * F.least(a, b) >= PERCENT * F.greatest(a, b), sets.withColumnRenamed("shingles", "content"), _linked)
     rooted = (items.select("item", "first_id").join(groups, F.col("item") == F.col("id"), "left")
               .withColumn("root", F.coalesce("root", "item")))
     first = rooted.groupBy("root").agg(F.min("first_id").alias("component_id"))

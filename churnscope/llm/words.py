@@ -11,6 +11,8 @@ then mixed. Equal words have equal hashes everywhere, on every executor.
 
 from __future__ import annotations
 
+import ctypes
+import gc
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import cached_property
@@ -38,6 +40,9 @@ def mix(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(31))
 
 
+_MIXED = mix(np.arange(1 << 13, dtype=np.uint64) + _BASE)   # for the characters of most alphabets
+
+
 def _power_table(base: np.uint64, size: int) -> np.ndarray:
     table = _powers.get(int(base))
     if table is None or len(table) < size:
@@ -132,7 +137,11 @@ class RunHashes:
 
     def __init__(self, values: np.ndarray):
         self._sums = np.zeros(len(values) + 1, np.uint64)
-        np.cumsum(mix(values.astype(np.uint64) + _BASE) * _power_table(_BASE, len(values))[:len(values)], out=self._sums[1:])
+        mixed = _MIXED[np.minimum(values, len(_MIXED) - 1)] if values.dtype == np.uint32 else mix(values.astype(np.uint64) + _BASE)
+        if values.dtype == np.uint32:
+            rare = np.flatnonzero(values >= len(_MIXED))
+            mixed[rare] = mix(values[rare].astype(np.uint64) + _BASE)
+        np.cumsum(mixed * _power_table(_BASE, len(values))[:len(values)], out=self._sums[1:])
         self._shifts = _power_table(_BASE_INVERSE, len(values) + 1)
 
     def of(self, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
@@ -140,6 +149,15 @@ class RunHashes:
         return mix((self._sums[ends] - self._sums[starts]) * self._shifts[starts])
 
 
+def give_back_memory() -> None:
+    """Return what earlier jobs in this Python worker have freed to the system; workers are used again and again."""
+    gc.collect()
+    pa.default_memory_pool().release_unused()
+    trim = getattr(ctypes.CDLL(None), "malloc_trim", None)   # the GNU C library has it
+    if trim:
+        trim(0)
+
+
 def text_bytes(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The UTF-8 bytes of a text column, end to end, and len(column) + 1 bounds in them."""
     column = pc.fill_null(column.cast(pa.large_string()), "")

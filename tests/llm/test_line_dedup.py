@@ -2,8 +2,11 @@
 
 import random
 
+import numpy as np
+import pyarrow as pa
 import pytest
 
+from churnscope.llm import line_dedup, linking
 from churnscope.llm.line_dedup import MIN_CHARS, MIN_WORDS, characters, line_classes, within_edits, without_repeated_lines
 
 SCHEMA = "doc_id long, text string, line string"
@@ -120,6 +123,27 @@ def test_further_columns_of_any_name(spark):
     assert found.columns == columns and list(map(tuple, found.collect())) == rows[:1]
 
 
+def test_near_lines_are_not_listed_in_pairs():
+    """400 near lines in two blocks, and some further away, give one link for each line that joins another."""
+    rng = random.Random(9)
+    lines = sorted({edited(rng, "a line that many made-up texts share", rng.randint(0, 4)) for _ in range(400)})
+    rows = [[{"id": k, "block": k % blocks, "content": line} for k, line in enumerate(lines)] for blocks in (2, 1)]
+    items = pa.array(rows, pa.list_(pa.struct([("id", pa.int64()), ("block", pa.int64()), ("content", pa.string())])))
+    for row, apart in ((0, True), (1, False)):
+        batch = pa.RecordBatch.from_arrays([items.slice(row, 1)], ["items"])
+        (found,) = linking._links_in_blocks(line_dedup._linked)(iter([batch]))
+        near = [(a, b) for a in range(len(lines)) for b in range(a) if (not apart or (a - b) % 2) and alike(lines[a], lines[b])]
+        wanted = linking.least_reached(*np.array(near).T, len(lines))
+        assert linking.least_reached(*(column.to_numpy() for column in found.columns), len(lines)).tolist() == wanted.tolist()
+        assert found.num_rows == sum(wanted != np.arange(len(lines))) < len(near)
+
+
+def test_buckets_with_the_same_lines_are_one():
+    entries = np.array([(1, 7), (1, 8), (2, 8), (2, 7), (2, 7), (3, 7), (3, 7), (4, 9), (5, 9), (5, 7)], line_dedup._ENTRY)
+    buckets, ids = line_dedup._several(entries)
+    assert sorted(ids.tolist()) == [7, 7, 7, 8, 8, 9] and len(set(buckets.tolist())) == 2
+
+
 def test_empty_table(spark):
     assert line_classes(spark.createDataFrame([], SCHEMA)).count() == 0
     assert without_repeated_lines(spark.createDataFrame([], SCHEMA)).count() == 0

@@ -89,6 +89,18 @@ def test_common_values():
     assert linking.common_values(one, two).tolist() == [[len({*a.tolist()} & {*b.tolist()}) for b in two] for a in one]
 
 
+def test_short_sets_meet_in_small_blocks(spark):
+    """A cluster of 2,500 short sets is no single block, though it holds few values."""
+    contents = spark.createDataFrame([(k, list(range(5))) for k in range(2500)], "id long, content array<long>")
+
+    def linked(values, sides):
+        raise ValueError(f"largest side {max(len(side) for pair in sides for side in pair)}")
+
+    alikes = spark.range(1, 2500).selectExpr("0L a", "id b")
+    with pytest.raises(Exception, match=r"largest side \d{1,3}\b"):
+        linking._links_in_clusters(alikes, contents, linked).collect()
+
+
 def test_empty_table(spark):
     assert near_duplicates(spark.createDataFrame([], "doc_id long, text string")).count() == 0
 
