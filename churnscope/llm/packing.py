@@ -20,8 +20,6 @@ capacity by itself gets a sequence of its own.
 
 from __future__ import annotations
 
-import ctypes
-import gc
 import os
 import struct
 from collections.abc import Iterator
@@ -33,6 +31,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+from churnscope.llm.words import give_back_memory
 from churnscope.sources.tables import read_table
 
 TOKENIZER_FILE = "word_bpe_49k.json"
@@ -118,15 +117,6 @@ class _Words(dict):
         return found
 
 
-def _give_back_memory() -> None:
-    """Return what earlier jobs in this Python worker have freed to the system; workers are used again and again."""
-    gc.collect()
-    pa.default_memory_pool().release_unused()
-    trim = getattr(ctypes.CDLL(None), "malloc_trim", None)   # the GNU C library has it
-    if trim:
-        trim(0)
-
-
 def tokenized(documents: DataFrame, tokenizer_json: str, piece_tokens: int) -> DataFrame:
     """documents (doc_id, text) as pieces: doc_id, piece, start, length, ids (little-endian unsigned 32-bit).
 
@@ -137,7 +127,7 @@ def tokenized(documents: DataFrame, tokenizer_json: str, piece_tokens: int) -> D
     end, step = struct.pack("<I", END_ID), 4 * piece_tokens
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        _give_back_memory()
+        give_back_memory()
         ids_of = _Words(Tokenizer.from_str(sent.value)).__getitem__
         for batch in batches:
             for first in range(0, batch.num_rows, _BLOCK_ROWS):
@@ -148,6 +138,8 @@ def tokenized(documents: DataFrame, tokenizer_json: str, piece_tokens: int) -> D
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(column, kind) for column, kind in zip(zip(*rows), (pa.int64(), pa.int32(), pa.int64(), pa.int64(), pa.binary()))],
                     ["doc_id", "piece", "start", "length", "ids"])
+        del ids_of   # with all words that the task remembers
+        give_back_memory()
 
     return documents.select(F.col("doc_id").cast("long"), F.col("text").cast("binary")).mapInArrow(run, _PIECES)
 

@@ -2,6 +2,7 @@
 
 import re
 
+import pyarrow as pa
 import pytest
 
 import corpus_pipeline
@@ -32,3 +33,15 @@ def test_empty_documents(spark, sf001):
     docs = spark.read.parquet(f"{sf001}/documents.parquet").where("false")
     for _, stage in corpus_pipeline.STAGES:
         assert stage(spark, docs, sf001).count() == 0
+
+
+def test_written_tables_reach_python_in_small_batches(spark):
+    def sizes(batches):
+        for batch in batches:
+            yield pa.RecordBatch.from_arrays([pa.array([batch.nbytes])], ["size"])
+
+    name = "spark.sql.execution.arrow.maxBytesPerBatch"
+    before = spark.conf.get(name)
+    texts = spark.range(0, 3000, 1, 1).selectExpr("repeat('abcdefgh', 1000) text")
+    assert max(row["size"] for row in saved(texts.mapInArrow(sizes, "size long"), "sizes").collect()) < 10 << 20
+    assert spark.conf.get(name) == before
