@@ -153,6 +153,7 @@ def pack(pieces: DataFrame, groups: int, capacity: Capacity) -> DataFrame:
         ends = np.cumsum(lengths[order])
         starts = ends - lengths[order]
         first = np.searchsorted(sequence[order], sequence[order])
+        give_back_memory()
         return (table.drop(["group"]).take(order)
                 .append_column("sequence_id", pa.array((table["group"][0].as_py() << 32) + sequence[order]))
                 .append_column("offset", pa.array(starts - starts[first])))

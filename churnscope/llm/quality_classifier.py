@@ -7,7 +7,8 @@ function of a sparse dot product.
 
 Training reads at most ``max_training_rows`` labelled texts, taken in the
 order of a hash of their ids, so the sample is repeatable and the fit is one
-bounded task. Scoring reads every text whole.
+bounded task. That task keeps the texts' features in a temporary file, so its
+memory doesn't depend on their length. Scoring reads every text whole.
 
 Defined results: a null or empty text has only the bias as feature and gets
 its score; labels that are null are ignored; an id labelled more than once
@@ -18,15 +19,17 @@ input are ignored.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+import tempfile
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
+from typing import BinaryIO
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from churnscope.llm.words import Chunk, chunks, run_hashes
+from churnscope.llm.words import Chunk, chunks, give_back_memory, run_hashes
 from churnscope.sources.tables import read_table
 
 MAX_TRAINING_ROWS = 20_000
@@ -67,12 +70,24 @@ def _features(chunk: Chunk, bits: int) -> tuple[np.ndarray, np.ndarray]:
 
 def fit_weights(texts: pa.Array, labels: np.ndarray, settings: Settings) -> np.ndarray:
     """One weight for each feature, from labelled texts in the order given."""
-    examples = []
-    for chunk in chunks(texts, keep_case=True):
-        features, bounds = _features(chunk, settings.bits)
-        for i, (a, b) in enumerate(zip(bounds[:-1], bounds[1:])):
-            index, count = np.unique(features[a:b], return_counts=True)
-            examples.append((index.astype(np.int32), (count / np.sqrt(b - a)).astype(np.float32), labels[chunk.first + i]))
+    with tempfile.TemporaryFile() as file:
+        return _fit_examples(file, _write_examples(file, [(texts, labels)], settings), settings)
+
+
+def _write_examples(file: BinaryIO, batches: Iterable[tuple[pa.Array, np.ndarray]], settings: Settings) -> list[tuple[int, float]]:
+    """Write each text's distinct features and their values; returns how many there are and the label."""
+    written = []
+    for texts, labels in batches:
+        for chunk in chunks(texts, keep_case=True):
+            features, bounds = _features(chunk, settings.bits)
+            for i, (a, b) in enumerate(zip(bounds[:-1], bounds[1:])):
+                index, count = np.unique(features[a:b], return_counts=True)
+                file.write(index.astype(np.int32).tobytes() + (count / np.sqrt(b - a)).astype(np.float32).tobytes())
+                written.append((len(index), labels[chunk.first + i]))
+    return written
+
+
+def _fit_examples(file: BinaryIO, written: list[tuple[int, float]], settings: Settings) -> np.ndarray:
     z, n = np.zeros(1 << settings.bits), np.zeros(1 << settings.bits)
 
     def weights(z, n):
@@ -80,7 +95,9 @@ def fit_weights(texts: pa.Array, labels: np.ndarray, settings: Settings) -> np.n
         return -np.sign(z) * np.maximum(np.abs(z) - settings.l1, 0) / steps
 
     for _ in range(settings.passes):
-        for index, value, label in examples:
+        file.seek(0)
+        for size, label in written:
+            index, value = np.frombuffer(file.read(4 * size), np.int32), np.frombuffer(file.read(4 * size), np.float32)
             own_z, own_n = z[index], n[index]
             w = weights(own_z, own_n)
             gradient = (_logistic(w @ value) - label) * value
@@ -105,9 +122,11 @@ def train(documents: DataFrame, labels: DataFrame, settings: Settings = Settings
             .repartition(1).sortWithinPartitions(F.xxhash64("doc_id"), "text").select("text", "label"))
 
     def fit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        table = pa.Table.from_batches(batches, pa.schema([("text", pa.string()), ("label", pa.float64())]))
-        texts = pa.concat_arrays(table["text"].cast(pa.large_string()).chunks or [pa.array([], pa.large_string())])
-        found = fit_weights(texts, table["label"].to_numpy(), settings)
+        give_back_memory()
+        with tempfile.TemporaryFile() as file:
+            written = _write_examples(file, ((batch.column(0), batch.column(1).to_numpy()) for batch in batches), settings)
+            found = _fit_examples(file, written, settings)
+        give_back_memory()
         yield pa.RecordBatch.from_pydict({"weights": [found.tobytes()]})
 
     fitted = rows.mapInArrow(fit, "weights binary").collect()

@@ -2,6 +2,7 @@
 
 import math
 import random
+import tracemalloc
 
 import numpy as np
 import pyarrow as pa
@@ -80,3 +81,17 @@ def test_held_out_accuracy(spark, sf001):
     judged = [(r.predicted, labels[r.doc_id]) for r in quality_scores(spark, sf001).where("held_out").collect() if labels.get(r.doc_id) is not None]
     share = sum(label for _, label in judged) / len(judged)
     assert sum(a == b for a, b in judged) / len(judged) > max(share, 1 - share)
+
+
+def test_memory_does_not_grow_with_the_texts():
+    def peak(texts):
+        rng = np.random.default_rng(1)
+        made = pa.array([" ".join(map(str, rng.integers(0, 1 << 40, 6000))) for _ in range(texts)])
+        tracemalloc.start()
+        fit_weights(made, np.arange(texts) % 2, Settings(passes=1))
+        found = tracemalloc.get_traced_memory()[1]
+        tracemalloc.stop()
+        return found
+
+    peak(30)
+    assert peak(600) < 1.2 * peak(60)
