@@ -9,9 +9,10 @@ words after each word sum to exactly one.
 Every word and every pair of the training texts is part of the model. Those that
 make up at least ``LEAST_SHARE`` of all training tokens form its core: whatever
 the corpus, there are never more than 1 / LEAST_SHARE of either, so the core can
-be sent to every task. All others stay in tables, spread by word and pair, that
-the texts' rarer words and pairs are joined with. What the core holds changes
-where a number is looked up, never the result.
+be sent to every task. All other pairs are dealt by their first word into buckets
+that fit into a task, where the texts' rarer words and pairs are looked up. What
+the core holds changes where a number is looked up, never the result. Pairs travel
+packed, a bucket's share of many texts in one row.
 
 Defined results: a null or empty text is one end token. Repeated rows count
 and are scored each; further columns are ignored. Without training texts,
@@ -25,6 +26,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -35,10 +37,21 @@ from churnscope.sources.tables import read_table
 LEAST_SHARE = 2e-7
 DISCOUNTED_UP_TO = 5
 COUNTED_BYTES = 8 << 20   # more text at once gives fewer rows with the same word
+BUCKET_TOKENS = 2_000_000   # so many training tokens' pairs are in one bucket
+SPREAD = 20   # pairs that begin with one word of the core lie in another bucket for each 1 / SPREAD of a bucket's tokens
 END = 0   # the end token's number; the core's words follow, and any other word's number is its hash, below 0
 _TOP = np.uint64(1 << 63)
 
 
+def _look_up(ordered: np.ndarray, asked: np.ndarray, *results: np.ndarray) -> tuple[np.ndarray, ...]:
+    """Whether each asked number is among the ordered ones, and what it has there in each of results, or else 0."""
+    if not len(ordered):
+        return np.zeros(len(asked), bool), *(np.zeros(len(asked), result.dtype) for result in results)
+    at = np.minimum(np.searchsorted(ordered, asked), len(ordered) - 1)
+    found = ordered[at] == asked
+    return found, *(np.where(found, result[at], 0) for result in results)
+
+
 @dataclass
 class Vocabulary:
     """The core's words in order, the counts of the end token and of these words, and totals over all words."""
@@ -47,36 +60,84 @@ class Vocabulary:
     counts: np.ndarray
     tokens: int     # all training tokens
     types: int      # all distinct training tokens
+    parts: int      # buckets that pairs are dealt into
 
     def numbers(self, words: np.ndarray) -> np.ndarray:
-        if not len(self.words):
-            return words
-        at = np.minimum(np.searchsorted(self.words, words), len(self.words) - 1)
-        return np.where(self.words[at] == words, at + END + 1, words)
+        found, numbers = _look_up(self.words, words, np.arange(len(self.words)) + END + 1)
+        return np.where(found, numbers, words)
+
+    def core_counts(self, numbers: np.ndarray) -> np.ndarray:
+        return np.where(numbers >= 0, self.counts[np.maximum(numbers, 0)], 0)
 
     @property
     def total(self) -> int:
         """What add-one chances are fractions of; one is for all words that no training text has."""
         return self.tokens + self.types + 1
 
+    def buckets(self, before: np.ndarray, after: np.ndarray) -> np.ndarray:
+        """Where pairs belong. All pairs that begin with the same word outside the core are together."""
+        parts = (1 + SPREAD * self.parts * self.core_counts(before) // max(self.tokens, 1)).astype(np.uint64)
+        mixed = mix(mix(before.view(np.uint64)) + mix(after.view(np.uint64)) % parts)
+        return signed(mixed % np.uint64(self.parts))
+
 
 @dataclass
 class PairModel:
-    """Logarithms for the core: each word's weight for backing off, and what a seen pair gains over backing off."""
+    """Discounts by count and, in logarithms for the core: each word's weight for backing off, what a seen
+    pair that begins with it gains besides its own count, and what the core's pairs gain over backing off."""
 
+    factors: np.ndarray
     weights: np.ndarray
+    lifts: np.ndarray
     pairs: np.ndarray
     gains: np.ndarray
 
     def look_up(self, before: np.ndarray, after: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """What the core adds to each token's single-word score, and whether it holds the pair."""
-        weights = np.where(before >= 0, self.weights[np.maximum(before, 0)], 0)
-        if not len(self.pairs):
-            return weights, np.zeros(len(before), bool)
-        pairs = np.where((before >= 0) & (after >= 0), before << 32 | after, -1)
-        at = np.minimum(np.searchsorted(self.pairs, pairs), len(self.pairs) - 1)
-        held = self.pairs[at] == pairs
-        return weights + np.where(held, self.gains[at], 0), held
+        held, gains = _look_up(self.pairs, _codes(before, after), self.gains)
+        return np.where(before >= 0, self.weights[np.maximum(before, 0)], 0) + gains, held
+
+
+def _codes(before: np.ndarray, after: np.ndarray) -> np.ndarray:
+    """One number for each pair, from 0 on if both words are in the core."""
+    mixed = mix(mix(before.view(np.uint64)) + after.view(np.uint64)) | _TOP
+    return np.where((before | after) >= 0, before << 32 | after, signed(mixed))
+
+
+def _pack(*columns: np.ndarray) -> bytes:
+    """Columns of 64-bit numbers, compressed byte by byte: the upper bytes of small numbers take no room."""
+    sizes = np.array([len(columns), *map(len, columns)])
+    planes = b"".join(column.view(np.uint8).reshape(-1, 8).T.tobytes() for column in columns)
+    return sizes.tobytes() + pa.compress(planes, codec="zstd", asbytes=True)
+
+
+def _unpack(data: bytes) -> list[np.ndarray]:
+    count = int(np.frombuffer(data, np.int64, 1)[0])
+    ends = 8 * np.cumsum(np.frombuffer(data, np.int64, count, 8))
+    planes = np.frombuffer(pa.decompress(data[8 + 8 * count:], int(ends[-1]), codec="zstd", asbytes=True), np.uint8)
+    return [np.ascontiguousarray(part.reshape(8, len(part) // 8).T).view(np.int64).ravel() for part in np.split(planes, ends[:-1])]
+
+
+def _pack_pairs(before: np.ndarray, after: np.ndarray, *others: np.ndarray) -> bytes:
+    """Pairs in the order of their codes, and further columns."""
+    codes = _codes(before, after)
+    rare = np.searchsorted(codes, 0)
+    return _pack(before[:rare], after[:rare], np.diff(codes[rare:], prepend=0), *others)
+
+
+def _unpack_pairs(data: bytes) -> list[np.ndarray]:
+    before, after, steps, *others = _unpack(data)
+    codes = np.cumsum(steps)
+    return [np.concatenate([before, codes >> 32]), np.concatenate([after, codes & 0xFFFFFFFF]), *others]
+
+
+def _deal(vocabulary: Vocabulary, before: np.ndarray, after: np.ndarray, *others: np.ndarray) -> tuple[np.ndarray, list[bytes]]:
+    """The buckets that the pairs belong to, and each one's pairs with their further columns."""
+    buckets = vocabulary.buckets(before, after)
+    order = np.lexsort((_codes(before, after), buckets))
+    columns = [column[order] for column in (before, after, *others)]
+    found, starts = np.unique(buckets[order], return_index=True)
+    return found, [_pack_pairs(*(column[a:b] for column in columns)) for a, b in zip(starts, [*starts[1:], len(order)])]
 
 
 def _hashes(chunk: Chunk) -> np.ndarray:
@@ -110,7 +171,7 @@ def count_words(texts: DataFrame) -> tuple[DataFrame, Vocabulary]:
     held = counts.where(F.col("n") >= LEAST_SHARE * tokens).toArrow()   # at most 1 / LEAST_SHARE rows
     hashes, own = held["word"].to_numpy(), held["n"].to_numpy()
     order = np.argsort(hashes)
-    return counts, Vocabulary(hashes[order], np.concatenate([[ends], own[order]]), tokens, types + (ends > 0))
+    return counts, Vocabulary(hashes[order], np.concatenate([[ends], own[order]]), tokens, types + (ends > 0), 1 + tokens // BUCKET_TOKENS)
 
 
 def discounts(counts_of_counts: dict[int, int]) -> np.ndarray:
@@ -125,112 +186,158 @@ def discounts(counts_of_counts: dict[int, int]) -> np.ndarray:
     return out
 
 
+def _weigh(seen: np.ndarray, used: np.ndarray, taken: np.ndarray, total: int) -> tuple[np.ndarray, np.ndarray]:
+    """Logarithms for words that occur seen times: the weight for backing off, and what a seen pair gains besides its own count.
+
+    used: the discounted counts of the pairs; taken: counts, plus one each, of the distinct words that follow.
+    """
+    left = 1 - used / seen
+    full = left < 1e-9   # where no pair is discounted, one more sighting of something else is assumed
+    weights = np.log10(np.where(full, 1 / (seen + 1), left) * total / (total - taken))
+    return weights, -np.log10(seen + full) - weights
+
+
+def _discounted(n: np.ndarray, factors: np.ndarray) -> np.ndarray:
+    return n * np.where(n <= DISCOUNTED_UP_TO, factors[np.minimum(n, DISCOUNTED_UP_TO)], 1)
+
+
 def fit_pairs(texts: DataFrame, words: DataFrame, vocabulary: Vocabulary) -> tuple[DataFrame, PairModel]:
     """Count all neighbours in texts (text) and normalise the chances after each word.
 
-    Returns the table of everything outside the core (term, gain, n) and the core.
-    A term is a pair, or a word with its weight for backing off and its count n.
+    Returns the table of all pairs (bucket, pairs, few), a row for each bucket, and the core.
+    Its pairs are packed with their counts and, for second words outside the core, these words' counts.
     """
-    context = texts.sparkSession.sparkContext
-    sent = context.broadcast(vocabulary)
+    sent = texts.sparkSession.sparkContext.broadcast(vocabulary)
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
         for batch in batches:
             for chunk in chunks(batch.column(0), size=COUNTED_BYTES):
                 before, after, _ = _neighbours(chunk, sent.value)
-                _, first, counts = np.unique(mix(mix(before.view(np.uint64)) + after.view(np.uint64)), return_index=True, return_counts=True)
-                before, after = before[first], after[first]
-                after_n = np.where(after >= 0, sent.value.counts[np.maximum(after, 0)], 0)
-                yield pa.RecordBatch.from_arrays([pa.array(before), pa.array(after), pa.array(counts), pa.array(after_n)], ["before", "after", "n", "after_n"])
-
-    pairs = saved(texts.select("text").mapInArrow(count, "before long, after long, n long, after_n long")
-                  .groupBy("before", "after").agg(F.sum("n").alias("n"), F.max("after_n").alias("after_n")), "pairs")
-    few = pairs.where(F.col("n") <= DISCOUNTED_UP_TO + 1).groupBy("n").count().collect()
-    factors = F.lit(discounts({row["n"]: row["count"] for row in few}).tolist())
-    discounted = F.col("n") * F.when(F.col("n") <= DISCOUNTED_UP_TO, F.get(factors, F.col("n").cast("int"))).otherwise(1.0)
-    rare = pairs.where("after < 0").drop("after_n").join(words.select(F.col("word").alias("after"), F.col("n").alias("after_n")), "after")
-    pairs = pairs.where("after >= 0").unionByName(rare)
-
-    # Where no pair is discounted, one more sighting of something else is assumed.
-    left = 1 - F.col("used") / F.col("seen")
-    full = left < 1e-9
-    weight = F.log10(F.when(full, 1 / (F.col("seen") + 1)).otherwise(left) * vocabulary.total / (vocabulary.total - F.col("taken")))
-    contexts = saved(pairs.groupBy("before").agg(F.sum("n").alias("seen"), F.sum(discounted).alias("used"), F.sum(F.col("after_n") + 1).alias("taken"))
-                     .select("before", "seen", weight.alias("weight"), (-F.log10(F.col("seen") + full.cast("int")) - weight).alias("lift")), "contexts")
-    core = contexts.where("before >= 0").toArrow()   # at most 1 / LEAST_SHARE rows and the end token
-    weights, lifts = np.zeros((2, len(vocabulary.counts)))
-    weights[core["before"].to_numpy()], lifts[core["before"].to_numpy()] = core["weight"].to_numpy(), core["lift"].to_numpy()
-    known_lifts = context.broadcast(lifts)
+                _, first, counts = np.unique(_codes(before, after), return_index=True, return_counts=True)
+                yield before[first], after[first], counts
 
-    def lift(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for pairs in counted(batches):
+            buckets, packed = _deal(sent.value, *pairs)
+            yield pa.RecordBatch.from_arrays([pa.array(buckets), pa.array(packed, pa.binary())], ["bucket", "pairs"])
+
+    def rare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """The words outside the core whose counts a bucket needs."""
+        for before, after, _ in counted(batches):
+            before, after = before[after < 0], after[after < 0]
+            yield pa.RecordBatch.from_arrays([pa.array(sent.value.buckets(before, after)), pa.array(after)], ["bucket", "word"])
+
+    def merge(table: pa.Table) -> pa.Table:
+        parts = [_unpack_pairs(data) for data in table["pairs"].drop_null().to_pylist()]
+        before, after, n = map(np.concatenate, zip(*parts))
+        _, first, place = np.unique(_codes(before, after), return_index=True, return_inverse=True)
+        before, after, n = before[first], after[first], np.bincount(place, n).astype(np.int64)
+        known, at = np.unique(table["word"].drop_null().to_numpy(), return_index=True)
+        after_n = _look_up(known, after, table["n"].drop_null().to_numpy()[at])[1]
+        few = np.bincount(np.minimum(n, DISCOUNTED_UP_TO + 2), minlength=DISCOUNTED_UP_TO + 3)[:-1]
+        return pa.table({"bucket": table["bucket"][:1], "pairs": pa.array([_pack_pairs(before, after, n, after_n)], pa.binary()), "few": [few.tolist()]})
+
+    partial = texts.select("text").mapInArrow(count, "bucket long, pairs binary")
+    needed = texts.select("text").mapInArrow(rare, "bucket long, word long").join(words, "word").select("bucket", "word", "n")
+    pairs = saved(partial.unionByName(needed, allowMissingColumns=True).groupBy("bucket").applyInArrow(merge, "bucket long, pairs binary, few array<long>"), "pairs")
+    few = pairs.select(F.posexplode("few")).groupBy("pos").agg(F.sum("col").alias("n")).collect()
+    factors = discounts({row["pos"]: row["n"] for row in few})
+
+    def totals(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            own = known_lifts.value[batch.column(0).to_numpy()]
-            yield pa.RecordBatch.from_arrays([*batch.columns[:2], pa.array(batch.column(2).to_numpy() + own)], ["before", "after", "gain"])
-
-    def gains(some: DataFrame) -> DataFrame:
-        alone = some.select("before", "after", (F.log10(discounted) - F.log10((F.col("after_n") + 1) / vocabulary.total)).alias("gain"))
-        return (alone.where("before >= 0").mapInArrow(lift, "before long, after long, gain double")
-                .unionByName(alone.where("before < 0").join(contexts, "before").select("before", "after", (F.col("gain") + F.col("lift")).alias("gain"))))
-
-    in_core = (F.col("n") >= LEAST_SHARE * vocabulary.tokens) & (F.col("before") >= 0) & (F.col("after") >= 0)
-    held = gains(pairs.where(in_core)).toArrow()   # at most 1 / LEAST_SHARE rows
-    codes = held["before"].to_numpy() << 32 | held["after"].to_numpy()
+            for data in batch.column(0):
+                before, after, n, after_n = _unpack_pairs(data.as_py())
+                after_n = after_n + sent.value.core_counts(after)
+                own = before >= 0
+                found, place = np.unique(before[own], return_inverse=True)
+                sums = [np.bincount(place, values[own], len(found)) for values in (_discounted(n, factors), after_n + 1)]
+                yield pa.RecordBatch.from_arrays([pa.array(column) for column in (found, *sums)], ["before", "used", "taken"])
+
+    def frequent(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for data in batch.column(0):
+                before, after, n, _ = _unpack_pairs(data.as_py())
+                own = (n >= LEAST_SHARE * sent.value.tokens) & ((before | after) >= 0)
+                yield pa.RecordBatch.from_arrays([pa.array(before[own]), pa.array(after[own]), pa.array(n[own])], ["before", "after", "n"])
+
+    # Both have at most 1 / LEAST_SHARE rows, and one for the end token.
+    contexts = pairs.select("pairs").mapInArrow(totals, "before long, used double, taken double").groupBy("before").agg(F.sum("used").alias("used"), F.sum("taken").alias("taken")).toArrow()
+    core = pairs.select("pairs").mapInArrow(frequent, "before long, after long, n long").toArrow()
+    weights, lifts = np.zeros((2, len(vocabulary.counts)))
+    at = contexts["before"].to_numpy()
+    weights[at], lifts[at] = _weigh(vocabulary.counts[at], contexts["used"].to_numpy(), contexts["taken"].to_numpy(), vocabulary.total)
+    before, after, n = (column.to_numpy() for column in core.columns)
+    codes = _codes(before, after)
     order = np.argsort(codes)
-    terms = gains(pairs.where(~in_core)).select(_term("before", "after"), "gain", F.lit(None).cast("long").alias("n")).unionByName(
-        contexts.where("before < 0").select(_term("before", F.lit(None).cast("long")), F.col("weight").alias("gain"), F.col("seen").alias("n")))
-    return terms, PairModel(weights, codes[order], held["gain"].to_numpy()[order])
+    gains = _gains(n, vocabulary.counts[after], lifts[before], factors, vocabulary.total)
+    return pairs, PairModel(factors, weights, lifts, codes[order], gains[order])
 
 
-def _term(before: Column | str, after: Column | str) -> Column:
-    """One number for a pair, or for a single word if after is null."""
-    return F.xxhash64(before, after).alias("term")
+def _gains(n: np.ndarray, after_n: np.ndarray, lifts: np.ndarray, factors: np.ndarray, total: int) -> np.ndarray:
+    """What pairs seen n times gain over backing off to their second words."""
+    return np.log10(_discounted(n, factors)) - np.log10((after_n + 1) / total) + lifts
 
 
-def score_texts(documents: DataFrame, terms: DataFrame, vocabulary: Vocabulary, model: PairModel) -> DataFrame:
+def score_texts(documents: DataFrame, pairs: DataFrame, vocabulary: Vocabulary, model: PairModel) -> DataFrame:
     """documents (doc_id, text) with n_tokens, n_known, base_score (single words, add-one) and score."""
     context = documents.sparkSession.sparkContext
     known, fitted = context.broadcast(vocabulary), context.broadcast(model)
 
-    def whole(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        logs = np.log10(known.value.counts + 1.0)
+    def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """For each chunk of texts, what the core tells of them, and what to look up in each bucket."""
+        number, logs = TaskContext.get().partitionId() << 32, np.log10(known.value.counts + 1.0)
         for batch in batches:
-            for chunk in chunks(batch.column(2)):
+            for chunk in chunks(batch.column(1), size=COUNTED_BYTES):
                 before, after, starts = _neighbours(chunk, known.value)
                 gains, held = fitted.value.look_up(before, after)
-                total = lambda values: pa.array(np.add.reduceat(values, starts))
-                rare = np.add.reduceat(after < 0, starts, dtype=np.int64)
                 sizes = np.diff(chunk.word_bounds) + 1
-                own = slice(chunk.first, chunk.last)
-                ends_known = int(known.value.counts[END] > 0)
-                yield pa.RecordBatch.from_arrays(
-                    [batch.column(0)[own], batch.column(1)[own], pa.array(sizes), pa.array(sizes - rare - 1 + ends_known),
-                     total((after < 0) + (~held).astype(np.int64)), total(np.where(after >= 0, logs[np.maximum(after, 0)], 0)), total(gains)],
-                    ["doc_id", "key", "n_tokens", "n_common", "n_asked", "common", "core"])
-
-    def outside(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """The pairs and, without a second word, the words that the core doesn't hold."""
-        for batch in batches:
-            for chunk in chunks(batch.column(1)):
-                before, after, starts = _neighbours(chunk, known.value)
-                pairs, words = np.flatnonzero(~fitted.value.look_up(before, after)[1]), np.flatnonzero(after < 0)
-                text = np.searchsorted(starts, np.concatenate([pairs, words]), side="right") - 1 + chunk.first
-                second = pa.array(np.concatenate([after[pairs], after[words]]), mask=np.arange(len(text)) >= len(pairs))
+                common = sizes - np.add.reduceat(after < 0, starts, dtype=np.int64) - int(known.value.counts[END] == 0)
+                own = _pack(sizes, common, np.add.reduceat(np.where(after >= 0, logs[np.maximum(after, 0)], 0), starts), np.add.reduceat(gains, starts))
+                text = np.repeat(np.arange(len(sizes)), sizes)
+                buckets, asked = _deal(known.value, before[~held], after[~held], text[~held])
+                ids = batch.column(0)[chunk.first:chunk.last].to_pylist()
                 yield pa.RecordBatch.from_arrays(
-                    [batch.column(0).take(pa.array(text)), pa.array(np.concatenate([before[pairs], after[words]])), second], ["key", "before", "after"])
-
-    key = F.xxhash64("doc_id", "text").alias("key")
-    texts = documents.select(F.col("doc_id").cast("long"), key, "text").mapInArrow(
-        whole, "doc_id long, key long, n_tokens long, n_common long, n_asked long, common double, core double")
-    asked = (documents.select(key, "text").mapInArrow(outside, "key long, before long, after long").select("key", _term("before", "after"))
-             .join(terms, "term", "left").groupBy("key")
-             .agg(F.count("*").alias("found"), F.count("n").alias("seen"), F.sum(F.log10(F.col("n") + 1)).alias("logs"), F.sum("gain").alias("gains")))
-    # Rows with equal id and text share a key, so their terms were found once for each of them.
-    copies = F.col("found") / F.col("n_asked")
-    each = lambda column: F.coalesce(F.col(column) / copies, F.lit(0.0))
-    base = F.col("common") + each("logs") - F.col("n_tokens") * float(np.log10(vocabulary.total))
-    return texts.join(asked, "key", "left").select(
-        "doc_id", "n_tokens", (F.col("n_common") + F.round(each("seen"))).cast("long").alias("n_known"),
-        base.alias("base_score"), (base + F.col("core") + each("gains")).alias("score"))
+                    [pa.array([number % known.value.parts, *buckets]), pa.array([number] * (1 + len(asked))), pa.array([None, *asked], pa.binary()),
+                     pa.array([ids] + [None] * len(asked), pa.list_(pa.int64())), pa.array([own] + [None] * len(asked), pa.binary())],
+                    ["bucket", "chunk", "found", "doc_ids", "own"])
+                number += 1
+
+    def answer(asked: pa.Table, bucket: pa.Table) -> pa.Table:
+        """The sums over each text's pairs in a bucket: known words outside the core, their logarithms, and gains."""
+        total, factors = known.value.total, fitted.value.factors
+        before, after, n, after_n = _unpack_pairs(bucket["pairs"][0].as_py()) if len(bucket) else np.zeros((4, 0), np.int64)
+        after_n = after_n + known.value.core_counts(after)
+        rare = before < 0
+        words, place = np.unique(before[rare], return_inverse=True)
+        seen, used, taken = (np.bincount(place, values[rare], len(words)) for values in (n, _discounted(n, factors), after_n + 1))
+        weights, rare_lifts = _weigh(seen, used, taken, total)
+        lifts = fitted.value.lifts[np.maximum(before, 0)]
+        lifts[rare] = rare_lifts[place]
+        codes, gains = _codes(before, after), _gains(n, after_n, lifts, factors, total)
+
+        def sums(data: bytes | None) -> bytes | None:
+            if data is None:
+                return None
+            first, second, text = _unpack_pairs(data)
+            gained = _look_up(codes, _codes(first, second), gains)[1]
+            found, weight, logs = _look_up(words, first, weights, np.log10(seen + 1))
+            texts, at = np.unique(text, return_inverse=True)
+            return _pack(texts, *(np.bincount(at, values, len(texts)) for values in (found, logs, gained + weight)))
+
+        return pa.table({"chunk": asked["chunk"], "found": pa.array(map(sums, asked["found"].to_pylist()), pa.binary()), "doc_ids": asked["doc_ids"], "own": asked["own"]})
+
+    def add_up(table: pa.Table) -> pa.Table:
+        sizes, common, logs, gains = _unpack(table["own"].drop_null()[0].as_py())
+        sums = np.stack([common, logs.view(float), gains.view(float)])
+        for data in table["found"].drop_null().to_pylist():
+            texts, *more = _unpack(data)
+            sums[:, texts] += np.stack(more).view(float)
+        base = sums[1] - sizes * np.log10(known.value.total)
+        return pa.table({"doc_id": table["doc_ids"].drop_null().combine_chunks().flatten(), "n_tokens": sizes, "n_known": sums[0].astype(np.int64), "base_score": base, "score": base + sums[2]})
+
+    answers = (documents.select(F.col("doc_id").cast("long"), "text").mapInArrow(ask, "bucket long, chunk long, found binary, doc_ids array<long>, own binary")
+               .groupBy("bucket").cogroup(pairs.groupBy("bucket")).applyInArrow(answer, "chunk long, found binary, doc_ids array<long>, own binary"))
+    return answers.groupBy("chunk").applyInArrow(add_up, "doc_id long, n_tokens long, n_known long, base_score double, score double")
 
 
 def held_out(doc_id: Column | str = "doc_id") -> Column:
@@ -243,6 +350,6 @@ def text_likelihoods(spark: SparkSession, data_dir: str) -> DataFrame:
     documents = read_table(spark, data_dir, "documents")
     training = documents.where(~held_out()).select("text")
     words, vocabulary = count_words(training)
-    terms, model = fit_pairs(training, words, vocabulary)
-    found = score_texts(documents, terms, vocabulary, model)
+    pairs, model = fit_pairs(training, words, vocabulary)
+    found = score_texts(documents, pairs, vocabulary, model)
     return found.select("doc_id", held_out().alias("held_out"), "n_tokens", "n_known", F.lit(vocabulary.tokens).cast("long").alias("train_tokens"), "base_score", "score")

@@ -74,6 +74,21 @@ def test_every_pair_counts_whatever_the_core_holds(spark, monkeypatch, share):
         assert math.isclose(row.score, sum(math.log10(chance(*pair)) for pair in zip([None, *own], own)), rel_tol=1e-9)
 
 
+def test_pairs_lie_packed_in_buckets(spark, monkeypatch):
+    rng = np.random.default_rng(2)
+    texts = spark.createDataFrame([(i, " ".join(f"w{int(k)}" for k in rng.zipf(1.3, 300) % 5000)) for i in range(100)], "doc_id long, text string")
+    found = []
+    for tokens in (1_000_000, 2000):
+        monkeypatch.setattr(language_model, "BUCKET_TOKENS", tokens)
+        words, vocabulary = count_words(texts)
+        pairs, model = fit_pairs(texts, words, vocabulary)
+        sizes = [len(row.pairs) for row in pairs.collect()]
+        assert len(sizes) == 1 + vocabulary.tokens // tokens and max(sizes) < 3 * sum(sizes) / len(sizes)
+        assert sum(sizes) < 10 * vocabulary.tokens
+        found.append([row.score for row in score_texts(texts, pairs, vocabulary, model).orderBy("doc_id").collect()])
+    assert np.allclose(*found, rtol=1e-12)
+
+
 def test_odd_rows(spark):
     schema = "doc_id long, text string, word string"
     texts = spark.createDataFrame([(1, "a b a b", ""), (2, None, "")], schema)
