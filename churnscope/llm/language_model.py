@@ -132,12 +132,12 @@ def _unpack_pairs(data: bytes) -> list[np.ndarray]:
 
 
 def _deal(vocabulary: Vocabulary, before: np.ndarray, after: np.ndarray, *others: np.ndarray) -> tuple[np.ndarray, list[bytes]]:
-    """The buckets that the pairs belong to, and each one's pairs with their further columns."""
+    """The buckets that pairs, in the order of their codes, belong to, and each one's pairs with their further columns."""
     buckets = vocabulary.buckets(before, after)
-    order = np.lexsort((_codes(before, after), buckets))
-    columns = [column[order] for column in (before, after, *others)]
-    found, starts = np.unique(buckets[order], return_index=True)
-    return found, [_pack_pairs(*(column[a:b] for column in columns)) for a, b in zip(starts, [*starts[1:], len(order)])]
+    order = np.argsort(buckets.astype(np.min_scalar_type(vocabulary.parts)), kind="stable")   # small numbers sort faster
+    buckets, columns = buckets[order], [column[order] for column in (before, after, *others)]
+    starts = np.flatnonzero(np.diff(buckets, prepend=-1))
+    return buckets[starts], [_pack_pairs(*(column[a:b] for column in columns)) for a, b in zip(starts, [*starts[1:], len(order)])]
 
 
 def _hashes(chunk: Chunk) -> np.ndarray:
@@ -209,21 +209,20 @@ def fit_pairs(texts: DataFrame, words: DataFrame, vocabulary: Vocabulary) -> tup
     """
     sent = texts.sparkSession.sparkContext.broadcast(vocabulary)
 
-    def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    def neighbours(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         for batch in batches:
             for chunk in chunks(batch.column(0), size=COUNTED_BYTES):
-                before, after, _ = _neighbours(chunk, sent.value)
-                _, first, counts = np.unique(_codes(before, after), return_index=True, return_counts=True)
-                yield before[first], after[first], counts
+                yield _neighbours(chunk, sent.value)[:2]
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for pairs in counted(batches):
-            buckets, packed = _deal(sent.value, *pairs)
+        for before, after in neighbours(batches):
+            _, first, counts = np.unique(_codes(before, after), return_index=True, return_counts=True)
+            buckets, packed = _deal(sent.value, before[first], after[first], counts)
             yield pa.RecordBatch.from_arrays([pa.array(buckets), pa.array(packed, pa.binary())], ["bucket", "pairs"])
 
     def rare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """The words outside the core whose counts a bucket needs."""
-        for before, after, _ in counted(batches):
+        for before, after in neighbours(batches):
             before, after = before[after < 0], after[after < 0]
             yield pa.RecordBatch.from_arrays([pa.array(sent.value.buckets(before, after)), pa.array(after)], ["bucket", "word"])
 
@@ -289,11 +288,13 @@ def score_texts(documents: DataFrame, pairs: DataFrame, vocabulary: Vocabulary,
         for batch in batches:
             for chunk in chunks(batch.column(1), size=COUNTED_BYTES):
                 before, after, starts = _neighbours(chunk, known.value)
-                gains, held = fitted.value.look_up(before, after)
                 sizes = np.diff(chunk.word_bounds) + 1
                 common = sizes - np.add.reduceat(after < 0, starts, dtype=np.int64) - int(known.value.counts[END] == 0)
-                own = _pack(sizes, common, np.add.reduceat(np.where(after >= 0, logs[np.maximum(after, 0)], 0), starts), np.add.reduceat(gains, starts))
-                text = np.repeat(np.arange(len(sizes)), sizes)
+                base = np.add.reduceat(np.where(after >= 0, logs[np.maximum(after, 0)], 0), starts)
+                order = np.argsort(_codes(before, after))   # sorted pairs are found faster
+                before, after, text = before[order], after[order], np.repeat(np.arange(len(sizes)), sizes)[order]
+                gains, held = fitted.value.look_up(before, after)
+                own = _pack(sizes, common, base, np.bincount(text, gains, len(sizes)))
                 buckets, asked = _deal(known.value, before[~held], after[~held], text[~held])
                 ids = batch.column(0)[chunk.first:chunk.last].to_pylist()
                 yield pa.RecordBatch.from_arrays(
