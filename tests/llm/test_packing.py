@@ -4,9 +4,11 @@ import os
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
+from churnscope.llm import packing
 from churnscope.llm.packing import TOKENIZER_FILE, Capacity, best_fit, packed_documents, packing_plan
 
 
@@ -55,6 +57,23 @@ def test_odd_texts_and_clashing_columns(spark, tokenizer):
     check_layout(rows, 2048)
 
 
+def test_a_word_is_encoded_once_for_all_its_forms(tokenizer, monkeypatch):
+    met = []
+    plain = packing._Encoder._plain
+    monkeypatch.setattr(packing._Encoder, "_plain", lambda self, letters: met.append(letters) or plain(self, letters))
+    encoder = packing._Encoder(tokenizer.to_str())
+    for texts in (["Über über, ÜBER!", "the The"], ["über? THE."]):
+        ids, bounds = encoder.encode(pa.array(texts))
+        assert [ids[a:b].tolist() for a, b in zip(bounds, bounds[1:])] == [whole_ids(tokenizer, text) for text in texts]
+    assert sorted(met) == ["the", "über"]
+
+
+def test_every_latin_letter(tokenizer):
+    texts = [f"{chr(k)} a{chr(k)}b, {chr(k)}{chr(k)}. \t{chr(k)}'s" for k in range(0x300)]
+    ids, bounds = packing._Encoder(tokenizer.to_str()).encode(pa.array(texts).slice(5))
+    assert [ids[a:b].tolist() for a, b in zip(bounds, bounds[1:])] == [whole_ids(tokenizer, text) for text in texts[5:]]
+
+
 def test_every_capacity_holds():
     lengths = np.random.default_rng(3).integers(1, 100, 500)
     for capacity in (Capacity(100, 3, 10_000), Capacity(100, 100, 4000)):
